@@ -70,21 +70,25 @@ def title_markup(visible: Column) -> Column:
 
 
 def anchor_hrefs_markup(visible: Column) -> Column:
-    """The raw value of the first href attribute of every anchor start tag ('' if none)."""
-    tags = F.regexp_extract_all(visible, F.lit(ANCHOR_RE), 0)
+    """The raw value of the first href attribute of every anchor start tag ('' if none).
 
-    def first_href(tag: Column) -> Column:
-        body = F.regexp_replace(tag, r"^<[Aa]|>$", "")
-        names = F.transform(F.regexp_extract_all(body, F.lit(ATTR_RE), 1), F.lower)
-        pos = F.array_position(names, "href").cast("int")
-        at = F.greatest(pos, F.lit(1))
-        value = F.concat(*[
-            F.coalesce(F.element_at(F.regexp_extract_all(body, F.lit(ATTR_RE), g), at), F.lit(""))
-            for g in (2, 3, 4)
-        ])
-        return F.when(pos > 0, value).otherwise(F.lit(""))
-
-    return F.transform(tags, first_href)
+    Staged transforms, so that each tag's attribute list is scanned once per group.
+    """
+    tags = F.regexp_extract_all(visible, F.lit(ANCHOR_RE), 0)
+    bodies = F.transform(tags, lambda t: F.regexp_replace(t, r"^<[Aa]|>$", ""))
+    attrs = F.transform(bodies, lambda b: F.struct(*[
+        F.regexp_extract_all(b, F.lit(ATTR_RE), g).alias(f"g{g}") for g in (1, 2, 3, 4)
+    ]))
+    located = F.transform(attrs, lambda a: F.struct(
+        a.alias("a"), F.array_position(F.transform(a["g1"], F.lower), "href").cast("int").alias("pos")
+    ))
+
+    def value(x: Column) -> Column:
+        at = F.greatest(x["pos"], F.lit(1))
+        parts = [F.coalesce(F.element_at(x["a"][f"g{g}"], at), F.lit("")) for g in (2, 3, 4)]
+        return F.when(x["pos"] > 0, F.concat(*parts)).otherwise(F.lit(""))
+
+    return F.transform(located, value)
 
 
 # ---------------------------------------------------------------------------------------

@@ -66,47 +66,64 @@ def remove_dot_segments(path: Column) -> Column:
     return F.when(path.rlike(DOT_SEGMENT_RE), joined).otherwise(path)
 
 
+def url_parts(url: Column) -> Column:
+    """A URL split once into its RFC 3986 components (with presence flags)."""
+    return F.struct(
+        url.alias("raw"),
+        url.rlike(SCHEME_RE).alias("has_scheme"),
+        _part(url, 2).alias("scheme"),
+        _present(url, 3).alias("has_auth"),
+        _part(url, 4).alias("auth"),
+        _part(url, 5).alias("path"),
+        _present(url, 6).alias("has_query"),
+        _part(url, 7).alias("query"),
+        _present(url, 8).alias("has_frag"),
+        _part(url, 9).alias("frag"),
+    )
+
+
+def _target_path(b: Column, r: Column) -> Column:
+    """Path of the resolved URL before dot-segment removal, and whether to remove them."""
+    merged = F.when(b["has_auth"] & (b["path"] == ""), F.concat(F.lit("/"), r["path"])).otherwise(
+        F.concat(F.regexp_extract(b["path"], r"^(.*/)?", 1), r["path"])
+    )
+    raw = F.when(r["has_auth"] | r["path"].startswith("/"), r["path"]).when(r["path"] == "", b["path"]).otherwise(merged)
+    return F.struct(raw.alias("path"), (r["has_auth"] | (r["path"] != "")).alias("clean"))
+
+
+def resolve_parts(b: Column, r: Column, tp: Column) -> Column:
+    """Recompose the resolved URL from base parts ``b``, reference parts ``r`` and ``tp``."""
+    path = F.when(tp["clean"], remove_dot_segments(tp["path"])).otherwise(tp["path"])
+    has_auth = r["has_auth"] | b["has_auth"]
+    auth = F.when(r["has_auth"], r["auth"]).otherwise(b["auth"])
+    use_base_query = ~r["has_auth"] & (r["path"] == "") & ~r["has_query"]
+    has_query = F.when(use_base_query, b["has_query"]).otherwise(r["has_query"])
+    query = F.when(use_base_query, b["query"]).otherwise(r["query"])
+    out = F.concat(
+        F.when(b["scheme"] != "", F.concat(b["scheme"], F.lit(":"))).otherwise(F.lit("")),
+        F.when(has_auth, F.concat(F.lit("//"), auth)).otherwise(F.lit("")),
+        path,
+        F.when(has_query, F.concat(F.lit("?"), query)).otherwise(F.lit("")),
+        F.when(r["has_frag"], F.concat(F.lit("#"), r["frag"])).otherwise(F.lit("")),
+    )
+    return F.when(r["has_scheme"], r["raw"]).when(r["raw"] == "", b["raw"]).otherwise(out)
+
+
+def resolve_array(base_parts: Column, refs: Column) -> Column:
+    """Resolve every reference of an array against one base (given as ``url_parts``).
+
+    Each reference is parsed once; later stages only read struct fields, because Spark
+    does not share repeated sub-expressions inside lambda functions.
+    """
+    parsed = F.transform(refs, url_parts)
+    staged = F.transform(parsed, lambda r: F.struct(r.alias("r"), _target_path(base_parts, r).alias("tp")))
+    return F.transform(staged, lambda x: resolve_parts(base_parts, x["r"], x["tp"]))
+
+
 def resolve_url(base: Column, ref: Column) -> Column:
     """Resolve ``ref`` against ``base`` (RFC 3986 section 5.2).
 
     A reference with its own scheme is kept as written, and an empty reference gives the
     base unchanged.  Fragments of the reference are kept.
     """
-    b_scheme = _part(base, 2)
-    b_has_auth = _present(base, 3)
-    b_auth = _part(base, 4)
-    b_path = _part(base, 5)
-    b_has_query = _present(base, 6)
-    b_query = _part(base, 7)
-
-    r_has_auth = _present(ref, 3)
-    r_auth = _part(ref, 4)
-    r_path = _part(ref, 5)
-    r_has_query = _present(ref, 6)
-    r_query = _part(ref, 7)
-    r_has_frag = _present(ref, 8)
-    r_frag = _part(ref, 9)
-
-    merged = F.when(b_has_auth & (b_path == ""), F.concat(F.lit("/"), r_path)).otherwise(
-        F.concat(F.regexp_extract(b_path, r"^(.*/)?", 1), r_path)
-    )
-    t_path = (
-        F.when(r_has_auth, remove_dot_segments(r_path))
-        .when(r_path == "", b_path)
-        .when(r_path.startswith("/"), remove_dot_segments(r_path))
-        .otherwise(remove_dot_segments(merged))
-    )
-    t_has_auth = r_has_auth | b_has_auth
-    t_auth = F.when(r_has_auth, r_auth).otherwise(b_auth)
-    use_base_query = ~r_has_auth & (r_path == "") & ~r_has_query
-    t_has_query = F.when(use_base_query, b_has_query).otherwise(r_has_query)
-    t_query = F.when(use_base_query, b_query).otherwise(r_query)
-
-    out = F.concat(
-        F.when(b_scheme != "", F.concat(b_scheme, F.lit(":"))).otherwise(F.lit("")),
-        F.when(t_has_auth, F.concat(F.lit("//"), t_auth)).otherwise(F.lit("")),
-        t_path,
-        F.when(t_has_query, F.concat(F.lit("?"), t_query)).otherwise(F.lit("")),
-        F.when(r_has_frag, F.concat(F.lit("#"), r_frag)).otherwise(F.lit("")),
-    )
-    return F.when(ref.rlike(SCHEME_RE), ref).when(ref == "", base).otherwise(out)
+    return F.element_at(resolve_array(url_parts(base), F.array(ref)), 1)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sievecraft.config import CurationConfig
 from sievecraft.functions import html as H
-from sievecraft.functions.urls import resolve_url, strip_fragment, url_host
+from sievecraft.functions.urls import resolve_array, strip_fragment, url_host, url_parts
 from sievecraft.operators.config_tables import domain_list
 
 
@@ -27,9 +27,23 @@ def with_hrefs(pages: DataFrame, out: str = "hrefs") -> DataFrame:
     return pages.withColumn(out, F.coalesce(href_array(F.col("_visible")), F.array().cast("array<string>")))
 
 
-def target_array(url: Column, hrefs: Column) -> Column:
-    """Distinct absolute, fragment-free targets of a page's hrefs."""
-    return F.array_distinct(F.transform(hrefs, lambda h: strip_fragment(resolve_url(url, h))))
+def with_base(df: DataFrame, url_col: str = "url") -> DataFrame:
+    """Add ``_base``: the page URL parsed once, shared by all of its links."""
+    return df.withColumn("_base", url_parts(F.col(url_col)))
+
+
+def target_array(base_parts: Column, hrefs: Column) -> Column:
+    """Distinct absolute, fragment-free targets of a page's hrefs (base from ``with_base``)."""
+    return F.array_distinct(F.transform(resolve_array(base_parts, hrefs), strip_fragment))
+
+
+def with_targets(df: DataFrame, *, url_col: str = "url", hrefs_col: str = "hrefs", out: str = "targets",
+                 domains: list[str] | None = None) -> DataFrame:
+    """Add the distinct link targets of each page, admitted ones only when ``domains`` is given."""
+    t = target_array(F.col("_base"), F.col(hrefs_col))
+    if domains is not None:
+        t = admitted_only(t, domains)
+    return with_base(df, url_col).withColumn(out, t).drop("_base")
 
 
 def admits(host: Column, domains: list[str]) -> Column:
@@ -43,8 +57,10 @@ def admits(host: Column, domains: list[str]) -> Column:
     return F.coalesce(out, F.lit(False))
 
 
-def admitted_targets(url: Column, hrefs: Column, domains: list[str]) -> Column:
-    return F.filter(target_array(url, hrefs), lambda t: admits(url_host(t), domains))
+def admitted_only(targets: Column, domains: list[str]) -> Column:
+    """The targets whose host contains an allow-listed domain (host parsed once each)."""
+    with_host = F.transform(targets, lambda t: F.struct(t.alias("t"), url_host(t).alias("h")))
+    return F.transform(F.filter(with_host, lambda x: admits(x["h"], domains)), lambda x: x["t"])
 
 
 def domains_inline(domains: DataFrame, config: CurationConfig) -> list[str]:

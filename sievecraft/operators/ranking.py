@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sievecraft.sources.tables import checkpoint_root
-
 
 def rank_within(df: DataFrame, group_cols: list[str], order_cols: list[str], out: str = "rank0") -> DataFrame:
     """Add ``out``: the 0-based position of each row within its group by ``order_cols``.
@@ -22,7 +20,6 @@ def rank_within(df: DataFrame, group_cols: list[str], order_cols: list[str], out
     The order columns must make the order total within a group.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     keys = list(group_cols) + list(order_cols)
     parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     sorted_df = (
@@ -30,8 +27,8 @@ def rank_within(df: DataFrame, group_cols: list[str], order_cols: list[str], out
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
-    # Pin the ids: recomputing the partitions after a lost executor must give the same ids.
-    sorted_df = sorted_df.checkpoint(eager=True)
+    # The order columns are a total order, so each range partition's rows and their sorted
+    # order are the same whenever a lost partition is recomputed, and so are the ids.
     g = list(group_cols)
     runs = sorted_df.groupBy("_pid", *g).agg(F.min("_mid").alias("_m0"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1) if g else (

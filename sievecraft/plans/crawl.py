@@ -26,7 +26,7 @@ from sievecraft.config import ACCEPTED, FETCH_ERROR, CurationConfig
 from sievecraft.functions.labels import category_key
 from sievecraft.functions.urls import strip_fragment, url_host
 from sievecraft.operators import frontier as FR
-from sievecraft.operators.links import admitted_targets, domains_inline
+from sievecraft.operators.links import domains_inline, with_targets
 from sievecraft.operators.quality import quality_verdict, with_gates
 from sievecraft.operators.ranking import rank_within
 from sievecraft.plans.curate import analysed_pages
@@ -115,7 +115,7 @@ def page_table(fetches: DataFrame, taxonomy: DataFrame, profile: DataFrame, doma
     fragment-free, sorted), fetched_at.
     """
     pages = analysed_pages(fetches, taxonomy, profile, config, links=True)
-    pages = pages.withColumn("targets", F.array_sort(admitted_targets(F.col("url"), F.col("hrefs"), domains)))
+    pages = with_targets(pages, domains=domains).withColumn("targets", F.array_sort("targets"))
     feats = ["ok", "title", "content", "n_chars", "hash", "lang", "category", "targets"]
     latest = F.max(F.struct("fetched_at", "fetch_id", *feats))
     return pages.groupBy("fetch_key").agg(latest.alias("m")).select(
@@ -166,31 +166,30 @@ def run_waves(
     """
     start = state.rounds()[-1]
     stored_this_run = 0
+    next_id = None
     while True:
         cur = state.load()
-        wave = FR.drop_visited(cur.frontier, cur.visited)
-        if wave.limit(1).count() == 0:
-            break
         k = cur.round + 1
-        judged = judge_wave(wave, pages, domains, cur.articles, config)
+        wave = FR.drop_visited(cur.frontier, cur.visited)
         tmp = state.path(k, "_judged")
-        judged.write.mode("overwrite").parquet(tmp)
+        judge_wave(wave, pages, domains, cur.articles, config).write.mode("overwrite").parquet(tmp)
         judged = spark.read.parquet(tmp)
+        if next_id is None:
+            next_id = (cur.frontier.agg(F.max("queue_id")).collect()[0][0] or 0) + 1
+        counts = judged.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("outcome") == ACCEPTED, 1)).alias("acc")).collect()[0]
+        if counts["n"] == 0:
+            break
         capped = False
-        if config.max_articles is not None:
+        if config.max_articles is not None and stored_this_run + counts["acc"] >= config.max_articles:
             need = config.max_articles - stored_this_run
-            cut = judged.where(F.col("outcome") == ACCEPTED).orderBy("queue_id").limit(need).agg(
-                F.count(F.lit(1)).alias("n"), F.max("queue_id").alias("cut")
-            ).collect()[0]
-            if cut["n"] >= need:
-                judged = judged.where(F.col("queue_id") <= cut["cut"])
-                capped = True
+            cut = judged.where(F.col("outcome") == ACCEPTED).orderBy("queue_id").limit(need).agg(F.max("queue_id")).collect()[0][0]
+            judged = judged.where(F.col("queue_id") <= cut)
+            capped = True
         accepted = judged.where(F.col("outcome") == ACCEPTED)
         attempted_urls = judged.select("url")
         remaining = wave.join(attempted_urls, "url", "left_anti")
         blocked = cur.visited.select("url").unionByName(attempted_urls).unionByName(remaining.select("url")).distinct()
-        top = cur.frontier.agg(F.max("queue_id")).collect()[0][0]
-        children = expand(accepted, blocked, (top or 0) + 1, config.max_depth)
+        children = expand(accepted, blocked, next_id, config.max_depth)
         store_rows = accepted.select("url", "title", "content", "category", F.col("fetched_at").alias("scraped_date"), "hash")
         shards = store_rows.withColumn("category_key", category_key(F.col("category"))) if mirror else None
         state.commit(
@@ -201,7 +200,9 @@ def run_waves(
             attempts=judged,
             mirror=shards,
         )
-        stored_this_run += spark.read.parquet(state.path(k, "articles_new")).count()
+        fresh = spark.read.parquet(state.path(k, "frontier")).where(F.col("queue_id") >= next_id)
+        next_id += fresh.count()
+        stored_this_run += min(counts["acc"], (config.max_articles or counts["acc"]) - stored_this_run) if capped else counts["acc"]
         if capped:
             break
     ks = [k for k in state.rounds() if k > start]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sievecraft.config import CurationConfig
-from sievecraft.functions.urls import is_pdf, resolve_url, strip_fragment, url_host
+from sievecraft.functions.urls import is_pdf, strip_fragment, url_host
 from sievecraft.operators import links as L
 from sievecraft.operators.pages import (
     collapse_repeats, fetch_succeeded, page_features, with_markup, with_raw_text, with_title,
@@ -161,13 +161,17 @@ def extract_links_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def resolve_links_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    df = page_hrefs(spark, base_dir).select("fetch_id", "url", F.explode("hrefs").alias("href"))
-    return df.select("fetch_id", "href", resolve_url(F.col("url"), F.col("href")).alias("resolved"))
+    from sievecraft.functions.urls import resolve_array
+
+    df = L.with_base(page_hrefs(spark, base_dir))
+    df = df.select("fetch_id", "hrefs", resolve_array(F.col("_base"), F.col("hrefs")).alias("resolved"))
+    pairs = F.arrays_zip(F.col("hrefs").alias("href"), F.col("resolved").alias("resolved"))
+    return df.select("fetch_id", F.explode(pairs).alias("p")).select("fetch_id", "p.href", "p.resolved")
 
 
 def page_targets(spark: SparkSession, base_dir: str) -> DataFrame:
     """fetch_id, url, targets (distinct absolute fragment-free link targets)."""
-    return page_hrefs(spark, base_dir).withColumn("targets", L.target_array(F.col("url"), F.col("hrefs")))
+    return L.with_targets(page_hrefs(spark, base_dir))
 
 
 def distinct_links_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -176,7 +180,7 @@ def distinct_links_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def admitted_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     domains = L.domains_inline(read_table(spark, base_dir, "allowed_domains"), CONFIG)
-    df = page_hrefs(spark, base_dir).withColumn("admitted", L.admitted_targets(F.col("url"), F.col("hrefs"), domains))
+    df = L.with_targets(page_hrefs(spark, base_dir), out="admitted", domains=domains)
     return df.select("fetch_id", F.explode("admitted").alias("dst_url"))
 
 
