@@ -4,9 +4,9 @@ Content is split on single spaces; each language scores the sum of its token wei
 every token occurrence; the best score wins, ties go to the greatest language code, and a
 zero score leaves the language undetermined (NULL).
 
-With a profile table under the inline bound the scores are computed per row from literal
-maps (no shuffle).  A larger profile is joined to the exploded tokens instead, with partial
-aggregation per page before the shuffle.
+With a profile of up to ``MAX_INLINE_WORDS`` rows the scores are computed per row (no
+shuffle, no join), so they can run map-side next to the HTML pass.  A larger profile is joined to the exploded
+tokens instead, with partial aggregation per page before the shuffle.
 """
 
 from __future__ import annotations
@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from sievecraft.config import CurationConfig
 from sievecraft.operators.config_tables import profile_map
 
+# Profiles up to this many rows are scored per row from one regex pass; larger ones are
+# joined to the exploded tokens.
+MAX_INLINE_WORDS = 500
+
 
 def tokens(content: Column) -> Column:
     return F.split(content, " ", -1)
@@ -32,10 +36,14 @@ def _adder(weights: Column):
 
 
 def language_expr(content: Column, profiles: dict[str, dict[str, int]]) -> Column:
-    """Detected language of ``content`` for a profile held on the driver."""
+    """Detected language of ``content`` for a profile held on the driver.
+
+    Tokens are split once per row and folded against a literal word -> weight map per
+    language; there is no shuffle and no join.
+    """
     if not profiles:
         return F.lit(None).cast("string")
-    toks = tokens(content)
+    toks = tokens(F.coalesce(content, F.lit("")))
     scored = []
     for lang, words in profiles.items():
         m = F.create_map(*[x for t, w in sorted(words.items()) for x in (F.lit(t), F.lit(w).cast("long"))])
@@ -44,12 +52,17 @@ def language_expr(content: Column, profiles: dict[str, dict[str, int]]) -> Colum
     return _best(scored)
 
 
+def inline_profile(profile: DataFrame) -> dict[str, dict[str, int]] | None:
+    """The profile as a driver-side dict, or None when it is over ``MAX_INLINE_WORDS``."""
+    return profile_map(profile, MAX_INLINE_WORDS)
+
+
 def detect_language(
     df: DataFrame, profile: DataFrame, *, content_col: str = "content", id_col: str = "fetch_id",
     out_col: str = "lang", config: CurationConfig = CurationConfig(),
 ) -> DataFrame:
     """Add ``out_col`` with the detected language of ``content_col``."""
-    profiles = profile_map(profile, config.max_inline_config_rows)
+    profiles = inline_profile(profile)
     if profiles is not None:
         return df.withColumn(out_col, language_expr(F.col(content_col), profiles))
     words = profile.where(F.col("token").isNotNull() & (F.col("token") != "")).dropDuplicates(["lang", "token"])

@@ -45,12 +45,15 @@ def with_raw_text(df: DataFrame, out: str = "raw_text") -> DataFrame:
     return df.withColumn(out, H.decode_text(raw))
 
 
-def page_features(fetches: DataFrame, *, keep: tuple[str, ...] = (), links: bool = False) -> DataFrame:
+def page_features(fetches: DataFrame, *, keep: tuple[str, ...] = (), links: bool = False,
+                  profiles: dict | None = None, taxonomy: dict | None = None) -> DataFrame:
     """Per-fetch features of the raw log, repeats collapsed.
 
     Columns: fetch_id, url, fetched_at, ok, fetch_key, host, title, content, n_chars, hash,
-    plus ``keep`` and, with ``links``, ``hrefs`` (distinct decoded href values).  Title,
-    content and hash are NULL for fetches that did not succeed.
+    plus ``keep``; with ``links``, ``hrefs`` (distinct decoded href values); with driver-side
+    ``profiles`` and ``taxonomy``, ``lang`` and ``category``.  All of it is computed before
+    the one shuffle that collapses repeats, at the scan's full parallelism.  Title, content,
+    hash, lang and category are NULL for fetches that did not succeed.
     """
     df = fetches.withColumn("ok", fetch_succeeded())
     df = with_markup(df.withColumn("html", F.when(F.col("ok"), F.col("html"))))
@@ -74,4 +77,12 @@ def page_features(fetches: DataFrame, *, keep: tuple[str, ...] = (), links: bool
     df = df.withColumn("n_chars", F.length("content")).withColumn(
         "hash", F.when(F.col("ok"), content_hash(F.col("content")))
     )
+    if profiles is not None:
+        from sievecraft.operators.language import language_expr
+
+        df = df.withColumn("lang", F.when(F.col("ok"), language_expr(F.col("content"), profiles)))
+    if taxonomy is not None:
+        from sievecraft.operators.classify import classify_expr
+
+        df = df.withColumn("category", F.when(F.col("ok"), classify_expr(F.col("content"), taxonomy)))
     return collapse_repeats(df)

@@ -13,14 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sievecraft.config import ACCEPTED, FETCH_ERROR, CurationConfig
-from sievecraft.operators.classify import classify
-from sievecraft.operators.language import detect_language
+from sievecraft.operators.config_tables import taxonomy_map
+from sievecraft.operators.language import detect_language, inline_profile
 from sievecraft.operators.pages import page_features
 from sievecraft.operators.quality import quality_verdict, with_gates
 from sievecraft.operators.store import upsert_articles
-from sievecraft.sources.tables import read_table, scratch_dir, spread
+from sievecraft.sources.tables import ARTICLES, materialize, read_table, scratch_dir, spread
 from sievecraft.sources.versioned import VersionedTable
-from sievecraft.sources.tables import ARTICLES
 
 OUTCOME_COLUMNS = ["fetch_id", "url", "title", "category", "lang", "hash", "outcome"]
 
@@ -47,11 +46,18 @@ def load_inputs(spark: SparkSession, base_dir: str) -> CorpusInputs:
 def analysed_pages(fetches: DataFrame, taxonomy: DataFrame | None, profile: DataFrame,
                    config: CurationConfig = CurationConfig(), keep: tuple[str, ...] = (),
                    links: bool = False) -> DataFrame:
-    """page_features plus lang and (with a taxonomy) category; NULL for failed fetches."""
-    df = page_features(fetches, keep=keep, links=links)
-    df = detect_language(df, profile, config=config).withColumn("lang", F.when(F.col("ok"), F.col("lang")))
-    if taxonomy is not None:
-        df = classify(df, taxonomy, config=config).withColumn("category", F.when(F.col("ok"), F.col("category")))
+    """page_features plus lang and (with a taxonomy) category; NULL for failed fetches.
+
+    Small profiles and taxonomies are compiled into the map-side pass; a large profile is
+    joined after it.
+    """
+    profiles = inline_profile(profile)
+    tax = taxonomy_map(taxonomy, config.max_inline_config_rows) if taxonomy is not None else None
+    if taxonomy is not None and tax is None:
+        raise ValueError(f"taxonomy has more than {config.max_inline_config_rows} keywords")
+    df = page_features(fetches, keep=keep, links=links, profiles=profiles, taxonomy=tax)
+    if profiles is None:
+        df = detect_language(df, profile, config=config).withColumn("lang", F.when(F.col("ok"), F.col("lang")))
     return df
 
 
@@ -66,7 +72,7 @@ def judge(pages: DataFrame, domains: DataFrame, store: DataFrame | None, *, seq_
 
 def curate(inputs: CorpusInputs, config: CurationConfig = CurationConfig(), links: bool = False) -> DataFrame:
     """One row per fetch_id with its outcome, plus the columns the store and reports need."""
-    pages = analysed_pages(inputs.fetches, inputs.taxonomy, inputs.profile, config, links=links)
+    pages = materialize(analysed_pages(inputs.fetches, inputs.taxonomy, inputs.profile, config, links=links), "pages")
     return judge(pages, inputs.domains, inputs.store, seq_col="fetch_id", config=config)
 
 

@@ -19,7 +19,7 @@ from sievecraft.operators.pages import (
 from sievecraft.operators.quality import language_passes, with_source_gate
 from sievecraft.operators.ranking import rank_within
 from sievecraft.plans.curate import analysed_pages, judge
-from sievecraft.sources.tables import read_table, scratch_dir, spread
+from sievecraft.sources.tables import materialize, read_table, scratch_dir, spread
 
 CONFIG = CurationConfig()
 
@@ -31,7 +31,7 @@ def fetch_log(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Successful page rows with features and language (no category)."""
     profile = read_table(spark, base_dir, "language_words")
-    return analysed_pages(fetch_log(spark, base_dir), None, profile, CONFIG).where("ok")
+    return materialize(analysed_pages(fetch_log(spark, base_dir), None, profile, CONFIG).where("ok"), "page_rows")
 
 
 # --- log hygiene -------------------------------------------------------------------------
@@ -69,6 +69,7 @@ def content_drift_job(spark: SparkSession, base_dir: str) -> DataFrame:
     on (fetch_key, position), so a URL fetched very often is not sorted on one task.
     """
     rows = page_features(fetch_log(spark, base_dir)).where("ok").select("fetch_id", "fetch_key", "fetched_at", "hash")
+    rows = materialize(rows, "content_drift")
     ranked = rank_within(rows, ["fetch_key"], ["fetched_at", "fetch_id"], out="pos")
     prev = ranked.select(
         "fetch_key", (F.col("pos") + 1).alias("pos"), F.col("fetch_id").alias("prev_fetch_id"), F.col("hash").alias("prev_hash")

@@ -156,3 +156,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for the durable output of one run of ``job``, under checkpoint_root."""
     return f"{checkpoint_root(spark).rstrip('/')}/sievecraft/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once under a fresh scratch folder and read it back.
+
+    Used where a plan has several consumers of one expensive input (the HTML pass feeds both
+    sides of the quality gate's self-join); it also cuts the lineage.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

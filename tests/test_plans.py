@@ -10,15 +10,23 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_html_pass_plan(spark, sf001):
+    inputs = curate.load_inputs(spark, sf001)
+    plan = _plan(curate.analysed_pages(inputs.fetches, inputs.taxonomy, inputs.profile))
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" in plan
+    # The shuffle that collapses repeats carries derived columns, not the raw body: the only
+    # exchange reading html is the one that spreads a single-split scan over the cores.
+    lines = plan.splitlines()
+    dedupe = [i for i, ln in enumerate(lines) if "Exchange hashpartitioning(fetch_id" in ln and "ENSURE_REQUIREMENTS" in ln]
+    assert dedupe
+    python_at = min(i for i, ln in enumerate(lines) if "ArrowEvalPython" in ln)
+    assert all(i < python_at for i in dedupe)
+
+
 def test_curation_plan(spark, sf001):
     plan = _plan(curate.curated_outcomes(spark, sf001))
-    assert "BatchEvalPython" not in plan
-    assert "ArrowEvalPython" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    # Every exchange after the HTML pass carries derived columns, never the raw body.
-    for line in plan.splitlines():
-        if "Exchange hashpartitioning(hash" in line:
-            assert "html" not in line
+    assert "html" not in plan
 
 
 def test_filters_pushed_to_scan(spark, sf001):
