@@ -140,3 +140,73 @@ def commit_crawl_state_job(spark: SparkSession, base_dir: str) -> DataFrame:
     ]
     out = rows[0].unionByName(rows[1]).unionByName(rows[2])
     return out.withColumn("round", F.lit(loaded.round))
+
+
+# --- reference SQL (DuckDB, tables as views under their names) ---------------------------
+
+UNVISITED_PENDING_SQL = """
+SELECT queue_id, url, depth FROM pending_urls WHERE url NOT IN (SELECT url FROM visited_urls)
+"""
+
+UNVISITED_SEEDS_SQL = """
+SELECT url, min(position) AS position, CAST(0 AS INTEGER) AS depth
+FROM start_urls WHERE url NOT IN (SELECT url FROM visited_urls) GROUP BY url
+"""
+
+MERGED_FRONTIER_SQL = """
+WITH s AS (
+  SELECT url, min(position) AS pos FROM start_urls
+  WHERE url NOT IN (SELECT url FROM visited_urls) GROUP BY url),
+e AS (
+  SELECT url, depth, 0 AS src, queue_id AS pos FROM pending_urls
+  UNION ALL SELECT url, CAST(0 AS INTEGER), 1, pos FROM s),
+f AS (SELECT *, row_number() OVER (PARTITION BY url ORDER BY src, pos) AS rn FROM e)
+SELECT url, depth, row_number() OVER (ORDER BY src, pos) AS rank FROM f WHERE rn = 1
+"""
+
+OLDEST_UNVISITED_SQL = """
+SELECT queue_id, url, depth FROM pending_urls
+WHERE url NOT IN (SELECT url FROM visited_urls) ORDER BY queue_id LIMIT 1000
+"""
+
+EXPANDABLE_ENTRIES_SQL = """
+SELECT queue_id, url, depth + 1 AS child_depth FROM pending_urls WHERE depth < 3
+"""
+
+HOST_SLOTS_SQL = r"""
+WITH p AS (
+  SELECT queue_id, lower(regexp_extract(url, '^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//([^/?#]*)', 1)) AS host
+  FROM pending_urls WHERE url NOT IN (SELECT url FROM visited_urls))
+SELECT queue_id, host, row_number() OVER (PARTITION BY host ORDER BY queue_id) - 1 AS slot,
+       CAST(row_number() OVER (PARTITION BY host ORDER BY queue_id) - 1 AS DOUBLE) AS offset_s
+FROM p
+"""
+
+FRONTIER_BY_DEPTH_SQL = """
+SELECT depth, count(*) AS n_pending,
+  count(*) FILTER (WHERE url NOT IN (SELECT url FROM visited_urls)) AS n_unvisited,
+  count(*) FILTER (WHERE split_part(url, '#', 1) IN (SELECT split_part(url, '#', 1) FROM page_fetches)) AS n_in_capture
+FROM pending_urls GROUP BY depth
+"""
+
+SNAPSHOT_MATCH_SQL = """
+WITH f AS (SELECT DISTINCT fetch_id, url, fetched_at, status, html, fetch_error FROM page_fetches),
+l AS (
+  SELECT split_part(url, '#', 1) AS k, fetch_id, html,
+         coalesce(status BETWEEN 200 AND 299, false) AND fetch_error IS NULL AS ok,
+         row_number() OVER (PARTITION BY split_part(url, '#', 1) ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+  FROM f)
+SELECT p.queue_id, p.url, l.fetch_id, coalesce(l.ok, false) AS ok, CASE WHEN l.ok THEN l.html END AS html
+FROM pending_urls p LEFT JOIN l ON l.k = split_part(p.url, '#', 1) AND l.rn = 1
+"""
+
+SEED_BLOCKERS_SQL = r"""
+SELECT position, url,
+  CASE
+    WHEN position > min(position) OVER (PARTITION BY url) THEN 'repeat'
+    WHEN suffix(lower(url), '.pdf') THEN 'pdf'
+    WHEN lower(regexp_extract(url, '^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//([^/?#]*)', 1))
+         NOT IN (SELECT domain FROM allowed_domains) THEN 'source'
+  END AS blocker
+FROM start_urls
+"""

@@ -278,3 +278,57 @@ def learned_language_detection_job(spark: SparkSession, base_dir: str) -> DataFr
     model = fit(rows)
     model.write().save(f"{out}/model")
     return predict(model, rows).select("fetch_id", "lang")
+
+
+# --- reference SQL (DuckDB, tables as views under their names) ---------------------------
+
+ONE_ROW_PER_FETCH_SQL = """
+SELECT DISTINCT fetch_id, url, fetched_at, status, content_type, html, fetch_error FROM page_fetches
+"""
+
+LATEST_FETCH_PER_KEY_SQL = """
+WITH f AS (SELECT DISTINCT fetch_id, url, fetched_at, status, fetch_error FROM page_fetches),
+k AS (
+  SELECT split_part(url, '#', 1) AS fetch_key, fetch_id, fetched_at,
+         coalesce(status BETWEEN 200 AND 299, false) AND fetch_error IS NULL AS ok
+  FROM f),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY fetch_key ORDER BY fetched_at DESC, fetch_id DESC) AS rn,
+         count(*) OVER (PARTITION BY fetch_key) AS n_fetches
+  FROM k)
+SELECT fetch_key, fetch_id, fetched_at, ok, n_fetches FROM r WHERE rn = 1
+"""
+
+FETCH_KEYS_SHARED_SQL = """
+SELECT split_part(url, '#', 1) AS fetch_key, count(DISTINCT url) AS n_urls
+FROM page_fetches GROUP BY 1 HAVING count(DISTINCT url) >= 2
+"""
+
+URL_HOSTS_SQL = r"""
+SELECT DISTINCT url, lower(regexp_extract(url, '^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//([^/?#]*)', 1)) AS host
+FROM page_fetches
+"""
+
+FETCH_KEYS_SQL = """
+SELECT DISTINCT url, split_part(url, '#', 1) AS fetch_key FROM page_fetches
+"""
+
+PDF_URLS_SQL = """
+SELECT DISTINCT fetch_id, url, suffix(lower(url), '.pdf') AS is_pdf FROM page_fetches
+"""
+
+ATTEMPTED_URLS_SQL = """
+SELECT url FROM visited_urls UNION SELECT url FROM page_fetches
+"""
+
+QUARANTINE_PROBLEMS_SQL = """
+WITH f AS (SELECT DISTINCT fetch_id, url, status, content_type, html, fetch_error FROM page_fetches)
+SELECT fetch_id, url,
+  CASE
+    WHEN NOT regexp_matches(url, '^(?i:https?)://[^/?#]') OR contains(url, ' ') THEN 'bad_url'
+    WHEN status IS NULL AND fetch_error IS NULL THEN 'no_outcome'
+    WHEN coalesce(status BETWEEN 200 AND 299, false) AND fetch_error IS NULL AND html IS NULL
+         AND NOT coalesce(starts_with(lower(content_type), 'application/pdf'), false) THEN 'missing_body'
+  END AS problem
+FROM f
+"""

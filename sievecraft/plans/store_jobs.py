@@ -100,3 +100,94 @@ def refresh_stale_articles_job(spark: SparkSession, base_dir: str) -> DataFrame:
     latest = later.groupBy("url", "old_hash").agg(F.max(F.struct("fetched_at", "fetch_id", "hash")).alias("m"))
     out = latest.select("url", "old_hash", F.col("m.hash").alias("new_hash"), F.col("m.fetch_id").alias("fetch_id"))
     return out.where(F.col("old_hash").isNull() | (F.col("old_hash") != F.col("new_hash")))
+
+
+# --- reference SQL (DuckDB, tables as views under their names) ---------------------------
+
+SURVIVING_WRITES_SQL = """
+WITH lu AS (SELECT url, max(write_seq) AS m FROM article_writes GROUP BY url),
+lh AS (SELECT hash, max(write_seq) AS m FROM article_writes WHERE hash IS NOT NULL GROUP BY hash)
+SELECT w.write_seq, w.url, w.title, w.content, w.category, w.hash
+FROM article_writes w JOIN lu ON lu.url = w.url AND lu.m = w.write_seq
+LEFT JOIN lh ON lh.hash = w.hash
+WHERE w.hash IS NULL OR lh.m = w.write_seq
+"""
+
+MERGED_STORE_SQL = """
+WITH lu AS (SELECT url, max(write_seq) AS m FROM article_writes GROUP BY url),
+lh AS (SELECT hash, max(write_seq) AS m FROM article_writes WHERE hash IS NOT NULL GROUP BY hash),
+fresh AS (
+  SELECT w.url, w.title, w.content, w.category, w.written_at AS scraped_date, w.hash
+  FROM article_writes w JOIN lu ON lu.url = w.url AND lu.m = w.write_seq
+  LEFT JOIN lh ON lh.hash = w.hash
+  WHERE w.hash IS NULL OR lh.m = w.write_seq)
+SELECT url, title, content, category, scraped_date, hash FROM articles a
+WHERE a.url NOT IN (SELECT url FROM article_writes)
+  AND (a.hash IS NULL OR a.hash NOT IN (SELECT hash FROM article_writes WHERE hash IS NOT NULL))
+UNION ALL SELECT * FROM fresh
+"""
+
+KNOWN_HASH_WRITES_SQL = """
+SELECT write_seq, coalesce(hash IN (SELECT hash FROM articles WHERE hash IS NOT NULL), false) AS known
+FROM article_writes
+"""
+
+STORE_PROBLEMS_SQL = """
+WITH cats AS (SELECT DISTINCT category FROM topic_keywords UNION SELECT 'Uncategorized'),
+p AS (
+  SELECT url, list_filter([
+    CASE WHEN hash IS NULL THEN 'null_hash' END,
+    CASE WHEN hash IS NOT NULL AND hash <> md5(content) THEN 'hash_mismatch' END,
+    CASE WHEN category IS NULL OR category NOT IN (SELECT category FROM cats) THEN 'bad_category' END,
+    CASE WHEN content IS NULL OR length(content) < 100 THEN 'short_content' END
+  ], lambda x: x IS NOT NULL) AS problems
+  FROM articles)
+SELECT url, problems FROM p WHERE len(problems) > 0
+"""
+
+CATEGORY_SCORES_SQL = """
+WITH kw AS (SELECT DISTINCT category, keyword FROM topic_keywords),
+cats AS (SELECT DISTINCT category FROM kw)
+SELECT a.url, c.category,
+  CAST((SELECT count(*) FROM kw WHERE kw.category = c.category AND contains(coalesce(a.content, ''), kw.keyword)) AS INTEGER) AS score
+FROM articles a CROSS JOIN cats c
+"""
+
+RECLASSIFIED_SQL = """
+WITH kw AS (SELECT DISTINCT category, keyword FROM topic_keywords),
+s AS (
+  SELECT a.url, a.category AS stored, c.category,
+    (SELECT count(*) FROM kw WHERE kw.category = c.category AND contains(coalesce(a.content, ''), kw.keyword)) AS score
+  FROM articles a CROSS JOIN (SELECT DISTINCT category FROM kw) c),
+b AS (
+  SELECT url, stored, category, score,
+         row_number() OVER (PARTITION BY url ORDER BY score DESC, category DESC) AS rn
+  FROM s)
+SELECT url, CASE WHEN score > 0 THEN category ELSE 'Uncategorized' END AS category,
+  coalesce((CASE WHEN score > 0 THEN category ELSE 'Uncategorized' END) <> stored, true) AS changed
+FROM b WHERE rn = 1
+"""
+
+KEYWORD_ARTICLE_COUNTS_SQL = """
+SELECT t.category, t.keyword,
+  (SELECT count(*) FROM articles a WHERE contains(coalesce(a.content, ''), t.keyword)) AS n_articles
+FROM (SELECT DISTINCT category, keyword FROM topic_keywords) t
+"""
+
+PER_SHARD_SURVIVORS_SQL = r"""
+WITH k AS (
+  SELECT *, CASE
+      WHEN category IS NULL OR regexp_replace(category, '^[\t-\r\x1c-\x1f\x{85}\pZ]+|[\t-\r\x1c-\x1f\x{85}\pZ]+$', '', 'g') = ''
+        THEN 'Uncategorized'
+      ELSE left(regexp_replace(regexp_replace(
+             regexp_replace(category, '^[\t-\r\x1c-\x1f\x{85}\pZ]+|[\t-\r\x1c-\x1f\x{85}\pZ]+$', '', 'g'),
+             '[\t-\r\x1c-\x1f\x{85}\pZ]+', '_', 'g'), '[\\/:*?"<>|]+', '_', 'g'), 200)
+    END AS category_key
+  FROM article_writes),
+lu AS (SELECT category_key, url, max(write_seq) AS m FROM k GROUP BY 1, 2),
+lh AS (SELECT category_key, hash, max(write_seq) AS m FROM k WHERE hash IS NOT NULL GROUP BY 1, 2)
+SELECT k.category_key, k.write_seq, k.url, k.hash
+FROM k JOIN lu ON lu.category_key = k.category_key AND lu.url = k.url AND lu.m = k.write_seq
+LEFT JOIN lh ON lh.category_key = k.category_key AND lh.hash = k.hash
+WHERE k.hash IS NULL OR lh.m = k.write_seq
+"""
