@@ -36,14 +36,22 @@ def _adder(weights: Column):
 
 
 def language_expr(content: Column, profiles: dict[str, dict[str, int]]) -> Column:
-    """Detected language of ``content`` for a profile held on the driver.
+    """Detected language of ``content`` for a profile held on the driver."""
+    return language_from_tokens(tokens(F.coalesce(content, F.lit(""))), profiles)
 
-    Tokens are split once per row and folded against a literal word -> weight map per
-    language; there is no shuffle and no join.
-    """
+
+def with_language(df: DataFrame, profiles: dict[str, dict[str, int]], *, content_col: str = "content",
+                  out_col: str = "lang") -> DataFrame:
+    """Add ``out_col``; the tokens are split once, into a column of their own, because
+    Spark evaluates the argument of every lambda function separately."""
+    toks = df.withColumn("_toks", tokens(F.coalesce(F.col(content_col), F.lit(""))))
+    return toks.withColumn(out_col, language_from_tokens(F.col("_toks"), profiles)).drop("_toks")
+
+
+def language_from_tokens(toks: Column, profiles: dict[str, dict[str, int]]) -> Column:
+    """Fold the tokens against a literal word -> weight map per language (no shuffle, no join)."""
     if not profiles:
         return F.lit(None).cast("string")
-    toks = tokens(F.coalesce(content, F.lit("")))
     scored = []
     for lang, words in profiles.items():
         m = F.create_map(*[x for t, w in sorted(words.items()) for x in (F.lit(t), F.lit(w).cast("long"))])
@@ -64,7 +72,7 @@ def detect_language(
     """Add ``out_col`` with the detected language of ``content_col``."""
     profiles = inline_profile(profile)
     if profiles is not None:
-        return df.withColumn(out_col, language_expr(F.col(content_col), profiles))
+        return with_language(df, profiles, content_col=content_col, out_col=out_col)
     words = profile.where(F.col("token").isNotNull() & (F.col("token") != "")).dropDuplicates(["lang", "token"])
     hits = (
         df.select(id_col, F.explode(tokens(F.col(content_col))).alias("token"))

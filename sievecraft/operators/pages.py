@@ -78,9 +78,9 @@ def page_features(fetches: DataFrame, *, keep: tuple[str, ...] = (), links: bool
         "hash", F.when(F.col("ok"), content_hash(F.col("content")))
     )
     if profiles is not None:
-        from sievecraft.operators.language import language_expr
+        from sievecraft.operators.language import with_language
 
-        df = df.withColumn("lang", F.when(F.col("ok"), language_expr(F.col("content"), profiles)))
+        df = with_language(df, profiles).withColumn("lang", F.when(F.col("ok"), F.col("lang")))
     if taxonomy is not None:
         from sievecraft.operators.classify import classify_expr
 
