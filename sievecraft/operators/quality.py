@@ -55,17 +55,6 @@ def with_gates(
     )
 
 
-def winners(gated: DataFrame, seq_col: str) -> DataFrame:
-    """hash -> least order key among eligible rows."""
-    return gated.where("eligible").groupBy("hash").agg(F.min(seq_col).alias("_winner"))
-
-
-def stored_hashes(store: DataFrame | None) -> DataFrame | None:
-    if store is None:
-        return None
-    return store.where(F.col("hash").isNotNull()).select("hash").distinct().withColumn("_stored", F.lit(True))
-
-
 def quality_verdict(
     gated: DataFrame, store: DataFrame | None, *, seq_col: str, out_col: str = "reason",
 ) -> DataFrame:
@@ -74,12 +63,13 @@ def quality_verdict(
     ``gated`` comes from ``with_gates`` and has a hash and a unique, sortable ``seq_col``;
     ``store`` holds the hashes accepted before (or None for an empty store).
     """
-    lookup = winners(gated, seq_col)
-    known = stored_hashes(store)
-    if known is not None:
-        lookup = lookup.join(known, "hash", "full")
-    else:
-        lookup = lookup.withColumn("_stored", F.lit(None).cast("boolean"))
+    lookup = gated.where("eligible").select("hash", F.col(seq_col).alias("_winner"), F.lit(None).cast("boolean").alias("_stored"))
+    if store is not None:
+        known = store.where(F.col("hash").isNotNull()).select(
+            "hash", F.lit(None).cast(lookup.schema["_winner"].dataType).alias("_winner"), F.lit(True).alias("_stored"))
+        lookup = lookup.unionByName(known)
+    # One row per hash: its least eligible order key and whether it is stored already.
+    lookup = lookup.groupBy("hash").agg(F.min("_winner").alias("_winner"), F.max("_stored").alias("_stored"))
     df = gated.join(lookup, "hash", "left")
     dup = F.coalesce(F.col("_stored"), F.lit(False)) | F.coalesce(F.col(seq_col) > F.col("_winner"), F.lit(False))
     reason = (
