@@ -7,11 +7,12 @@ link targets) runs once, in one pass over the fetch log that builds the *page ta
 keyed by fetch key; each wave then only joins its URLs to that table, judges them in
 queue order, and expands the accepted pages.
 
-State lives in a folder of rounds.  Round ``k`` holds the frontier after wave ``k``, the
-URLs it attempted (visited, append-only), the articles it stored (append-only) and its
-attempt rows; it counts once its marker is written.  Each wave reads the committed
-state, so lineage never grows past one wave, and a stopped crawl resumes from the last
-committed round.
+State lives in a folder of rounds.  Round ``k`` holds the frontier after wave ``k`` and
+the wave's attempt rows (append-only; accepted rows carry the stored article), and counts
+once its marker is written; the visited set and the store are unions over the rounds, and
+a run ends by writing both as tables of their own.  Each wave reads the committed state,
+so lineage never grows past one wave, and a stopped crawl resumes from the last committed
+round.
 """
 
 from __future__ import annotations
@@ -40,6 +41,9 @@ ATTEMPTS = T.StructType([
     T.StructField("outcome", T.StringType()),
     T.StructField("category", T.StringType()),
     T.StructField("hash", T.StringType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("content", T.StringType()),
+    T.StructField("scraped_date", T.TimestampType()),
 ])
 RESULT_COLUMNS = ["url", "depth", "outcome", "category", "hash"]
 
@@ -54,7 +58,12 @@ class LoadedState:
 
 
 class CrawlState:
-    """Durable crawl state: committed rounds under ``root``."""
+    """Durable crawl state: committed rounds under ``root``.
+
+    Round 0 holds the starting frontier, visited set and store.  Every later round holds
+    the frontier after its wave and the wave's attempt rows, which carry the stored
+    articles too; the visited set and the store are the union over rounds.
+    """
 
     TABLES = {"frontier": PENDING_URLS, "visited_new": VISITED_URLS, "articles_new": ARTICLES, "attempts": ATTEMPTS}
 
@@ -68,12 +77,15 @@ class CrawlState:
         p = V.version_path(self.root, k, prefix="round-")
         return p if table is None else f"{p}/{table}"
 
-    def commit(self, k: int, *, frontier: DataFrame, visited_new: DataFrame, articles_new: DataFrame,
-               attempts: DataFrame | None, mirror: DataFrame | None = None) -> None:
+    def commit(self, k: int, *, frontier: DataFrame, attempts: DataFrame | None = None,
+               visited_new: DataFrame | None = None, articles_new: DataFrame | None = None,
+               mirror: DataFrame | None = None) -> None:
         """Write round ``k`` (replacing any uncommitted attempt at it), then its marker."""
         if k in self.rounds():
             raise ValueError(f"round {k} is already committed under {self.root}")
-        parts = {"frontier": frontier, "visited_new": visited_new, "articles_new": articles_new, "attempts": attempts}
+        parts = {"frontier": frontier, "attempts": attempts}
+        if k == 0:
+            parts.update(visited_new=visited_new, articles_new=articles_new)
         for name, df in parts.items():
             schema = self.TABLES[name]
             if df is None:
@@ -95,14 +107,24 @@ class CrawlState:
         ks = self.rounds()
         if not ks:
             raise ValueError(f"no committed crawl round under {self.root}")
+        attempts = self._read("attempts", [k for k in ks if k > 0])
+        stored = attempts.where(F.col("outcome") == ACCEPTED).select(*[f.name for f in ARTICLES.fields])
         return LoadedState(
             round=ks[-1],
             frontier=self._read("frontier", [ks[-1]]),
-            visited=self._read("visited_new", ks),
-            articles=self._read("articles_new", ks),
-            attempts=self._read("attempts", [k for k in ks if k > 0] or []),
+            visited=self._read("visited_new", [0]).unionByName(attempts.select("url")),
+            articles=self._read("articles_new", [0]).unionByName(stored),
+            attempts=attempts,
         )
 
+    def write_snapshot(self) -> None:
+        """Write the current store and visited set as tables of their own (a new version each)."""
+        from sievecraft.sources.versioned import VersionedTable
+
+        cur = self.load()
+        VersionedTable(self.spark, f"{self.root}/store", ARTICLES).write(cur.articles)
+        VersionedTable(self.spark, f"{self.root}/visited", VISITED_URLS).write(cur.visited)
+
     def mirror_paths(self) -> list[str]:
         return [self.path(k, "mirror") for k in self.rounds() if V.exists(self.spark, self.path(k, "mirror"))]
 
@@ -135,7 +157,7 @@ def judge_wave(wave: DataFrame, pages: DataFrame, domains: DataFrame, stored: Da
         "queue_id", "url", "depth", "outcome",
         F.when(F.col("ok"), F.col("category")).alias("category"),
         F.when(F.col("ok"), F.col("hash")).alias("hash"),
-        "title", "content", "fetched_at", "targets",
+        "title", "content", "fetched_at", F.col("fetched_at").alias("scraped_date"), "targets",
     )
 
 
@@ -195,8 +217,6 @@ def run_waves(
         state.commit(
             k,
             frontier=remaining.select("queue_id", "url", "depth").unionByName(children),
-            visited_new=attempted_urls,
-            articles_new=store_rows,
             attempts=judged,
             mirror=shards,
         )
@@ -205,6 +225,7 @@ def run_waves(
         stored_this_run += min(counts["acc"], (config.max_articles or counts["acc"]) - stored_this_run) if capped else counts["acc"]
         if capped:
             break
+    state.write_snapshot()
     ks = [k for k in state.rounds() if k > start]
     if not ks:
         return spark.createDataFrame([], ATTEMPTS).select(*RESULT_COLUMNS)
@@ -244,8 +265,7 @@ def crawl_from_seeds(spark: SparkSession, inputs: CrawlInputs, root: str, *,
     if not state.rounds():
         empty_visited = spark.createDataFrame([], VISITED_URLS)
         seeds = FR.seed_frontier(inputs.start_urls, empty_visited)
-        state.commit(0, frontier=seeds.select(F.col("position").alias("queue_id"), "url", "depth"),
-                     visited_new=None, articles_new=None, attempts=None)
+        state.commit(0, frontier=seeds.select(F.col("position").alias("queue_id"), "url", "depth"))
     pages = build_page_table(spark, inputs, root, config)
     return run_waves(spark, state, pages, inputs.domains, config=config, mirror=mirror)
 
