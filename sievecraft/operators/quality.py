@@ -43,6 +43,21 @@ def with_source_gate(
     )
 
 
+def host_name(host: Column) -> Column:
+    """The host of an authority without user information and port."""
+    return F.regexp_extract(host, r"^(?:[^@]*@)?(\[[^\]]*\]|[^:]*)", 1)
+
+
+def suffix_passes(host: Column, domains: list[str]) -> Column:
+    """True when the host name is a listed domain or a sub-domain of one (dot-suffix match)."""
+    name = host_name(host)
+    hits = [(name == d) | name.endswith("." + d) for d in domains if d]
+    out = F.lit(False)
+    for h in hits:
+        out = out | h
+    return F.coalesce(out, F.lit(False))
+
+
 def with_gates(
     pages: DataFrame, domains: DataFrame, config: CurationConfig = CurationConfig()
 ) -> DataFrame:

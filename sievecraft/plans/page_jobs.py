@@ -206,6 +206,21 @@ def source_gate_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return gated.select("fetch_id", "host", "passes")
 
 
+def source_gate_suffix_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The exact source gate next to dot-suffix matching, per successful page.
+
+    Dot-suffix matching accepts sub-domains, ``www.`` hosts and ports of listed domains but
+    not hosts that merely contain a listed name (``bigagro.example`` for ``agro.example``).
+    """
+    from sievecraft.operators.quality import suffix_passes
+
+    rows = collapse_repeats(fetch_log(spark, base_dir).where(fetch_succeeded()).select("fetch_id", "url"))
+    rows = rows.withColumn("host", url_host(F.col("url")))
+    domains = L.domains_inline(read_table(spark, base_dir, "allowed_domains"), CONFIG)
+    gated = with_source_gate(rows, read_table(spark, base_dir, "allowed_domains"), out_col="passes_exact", config=CONFIG)
+    return gated.select("fetch_id", "host", "passes_exact", suffix_passes(F.col("host"), domains).alias("passes_suffix"))
+
+
 def length_gate_job(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = page_features(fetch_log(spark, base_dir)).where("ok")
     return rows.select("fetch_id", F.col("n_chars").cast("int").alias("n_chars"), (F.col("n_chars") >= CONFIG.min_chars).alias("passes"))

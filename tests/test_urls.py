@@ -59,3 +59,14 @@ def test_admit_links_is_substring_match(spark, base_dir):
     admitted = {(r.fetch_id, r.dst_url) for r in page_jobs.admit_links_job(spark, base_dir).collect()}
     for r in page_jobs.distinct_links_job(spark, base_dir).collect():
         assert ((r.fetch_id, r.dst_url) in admitted) == any(d in model.host(r.dst_url) for d in domains)
+
+
+def test_source_gate_suffix(spark, base_dir):
+    from sievecraft.plans.page_jobs import source_gate_suffix_job
+
+    domains = {r.domain for r in spark.read.parquet(f"{base_dir}/allowed_domains.parquet").collect()}
+    for r in source_gate_suffix_job(spark, base_dir).collect():
+        name = r.host.split("@")[-1].split(":")[0]
+        assert r.passes_exact == (r.host in domains)
+        assert r.passes_suffix == any(name == d or name.endswith("." + d) for d in domains)
+        assert not r.passes_exact or r.passes_suffix
