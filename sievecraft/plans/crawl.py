@@ -74,15 +74,21 @@ class CrawlState:
         return V.committed_versions(self.spark, self.root, prefix="round-")
 
     def path(self, k: int, table: str | None = None) -> str:
-        p = V.version_path(self.root, k, prefix="round-")
+        """Folder of committed round ``k`` (or of one of its tables)."""
+        p = V.version_path(self.spark, self.root, k, prefix="round-")
         return p if table is None else f"{p}/{table}"
 
+    def begin(self, k: int) -> str:
+        """A fresh folder for one attempt at round ``k``."""
+        return V.new_attempt(self.root, k, prefix="round-")
+
     def commit(self, k: int, *, frontier: DataFrame, attempts: DataFrame | None = None,
                visited_new: DataFrame | None = None, articles_new: DataFrame | None = None,
-               mirror: DataFrame | None = None) -> None:
-        """Write round ``k`` (replacing any uncommitted attempt at it), then its marker."""
+               mirror: DataFrame | None = None, attempt: str | None = None) -> None:
+        """Write round ``k`` into an attempt folder of its own, then commit it."""
         if k in self.rounds():
             raise ValueError(f"round {k} is already committed under {self.root}")
+        attempt = attempt or self.begin(k)
         parts = {"frontier": frontier, "attempts": attempts}
         if k == 0:
             parts.update(visited_new=visited_new, articles_new=articles_new)
@@ -90,12 +96,13 @@ class CrawlState:
             schema = self.TABLES[name]
             if df is None:
                 df = self.spark.createDataFrame([], schema)
-            df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("overwrite").parquet(self.path(k, name))
+            df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.parquet(f"{attempt}/{name}")
         if mirror is not None:
             from sievecraft.plans.split import write_shards
 
-            write_shards(mirror, self.path(k, "mirror"))
-        V.write_marker(self.spark, self.path(k))
+            write_shards(mirror, f"{attempt}/mirror")
+        if not V.commit(self.spark, self.root, k, attempt, prefix="round-"):
+            raise RuntimeError(f"round {k} under {self.root} was committed by another run")
 
     def _read(self, table: str, ks: list[int]) -> DataFrame:
         schema = self.TABLES[table]
@@ -193,8 +200,9 @@ def run_waves(
         cur = state.load()
         k = cur.round + 1
         wave = FR.drop_visited(cur.frontier, cur.visited)
-        tmp = state.path(k, "_judged")
-        judge_wave(wave, pages, domains, cur.articles, config).write.mode("overwrite").parquet(tmp)
+        attempt = state.begin(k)
+        tmp = f"{attempt}/_judged"
+        judge_wave(wave, pages, domains, cur.articles, config).write.parquet(tmp)
         judged = spark.read.parquet(tmp)
         if next_id is None:
             next_id = (cur.frontier.agg(F.max("queue_id")).collect()[0][0] or 0) + 1
@@ -219,6 +227,7 @@ def run_waves(
             frontier=remaining.select("queue_id", "url", "depth").unionByName(children),
             attempts=judged,
             mirror=shards,
+            attempt=attempt,
         )
         fresh = spark.read.parquet(state.path(k, "frontier")).where(F.col("queue_id") >= next_id)
         next_id += fresh.count()
@@ -254,8 +263,9 @@ def crawl_inputs(spark: SparkSession, base_dir: str) -> CrawlInputs:
 def build_page_table(spark: SparkSession, inputs: CrawlInputs, folder: str, config: CurationConfig) -> DataFrame:
     """Materialise the page table once under ``folder``; waves read it from there."""
     domains = domains_inline(inputs.domains, config)
-    page_table(inputs.fetches, inputs.taxonomy, inputs.profile, domains, config).write.mode("overwrite").parquet(f"{folder}/pages")
-    return spark.read.parquet(f"{folder}/pages")
+    from sievecraft.sources.tables import materialize
+
+    return materialize(page_table(inputs.fetches, inputs.taxonomy, inputs.profile, domains, config), "crawl_pages")
 
 
 def crawl_from_seeds(spark: SparkSession, inputs: CrawlInputs, root: str, *,

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from sievecraft.config import UNCATEGORIZED
 from sievecraft.functions.labels import category_key, find_category_column, parse_labels
+from sievecraft.sources import versioned as V
 from sievecraft.sources.tables import CATEGORISED_TABLES, read_table, scratch_dir, table_path
 
 SCANNED_TABLES = (
@@ -63,12 +64,14 @@ def shard_rows(df: DataFrame, column: str | None) -> DataFrame:
 
 
 def write_shards(df: DataFrame, path: str) -> None:
-    """Write rows with ``category_key`` partitioned by shard, replacing only the shards written."""
-    (
-        df.withColumn("shard", shard_name(F.col("category_key"))).hint("rebalance", "shard")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("shard").parquet(path)
-    )
+    """Write rows with ``category_key`` to a new folder, partitioned by shard."""
+    df.withColumn("shard", shard_name(F.col("category_key"))).hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+
+
+def shard_path(spark: SparkSession, out_dir: str, table: str) -> str:
+    """Folder of the latest committed split of ``table`` under ``out_dir``."""
+    root = f"{out_dir.rstrip('/')}/{table}"
+    return V.version_path(spark, root, V.committed_versions(spark, root)[-1])
 
 
 def read_shards(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
@@ -89,14 +92,23 @@ def category_tables(spark: SparkSession, base_dir: str, names=CATEGORISED_TABLES
 def split_tables(
     tables: dict[str, DataFrame], out_dir: str, *, include_noncategory: bool = False,
 ) -> dict[str, str | None]:
-    """Write each table's shards under ``out_dir/<table>``; returns the column used per table."""
+    """Write each table's shards as a new version under ``out_dir/<table>``.
+
+    Returns the category column used per table.  A rerun commits the next version; the
+    latest version (``shard_path``) of the same input holds the same shards.
+    """
     used: dict[str, str | None] = {}
     for name, df in tables.items():
         col = find_category_column(df.columns)
         if col is None and not include_noncategory:
             continue
         used[name] = col
-        write_shards(shard_rows(df, col), f"{out_dir.rstrip('/')}/{name}")
+        root = f"{out_dir.rstrip('/')}/{name}"
+        spark = df.sparkSession
+        version = (V.committed_versions(spark, root) or [0])[-1] + 1
+        attempt = V.new_attempt(root, version)
+        write_shards(shard_rows(df, col), attempt)
+        V.commit(spark, root, version, attempt)
     return used
 
 
@@ -161,7 +173,7 @@ def split_tables_by_category_job(spark: SparkSession, base_dir: str) -> DataFram
         schema = T.StructType(tables[name].schema.fields + [
             T.StructField("category_key", T.StringType()), T.StructField("shard", T.StringType())
         ])
-        shards = spark.read.schema(schema).parquet(f"{out}/shards/{name}")
+        shards = spark.read.schema(schema).parquet(shard_path(spark, f"{out}/shards", name))
         parts.append(shards.select(F.lit(name).alias("table_name"), "category_key", F.col(f"`{first}`").cast("long").alias("row_id")))
     result = parts[0]
     for p in parts[1:]:

@@ -1,17 +1,22 @@
 """Versioned Parquet tables with commit markers on any Hadoop-compatible file system.
 
-A table is a folder of numbered versions.  A writer never touches the version it reads:
-it writes the next number and the version counts only once its marker exists, so a job
-that dies half-way leaves the last committed version as the current one.  Several tables
-written together (frontier, visited set and store of a crawl round) share one marker.
+A table is a folder of numbered versions.  Every attempt to write version ``k`` goes to a
+fresh folder of its own (``<prefix><k>-<id>``); the version counts once its marker file
+``<prefix><k>.commit``, which names that folder, has been created.  Markers are created
+only if absent, so the first finished attempt wins, a retried or replayed attempt never
+changes a committed version, and nothing is ever overwritten or deleted.  A job that dies
+half-way leaves the last committed version current.  Several tables written together (the
+frontier and attempt rows of a crawl round) share one folder and one marker.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-MARKER = "_COMMITTED"
+SUFFIX = ".commit"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -25,9 +30,27 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_marker(spark: SparkSession, folder: str) -> None:
-    fs, p = _fs(spark, f"{folder.rstrip('/')}/{MARKER}")
-    fs.create(p, True).close()
+def _marker(root: str, k: int, prefix: str) -> str:
+    return f"{root.rstrip('/')}/{prefix}{k:06d}{SUFFIX}"
+
+
+def new_attempt(root: str, k: int, prefix: str = "v") -> str:
+    """A fresh folder for one attempt at writing version ``k``."""
+    return f"{root.rstrip('/')}/{prefix}{k:06d}-{uuid.uuid4().hex[:12]}"
+
+
+def commit(spark: SparkSession, root: str, k: int, attempt: str, prefix: str = "v") -> bool:
+    """Make ``attempt`` version ``k``; False when another attempt committed it first."""
+    fs, p = _fs(spark, _marker(root, k, prefix))
+    if fs.exists(p):
+        return False
+    try:
+        out = fs.create(p, False)
+    except Exception:
+        return False
+    out.write(bytearray(attempt.rstrip("/").rsplit("/", 1)[-1].encode("utf-8")))
+    out.close()
+    return True
 
 
 def committed_versions(spark: SparkSession, root: str, prefix: str = "v") -> list[int]:
@@ -37,14 +60,20 @@ def committed_versions(spark: SparkSession, root: str, prefix: str = "v") -> lis
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
-            if fs.exists(st.getPath().suffix(f"/{MARKER}")):
-                out.append(int(name[len(prefix):]))
+        if name.startswith(prefix) and name.endswith(SUFFIX) and name[len(prefix):-len(SUFFIX)].isdigit():
+            out.append(int(name[len(prefix):-len(SUFFIX)]))
     return sorted(out)
 
 
-def version_path(root: str, version: int, prefix: str = "v") -> str:
-    return f"{root.rstrip('/')}/{prefix}{version:06d}"
+def version_path(spark: SparkSession, root: str, k: int, prefix: str = "v") -> str:
+    """The folder holding committed version ``k``."""
+    fs, p = _fs(spark, _marker(root, k, prefix))
+    stream = fs.open(p)
+    try:
+        name = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return f"{root.rstrip('/')}/{name.strip()}"
 
 
 class VersionedTable:
@@ -57,16 +86,23 @@ class VersionedTable:
         vs = committed_versions(self.spark, self.root)
         return vs[-1] if vs else None
 
+    def path(self, version: int) -> str:
+        return version_path(self.spark, self.root, version)
+
     def read(self, version: int | None = None) -> DataFrame:
         v = self.current() if version is None else version
         if v is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(version_path(self.root, v))
-
-    def write(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version and commit it; returns the version number."""
-        v = (self.current() or 0) + 1
-        path = version_path(self.root, v)
-        df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(path)
-        write_marker(self.spark, path)
+        return self.spark.read.schema(self.schema).parquet(self.path(v))
+
+    def write(self, df: DataFrame, version: int | None = None) -> int:
+        """Write ``df`` as ``version`` (default: the next one) and commit it.
+
+        Returns the version; if that version was committed meanwhile by another attempt,
+        the committed one stands and this attempt's folder is simply not referenced.
+        """
+        v = (self.current() or 0) + 1 if version is None else version
+        path = new_attempt(self.root, v)
+        df.select(*[f.name for f in self.schema.fields]).write.parquet(path)
+        commit(self.spark, self.root, v, path)
         return v

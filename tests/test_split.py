@@ -69,7 +69,7 @@ def test_split_tables_by_category(spark, base_dir, tmp_out):
             keys = {model.category_key(x) for x in model.parse_labels(r[col])} or {"Uncategorized"}
             want |= {(k, r[0]) for k in keys}
         schema = T.StructType(df.schema.fields + [T.StructField("category_key", T.StringType()), T.StructField("shard", T.StringType())])
-        back = spark.read.schema(schema).parquet(f"{tmp_out}/{name}")
+        back = spark.read.schema(schema).parquet(split.shard_path(spark, tmp_out, name))
         assert {(r.category_key, r[0]) for r in back.collect()} == want
         assert back.count() == len(want)
         # Columns come back unchanged.
@@ -77,9 +77,14 @@ def test_split_tables_by_category(spark, base_dir, tmp_out):
         for r in back.collect():
             assert tuple(r)[: len(df.columns)] == orig[r[0]]
     # A rerun on the same input gives the same shards.
-    before = sorted(map(tuple, spark.read.parquet(f"{tmp_out}/tagged_records").collect()))
+    first = split.shard_path(spark, tmp_out, "tagged_records")
+    before = sorted(map(tuple, spark.read.parquet(first).collect()))
     split.split_tables(tables, tmp_out)
-    assert sorted(map(tuple, spark.read.parquet(f"{tmp_out}/tagged_records").collect())) == before
+    second = split.shard_path(spark, tmp_out, "tagged_records")
+    assert second != first
+    assert sorted(map(tuple, spark.read.parquet(second).collect())) == before
+    # The earlier version is still there, untouched.
+    assert sorted(map(tuple, spark.read.parquet(first).collect())) == before
 
 
 def test_split_summary_counts_attempts(spark, base_dir):
