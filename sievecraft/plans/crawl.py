@@ -4,7 +4,7 @@ The frontier is processed one whole wave at a time: everything queued during a w
 behind everything in it, which is FIFO order.  Each URL's page is its latest captured
 fetch.  The expensive per-page work (extraction, language, category, hash and admitted
 link targets) runs once, in one pass over the fetch log that builds the *page table*
-keyed by fetch key; each wave then only joins its URLs to that table, judges them in
+keyed by fetch key; each wave then only joins its URLs to that table, gates them in
 queue order, and expands the accepted pages.
 
 State lives in a folder of rounds.  Round ``k`` holds the frontier after wave ``k`` and
@@ -152,15 +152,15 @@ def page_table(fetches: DataFrame, taxonomy: DataFrame, profile: DataFrame, doma
     )
 
 
-def judge_wave(wave: DataFrame, pages: DataFrame, domains: DataFrame, stored: DataFrame,
+def gate_wave(wave: DataFrame, pages: DataFrame, domains: DataFrame, stored: DataFrame,
                config: CurationConfig) -> DataFrame:
-    """Attempt rows of one wave: its URLs joined to their pages and judged in queue order."""
+    """Attempt rows of one wave: its URLs joined to their pages and verdicts in queue order."""
     w = wave.withColumn("fetch_key", strip_fragment(F.col("url"))).join(pages, "fetch_key", "left")
     w = w.withColumn("ok", F.coalesce(F.col("ok"), F.lit(False))).withColumn("host", url_host(F.col("url")))
     gated = with_gates(w, domains, config).withColumn("eligible", F.col("eligible") & F.col("ok"))
-    judged = quality_verdict(gated, stored, seq_col="queue_id")
+    verdicts = quality_verdict(gated, stored, seq_col="queue_id")
     outcome = F.when(~F.col("ok"), F.lit(FETCH_ERROR)).otherwise(F.coalesce(F.col("reason"), F.lit(ACCEPTED)))
-    return judged.withColumn("outcome", outcome).select(
+    return verdicts.withColumn("outcome", outcome).select(
         "queue_id", "url", "depth", "outcome",
         F.when(F.col("ok"), F.col("category")).alias("category"),
         F.when(F.col("ok"), F.col("hash")).alias("hash"),
@@ -201,22 +201,22 @@ def run_waves(
         k = cur.round + 1
         wave = FR.drop_visited(cur.frontier, cur.visited)
         attempt = state.begin(k)
-        tmp = f"{attempt}/_judged"
-        judge_wave(wave, pages, domains, cur.articles, config).write.parquet(tmp)
-        judged = spark.read.parquet(tmp)
+        tmp = f"{attempt}/_verdicts"
+        gate_wave(wave, pages, domains, cur.articles, config).write.parquet(tmp)
+        verdicts = spark.read.parquet(tmp)
         if next_id is None:
             next_id = (cur.frontier.agg(F.max("queue_id")).collect()[0][0] or 0) + 1
-        counts = judged.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("outcome") == ACCEPTED, 1)).alias("acc")).collect()[0]
+        counts = verdicts.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("outcome") == ACCEPTED, 1)).alias("acc")).collect()[0]
         if counts["n"] == 0:
             break
         capped = False
         if config.max_articles is not None and stored_this_run + counts["acc"] >= config.max_articles:
             need = config.max_articles - stored_this_run
-            cut = judged.where(F.col("outcome") == ACCEPTED).orderBy("queue_id").limit(need).agg(F.max("queue_id")).collect()[0][0]
-            judged = judged.where(F.col("queue_id") <= cut)
+            cut = verdicts.where(F.col("outcome") == ACCEPTED).orderBy("queue_id").limit(need).agg(F.max("queue_id")).collect()[0][0]
+            verdicts = verdicts.where(F.col("queue_id") <= cut)
             capped = True
-        accepted = judged.where(F.col("outcome") == ACCEPTED)
-        attempted_urls = judged.select("url")
+        accepted = verdicts.where(F.col("outcome") == ACCEPTED)
+        attempted_urls = verdicts.select("url")
         remaining = wave.join(attempted_urls, "url", "left_anti")
         blocked = cur.visited.select("url").unionByName(attempted_urls).unionByName(remaining.select("url")).distinct()
         children = expand(accepted, blocked, next_id, config.max_depth)
@@ -225,7 +225,7 @@ def run_waves(
         state.commit(
             k,
             frontier=remaining.select("queue_id", "url", "depth").unionByName(children),
-            attempts=judged,
+            attempts=verdicts,
             mirror=shards,
             attempt=attempt,
         )

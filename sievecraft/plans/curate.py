@@ -61,19 +61,19 @@ def analysed_pages(fetches: DataFrame, taxonomy: DataFrame | None, profile: Data
     return df
 
 
-def judge(pages: DataFrame, domains: DataFrame, store: DataFrame | None, *, seq_col: str,
+def gate_pages(pages: DataFrame, domains: DataFrame, store: DataFrame | None, *, seq_col: str,
           config: CurationConfig = CurationConfig()) -> DataFrame:
     """Add the gates, ``reason`` and ``outcome`` to analysed page rows."""
     gated = with_gates(pages, domains, config).withColumn("eligible", F.col("eligible") & F.col("ok"))
-    judged = quality_verdict(gated, store, seq_col=seq_col)
+    verdicts = quality_verdict(gated, store, seq_col=seq_col)
     outcome = F.when(~F.col("ok"), F.lit(FETCH_ERROR)).otherwise(F.coalesce(F.col("reason"), F.lit(ACCEPTED)))
-    return judged.withColumn("outcome", outcome)
+    return verdicts.withColumn("outcome", outcome)
 
 
 def curate(inputs: CorpusInputs, config: CurationConfig = CurationConfig(), links: bool = False) -> DataFrame:
     """One row per fetch_id with its outcome, plus the columns the store and reports need."""
     pages = materialize(analysed_pages(inputs.fetches, inputs.taxonomy, inputs.profile, config, links=links), "pages")
-    return judge(pages, inputs.domains, inputs.store, seq_col="fetch_id", config=config)
+    return gate_pages(pages, inputs.domains, inputs.store, seq_col="fetch_id", config=config)
 
 
 def accepted_writes(curated: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from sievecraft.operators.pages import (
 )
 from sievecraft.operators.quality import language_passes, with_source_gate
 from sievecraft.operators.ranking import rank_within
-from sievecraft.plans.curate import analysed_pages, judge
+from sievecraft.plans.curate import analysed_pages, gate_pages
 from sievecraft.sources.tables import materialize, read_table, scratch_dir, spread
 
 CONFIG = CurationConfig()
@@ -227,10 +227,10 @@ def length_gate_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def verdict_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Successful page rows judged against the stored articles, in fetch_id order."""
+    """Successful page rows verdicts against the stored articles, in fetch_id order."""
     domains = read_table(spark, base_dir, "allowed_domains")
     store = read_table(spark, base_dir, "articles")
-    return judge(page_rows(spark, base_dir), domains, store, seq_col="fetch_id", config=CONFIG)
+    return gate_pages(page_rows(spark, base_dir), domains, store, seq_col="fetch_id", config=CONFIG)
 
 
 def quality_verdict_job(spark: SparkSession, base_dir: str) -> DataFrame:
