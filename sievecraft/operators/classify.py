@@ -52,9 +52,20 @@ def classify(
     df: DataFrame, taxonomy: DataFrame, *, content_col: str = "content", out_col: str = "category",
     config: CurationConfig = CurationConfig(),
 ) -> DataFrame:
-    """Add ``out_col`` with the winning category of ``content_col``."""
-    tax = _require_inline(taxonomy, config)
-    return df.withColumn(out_col, classify_expr(F.col(content_col), tax))
+    """Add ``out_col`` with the winning category of ``content_col``.
+
+    Taxonomies up to the inline bound compile into ``instr`` expressions; larger ones are
+    matched by an automaton in an Arrow-batched helper.
+    """
+    tax = taxonomy_map(taxonomy, config.max_inline_config_rows)
+    if tax is not None:
+        return df.withColumn(out_col, classify_expr(F.col(content_col), tax))
+    big = taxonomy_map(taxonomy, config.max_matcher_rows)
+    if big is None:
+        raise ValueError(f"taxonomy has more than {config.max_matcher_rows} keywords")
+    from sievecraft.functions.keywords import category_by_keywords
+
+    return df.withColumn(out_col, category_by_keywords(F.col(content_col), big, UNCATEGORIZED))
 
 
 def score_rows(

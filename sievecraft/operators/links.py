@@ -38,12 +38,21 @@ def target_array(base_parts: Column, hrefs: Column) -> Column:
 
 
 def with_targets(df: DataFrame, *, url_col: str = "url", hrefs_col: str = "hrefs", out: str = "targets",
-                 domains: list[str] | None = None) -> DataFrame:
-    """Add the distinct link targets of each page, admitted ones only when ``domains`` is given."""
+                 domains: list[str] | None = None, config: CurationConfig = CurationConfig()) -> DataFrame:
+    """Add the distinct link targets of each page, admitted ones only when ``domains`` is given.
+
+    Allow-lists up to the inline bound become ``instr`` tests; longer ones are matched by an
+    automaton in an Arrow-batched helper.
+    """
     t = target_array(F.col("_base"), F.col(hrefs_col))
-    if domains is not None:
+    if domains is not None and len(domains) <= config.max_inline_config_rows:
         t = admitted_only(t, domains)
-    return with_base(df, url_col).withColumn(out, t).drop("_base")
+    out_df = with_base(df, url_col).withColumn(out, t).drop("_base")
+    if domains is not None and len(domains) > config.max_inline_config_rows:
+        from sievecraft.functions.keywords import keep_admitted
+
+        out_df = keep_admitted(out_df, out, domains)
+    return out_df
 
 
 def admits(host: Column, domains: list[str]) -> Column:
@@ -64,9 +73,10 @@ def admitted_only(targets: Column, domains: list[str]) -> Column:
 
 
 def domains_inline(domains: DataFrame, config: CurationConfig) -> list[str]:
-    listed = domain_list(domains, config.max_inline_config_rows)
+    """The allow-list on the driver, bounded by ``config.max_matcher_rows``."""
+    listed = domain_list(domains, config.max_matcher_rows)
     if listed is None:
-        raise ValueError(f"allow-list has more than {config.max_inline_config_rows} domains")
+        raise ValueError(f"allow-list has more than {config.max_matcher_rows} domains")
     return listed
 
 

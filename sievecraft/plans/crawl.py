@@ -144,7 +144,7 @@ def page_table(fetches: DataFrame, taxonomy: DataFrame, profile: DataFrame, doma
     fragment-free, sorted), fetched_at.
     """
     pages = analysed_pages(fetches, taxonomy, profile, config, links=True)
-    pages = with_targets(pages, domains=domains).withColumn("targets", F.array_sort("targets"))
+    pages = with_targets(pages, domains=domains, config=config).withColumn("targets", F.array_sort("targets"))
     feats = ["ok", "title", "content", "n_chars", "hash", "lang", "category", "targets"]
     latest = F.max(F.struct("fetched_at", "fetch_id", *feats))
     return pages.groupBy("fetch_key").agg(latest.alias("m")).select(
