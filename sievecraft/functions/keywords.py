@@ -42,14 +42,20 @@ def _found(auto, text: str) -> set[int]:
     return {i for _, i in auto.iter(text)}
 
 
-def category_by_keywords(content: Column, taxonomy: dict[str, list[str]], uncategorized: str) -> Column:
-    """Winning category (most distinct keywords found, ties to the greatest name)."""
+def _keyword_owners(taxonomy: dict[str, list[str]]) -> tuple[list[str], list[str], list[tuple[int, ...]]]:
+    """Categories, distinct keywords, and for each keyword every category listing it."""
     cats = sorted(taxonomy)
-    patterns, owners = [], []
+    owners: dict[str, set[int]] = {}
     for ci, c in enumerate(cats):
-        for k in sorted(set(taxonomy[c])):
-            patterns.append(k)
-            owners.append(ci)
+        for k in taxonomy[c]:
+            owners.setdefault(k, set()).add(ci)
+    patterns = sorted(owners)
+    return cats, patterns, [tuple(sorted(owners[k])) for k in patterns]
+
+
+def category_by_keywords(content: Column, taxonomy: dict[str, list[str]], uncategorized: str) -> Column:
+    """Winning category (most distinct keywords found, ties to the greatest name)."""
+    cats, patterns, owners = _keyword_owners(taxonomy)
     key = hash((tuple(patterns), tuple(owners)))
 
     @pandas_udf(T.StringType())
@@ -59,7 +65,8 @@ def category_by_keywords(content: Column, taxonomy: dict[str, list[str]], uncate
         def one(text):
             scores = [0] * len(cats)
             for i in _found(auto, text or ""):
-                scores[owners[i]] += 1
+                for ci in owners[i]:
+                    scores[ci] += 1
             best = max(scores) if scores else 0
             if best == 0:
                 return uncategorized
@@ -100,3 +107,27 @@ def keep_admitted(df: DataFrame, column: str, domains: list[str]) -> DataFrame:
             yield pdf
 
     return df.mapInPandas(run, df.schema)
+
+
+def category_scores_by_keywords(content: Column, taxonomy: dict[str, list[str]]) -> Column:
+    """array<struct<category, score>>: distinct keywords found per category, every category."""
+    cats, patterns, owners = _keyword_owners(taxonomy)
+    key = hash((tuple(patterns), tuple(owners)))
+    out_type = T.ArrayType(T.StructType([
+        T.StructField("category", T.StringType()), T.StructField("score", T.IntegerType()),
+    ]))
+
+    @pandas_udf(out_type)
+    def scores(s: pd.Series) -> pd.Series:
+        auto = _automaton(key, patterns)
+
+        def one(text):
+            counts = [0] * len(cats)
+            for i in _found(auto, text or ""):
+                for ci in owners[i]:
+                    counts[ci] += 1
+            return [{"category": c, "score": n} for c, n in zip(cats, counts)]
+
+        return s.map(one)
+
+    return scores(content)

@@ -38,16 +38,6 @@ def classify_expr(content: Column, taxonomy: dict[str, list[str]]) -> Column:
     return F.when(best["score"] > 0, best["category"]).otherwise(F.lit(UNCATEGORIZED))
 
 
-def _require_inline(taxonomy: DataFrame, config: CurationConfig) -> dict[str, list[str]]:
-    tax = taxonomy_map(taxonomy, config.max_inline_config_rows)
-    if tax is None:
-        raise ValueError(
-            f"taxonomy has more than {config.max_inline_config_rows} keywords; "
-            "split it or raise max_inline_config_rows"
-        )
-    return tax
-
-
 def classify(
     df: DataFrame, taxonomy: DataFrame, *, content_col: str = "content", out_col: str = "category",
     config: CurationConfig = CurationConfig(),
@@ -73,9 +63,17 @@ def score_rows(
     config: CurationConfig = CurationConfig(),
 ) -> DataFrame:
     """One row per input row and taxonomy category, with its keyword score."""
-    tax = _require_inline(taxonomy, config)
-    scores = category_scores(F.col(content_col), tax)
-    arr = F.array(*[F.struct(F.lit(cat).alias("category"), s.alias("score")) for cat, s in scores])
+    tax = taxonomy_map(taxonomy, config.max_inline_config_rows)
+    if tax is not None:
+        scores = category_scores(F.col(content_col), tax)
+        arr = F.array(*[F.struct(F.lit(cat).alias("category"), s.alias("score")) for cat, s in scores])
+    else:
+        big = taxonomy_map(taxonomy, config.max_matcher_rows)
+        if big is None:
+            raise ValueError(f"taxonomy has more than {config.max_matcher_rows} keywords")
+        from sievecraft.functions.keywords import category_scores_by_keywords
+
+        arr = category_scores_by_keywords(F.col(content_col), big)
     return df.withColumn("_s", F.explode(arr)).select(
         *[c for c in df.columns], F.col("_s.category").alias("category_name"), F.col("_s.score").alias("score")
     )

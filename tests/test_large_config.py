@@ -35,3 +35,13 @@ def test_source_gate_join_path(spark, base_dir):
     a = {r.fetch_id: r.source_ok for r in with_source_gate(rows, domains).collect()}
     b = {r.fetch_id: r.source_ok for r in with_source_gate(rows, domains, config=TINY).collect()}
     assert a == b
+
+
+def test_keyword_scores_fallback_matches_inline(spark, base_dir):
+    from sievecraft.operators.classify import score_rows
+
+    arts = spark.read.parquet(f"{base_dir}/articles.parquet").select("url", "content")
+    tax = spark.read.parquet(f"{base_dir}/topic_keywords.parquet")
+    inline = {(r.url, r.category_name): r.score for r in score_rows(arts, tax).collect()}
+    fallback = {(r.url, r.category_name): r.score for r in score_rows(arts, tax, config=TINY).collect()}
+    assert fallback == inline
