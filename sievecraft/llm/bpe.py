@@ -9,6 +9,10 @@ Encoding chunks apart can differ from encoding the text at the joins.  Each join
 encoding the words on both sides together; where the result differs from the parts, the two
 chunks are encoded again as one, until all joins agree.
 
+Tokenizers that ignore case, or that always part a word from the full stop after it, see no
+difference between some spellings.  For them, texts are first brought to one spelling, which
+leaves fewer different words.
+
 Workers keep their chunks from task to task, up to a fixed number.  Nothing is shuffled.
 """
 
@@ -16,8 +20,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 from itertools import pairwise, product
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -33,57 +39,112 @@ CHUNK_WORDS = 128
 WINDOW = (1, 31, 961)  # weights of the last three words in the rolling hash
 PROBES = ("the", "The", "12", "'s", "it's", "--", ".", "<", "é", "语", "x_1")
 
+SPACED = re.compile(rb"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+\Z")
+ENDING = re.compile(rb"(?<=[a-z])(?=[.,;:!?|]+(?:[\x20\x09-\x0D]|\Z))")
+
 Piece = tuple[int, str, str]  # number of ids, the ids in decimal, the decoded text
 
 
 class ChunkEncoder:
     """Encodes texts piece by piece, to the same ids as the tokenizer gives for whole texts."""
 
-    MOST_WORDS, MOST_CHUNKS, MOST_JOINS = 400_000, 10_000, 200_000
+    MOST_WORDS, MOST_CHUNKS, MOST_JOINS = 300_000, 10_000, 200_000
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_padding()
         tokenizer.no_truncation()
         self.tokenizer = tokenizer
-        self.pieces: list[Piece] = []
+        # The pieces of the words learned so far, column by column.
+        self.lengths = np.zeros(self.MOST_WORDS, np.int32)
+        self.ids: list[str] = []
+        self.decoded: list[str] = []
         self.hashes = np.zeros(self.MOST_WORDS, np.uint32)
         self.words: dict[bytes, int] = {}
         self.chunks: dict[bytes, Piece] = {}
         self.joins: dict[tuple[bytes, bytes], bool] = {}
-        self.words_stand_alone = all(self._agree(a.encode(), b.encode()) for a, b in product(PROBES, PROBES))
+        tokens = sorted(tokenizer.get_vocab().items(), key=lambda t: t[1])
+        # Some vocabularies mark the tokens that end a word.
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        self.ends_word = np.array([t.endswith(suffix) for t, _ in tokens]) if suffix and tokens[-1][1] == len(tokens) - 1 else None
+        # What stands between words: nothing where white space matters and is kept with the word after it.
+        self.glue = b" " if self._same("a \n\n b ", "a b") else b""
+        probes = [p.encode() if self.glue else b" " + p.encode() for p in PROBES]
+        self.words_stand_alone = all(self._agree(a, b) for a, b in product(probes, probes))
+        self.gap = " " if self._encoded(["a b"])[0][2] == "{} {}".format(*(p[2] for p in self._encoded(["a", self.glue and "b" or " b"]))) else ""
+        self.ignores_case = self._same("It's The ABC of XYZ", "it's the abc of xyz")
+        self.parts_endings = bool(self.glue) and self.words_stand_alone and all(
+            self._same(f"end{x} of", f"end {x} of") for x in (".", ",", ";", ":", "!", "?", "|", "...", "?!")
+        )
 
     def _encoded(self, texts: list[str]) -> list[Piece]:
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         decoded = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
         return [(len(i), " ".join(map(str, i)), d) for i, d in zip(ids, decoded)]
 
+    def _same(self, a: str, b: str) -> bool:
+        a, b = (x.ids for x in self.tokenizer.encode_batch_fast([a, b], add_special_tokens=False))
+        return a == b
+
+    def split(self, text: str | None) -> list[bytes]:
+        """The words of a text, in a spelling that the tokenizer can't tell from the text's own.
+
+        Words end before ASCII white space, which is dropped or stays with the next word.  Texts that may
+        spell out a special token keep their spelling.
+        """
+        plain = (text or "").encode("utf-8", "replace")
+        if b"<|" not in plain and b"[" not in plain:
+            if self.ignores_case:
+                plain = plain.lower()
+            if self.parts_endings:
+                plain = ENDING.sub(b" ", plain)
+        return plain.split() if self.glue else SPACED.findall(plain)
+
     def _agree(self, a: bytes, b: bytes) -> bool:
         """Whether two words have the same ids together as apart."""
         if (a, b) not in self.joins:
             if len(self.joins) >= self.MOST_JOINS:
                 self.joins.clear()
             apart_a, apart_b, both = (x.ids for x in self.tokenizer.encode_batch_fast(
-                [a.decode(), b.decode(), (a + b" " + b).decode()], add_special_tokens=False))
+                [a.decode(), b.decode(), (a + self.glue + b).decode()], add_special_tokens=False))
             self.joins[a, b] = apart_a + apart_b == both
         return self.joins[a, b]
 
+    def _encoded_words(self, words: list[str]) -> list[Piece]:
+        """The pieces of single words; words of letters alone are encoded together where their ends can be told."""
+        letters = [w.isalpha() for w in words] if self.ends_word is not None and self.glue else [False] * len(words)
+        plain = [w for w, x in zip(words, letters) if x]
+        lines = [plain[i : i + 100] for i in range(0, len(plain), 100)]
+        pieces: dict[str, Piece] = {}
+        for line, encoded in zip(lines, self.tokenizer.encode_batch_fast([" ".join(x) for x in lines], add_special_tokens=False)):
+            ids = encoded.ids
+            ends = (np.nonzero(self.ends_word[ids])[0] + 1).tolist()
+            if len(ends) == len(line) and ends[-1] == len(ids):
+                parts = [ids[a:b] for a, b in zip([0, *ends], ends)]
+                decoded = self.tokenizer.decode_batch(parts, skip_special_tokens=False)
+                pieces.update(zip(line, [(len(i), " ".join(map(str, i)), d) for i, d in zip(parts, decoded)]))
+        rest = [w for w in words if w not in pieces]
+        pieces.update(zip(rest, self._encoded(rest)))
+        return [pieces[w] for w in words]
+
     def learn(self, words: set[bytes]) -> None:
         """Encode the words that are new, after making room for them."""
         new = words.difference(self.words)
         if len(self.words) + len(new) > self.MOST_WORDS:
-            self.words.clear()
-            self.pieces.clear()
-            self.chunks.clear()
+            for known in (self.words, self.ids, self.decoded, self.chunks):
+                known.clear()
             new = words
         ordered = list(new)
         if len(ordered) > len(self.hashes):
-            self.hashes = np.zeros(len(ordered), np.uint32)
+            self.hashes, self.lengths = np.zeros(len(ordered), np.uint32), np.zeros(len(ordered), np.int32)
         for i in range(0, len(ordered), 10_000):
             part = ordered[i : i + 10_000]
-            start = len(self.pieces)
-            self.pieces += self._encoded([w.decode() for w in part]) if self.words_stand_alone else [(0, "", "")] * len(part)
+            start = len(self.ids)
+            pieces = self._encoded_words([w.decode() for w in part]) if self.words_stand_alone else [(0, "", "")] * len(part)
+            self.lengths[start : start + len(part)] = [p[0] for p in pieces]
+            self.ids += [p[1] for p in pieces]
+            self.decoded += [p[2] for p in pieces]
             self.words.update(zip(part, range(start, start + len(part))))
-            self.hashes[start : start + len(part)] = [hash_word(w) for w in part]
+            self.hashes[start : start + len(part)] = [crc32(w) for w in part]
 
     def _chunk(self, words: list[bytes], places: np.ndarray) -> Piece:
         key = places.tobytes()
@@ -91,11 +152,14 @@ class ChunkEncoder:
             if len(self.chunks) >= self.MOST_CHUNKS:
                 self.chunks.clear()
             if self.words_stand_alone:
+                lengths = self.lengths[places]
                 # A word without any token, such as a lone zero-width mark, leaves no gap.
-                parts = [p for i in places.tolist() if (p := self.pieces[i])[0]]
-                self.chunks[key] = (sum(p[0] for p in parts), " ".join([p[1] for p in parts]), " ".join([p[2] for p in parts]))
+                filled = (places if lengths.all() else places[lengths > 0]).tolist()
+                self.chunks[key] = (
+                    int(lengths.sum()), " ".join(map(self.ids.__getitem__, filled)), self.gap.join(map(self.decoded.__getitem__, filled))
+                )
             else:
-                self.chunks[key] = self._encoded([b" ".join(words).decode()])[0]
+                self.chunks[key] = self._encoded([self.glue.join(words).decode()])[0]
         return self.chunks[key]
 
     def encode(self, words: list[bytes]) -> list[Piece]:
@@ -111,10 +175,6 @@ class ChunkEncoder:
         return [p for a, b in pairwise(cuts) if (p := self._chunk(words[a:b], places[a:b]))[0]]
 
 
-def hash_word(word: bytes) -> int:
-    return int.from_bytes(hashlib.blake2b(word, digest_size=4).digest(), "little")
-
-
 _encoders: dict[str, ChunkEncoder] = {}
 
 
@@ -142,14 +202,13 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, keep_ids: bool = Fals
         encoder = encoder_for(tokenizer_file, shared.value)
         for texts in batches:
             out = []
-            # ASCII white space separates words for every tokenizer that drops white space.
-            split = [(t or "").encode("utf-8", "replace").split() for t in texts]
+            split = [encoder.split(t) for t in texts]
             for i in range(0, len(split), 500):
                 part = split[i : i + 500]
                 encoder.learn(set().union(*part))
                 for words in part:
                     pieces = encoder.encode(words)
-                    ids, decoded = " ".join(p[1] for p in pieces), " ".join(p[2] for p in pieces)
+                    ids, decoded = " ".join(p[1] for p in pieces), encoder.gap.join(p[2] for p in pieces)
                     row = [sum(p[0] for p in pieces), *(hashlib.sha256(x.encode()).hexdigest() for x in (ids, decoded))]
                     out.append([*row, [int(x) for x in ids.split()], decoded] if keep_ids else row)
             yield pd.DataFrame(out, columns=[c.split()[0] for c in kind.split(", ")])
