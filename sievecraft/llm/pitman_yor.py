@@ -31,9 +31,9 @@ from sievecraft.sources.tables import materialize, read_table
 
 END = b""  # ends every text; no word is empty
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
-OWN_CLASSES, ENDING_CLASSES = 1000, 250
+OWN_CLASSES, ENDING_CLASSES = 500, 100
 CLASSES = OWN_CLASSES + ENDING_CLASSES
-FREQUENT_WORDS = 130_000
+FREQUENT_WORDS = 100_000
 STRENGTH = 1.0
 SWEEPS = 3
 
@@ -191,10 +191,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     seated, unseen = seat_words(words, total, kinds, discount_of(once, twice))
     words = materialize(seated.select("word", "n", base.alias("base"), "p"), "lm-vocabulary")
     frequent = words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
-    places = {w.encode(): i for i, w in enumerate(frequent["word"])}
-    after = seat_contexts(materialize(count_contexts(docs.where("training"), places), "lm-contexts"))
     own = {w.encode(): i for i, w in enumerate(frequent["word"][:OWN_CLASSES])}
-
+    after = seat_contexts(materialize(count_contexts(docs.where("training"), own), "lm-contexts"))
     @pandas_udf("int")
     def class_in_batch(batch: pd.Series) -> pd.Series:
         return pd.Series([class_of(w.encode(), own) for w in batch])
@@ -206,10 +204,12 @@ def score_texts(docs: DataFrame) -> DataFrame:
     share[OWN_CLASSES:] += unseen
     share[share == 0] = unseen
     odds = (np.log10(after) - np.log10(share)).astype(np.float32)
-    shared = spark.sparkContext.broadcast((places, frequent[["n", "base", "p"]].to_numpy(), odds))
+    shared = spark.sparkContext.broadcast((frequent["word"].tolist(), frequent[["n", "base", "p"]].to_numpy(), odds))
+    del frequent, after
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        places, facts, odds = shared.value
+        frequent, facts, odds = shared.value
+        places = {w.encode(): i for i, w in enumerate(frequent)}
         classes, row = Classes(places), TaskContext.get().partitionId() << 40
         known, base, own = facts[:, 0] > 0, facts[:, 1], np.log10(facts[:, 2])
         for batch in batches:
