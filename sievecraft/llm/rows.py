@@ -18,7 +18,7 @@ def packed(docs: DataFrame) -> DataFrame:
 def words_of(text: Column) -> Column:
     """The words of a text with A-Z in lower case, as an array; a null text has none."""
     lowered = F.translate(F.coalesce(text, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.filter(F.split(lowered, SPACES), lambda w: w != "")
+    return F.array_remove(F.split(lowered, SPACES), "")
 
 
 def fold(doc_id: Column, folds: int) -> Column:

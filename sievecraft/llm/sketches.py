@@ -63,7 +63,7 @@ def written(a: Column) -> Column:
     return F.base64(F.unhex(F.array_join(F.transform(a, lambda h: F.lpad(F.hex(h), 16, "0")), "")))
 
 
-def with_next(docs: DataFrame, columns: list[str], rows_per_slice: int = 2000, quantiles: int = 200) -> DataFrame:
+def with_next(docs: DataFrame, columns: list[str], slices: int | None = None, quantiles: int = 200) -> DataFrame:
     """Add ``next``: a struct of ``columns`` of the row with the next higher doc_id; the last gets the first.
 
     Rows are dealt into slices of doc_id ranges of about equal size: quantiles of the ids, each cut
@@ -71,9 +71,10 @@ def with_next(docs: DataFrame, columns: list[str], rows_per_slice: int = 2000, q
     follows the last row.  So the rows move once and no task sorts more than a slice.  Null ids
     come first; rows of one doc_id are ordered by their columns.
     """
-    total, cuts = docs.agg(F.count(F.lit(1)), F.percentile_approx("doc_id", [i / quantiles for i in range(quantiles + 1)], 10_000)).first()
+    slices = slices or 16 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts, = docs.agg(F.percentile_approx("doc_id", [i / quantiles for i in range(quantiles + 1)], 10_000)).first()
     cuts = sorted(set(cuts or [0]))
-    width = max(1, round(total / rows_per_slice / len(cuts)))
+    width = max(1, round(slices / len(cuts)))
     marks = F.array(*[F.lit(c).cast("long") for c in cuts])
 
     def slice_of(i: Column) -> Column:
