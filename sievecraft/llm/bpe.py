@@ -201,17 +201,17 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, keep_ids: bool = Fals
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = encoder_for(tokenizer_file, shared.value)
         for texts in batches:
-            out = []
-            split = [encoder.split(t) for t in texts]
-            for i in range(0, len(split), 500):
-                part = split[i : i + 500]
+            # A few texts at a time: their ids as arrays are much larger than the texts.
+            for i in range(0, len(texts), 500):
+                part = [encoder.split(t) for t in texts.iloc[i : i + 500]]
                 encoder.learn(set().union(*part))
+                out = []
                 for words in part:
                     pieces = encoder.encode(words)
                     ids, decoded = " ".join(p[1] for p in pieces), encoder.gap.join(p[2] for p in pieces)
                     row = [sum(p[0] for p in pieces), *(hashlib.sha256(x.encode()).hexdigest() for x in (ids, decoded))]
-                    out.append([*row, [int(x) for x in ids.split()], decoded] if keep_ids else row)
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in kind.split(", ")])
+                    out.append([*row, np.array(ids.split(), np.int32), decoded] if keep_ids else row)
+                yield pd.DataFrame(out, columns=[c.split()[0] for c in kind.split(", ")])
 
     return docs.select("doc_id", encode("text").alias("e")).select("doc_id", "e.*")
 
