@@ -35,8 +35,3 @@ class CurationConfig:
     max_depth: int = 3
     max_articles: int | None = None
     fetch_delay_s: float = 1.0
-    # Configuration tables (taxonomy, allow-list, profiles) are collected to the driver
-    # and compiled into expressions only up to this many rows.  Larger keyword lists and
-    # allow-lists are matched with one automaton per Python worker, up to the second bound.
-    max_inline_config_rows: int = 5000
-    max_matcher_rows: int = 2_000_000

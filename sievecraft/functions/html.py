@@ -35,12 +35,19 @@ _RAWTEXT = (
     r"<(script|style)(?=[\t\n\f\r />])" + _ATTRS + r">.*?(?:</\1(?=[\t\n\f\r />])[^>]*+>|\z)"
 )
 # Comments, bogus comments, scripts and styles, matched in document order.
-HIDDEN_RE = "(?is)" + "|".join([_COMMENT, _BOGUS, _RAWTEXT])
-TAG_RE = r"(?s)</?[A-Za-z][^\t\n\f\r />]*+" + _ATTRS + r">|<[A-Za-z][^>]*+\z"
+# Complete tags are matched along with them and kept ($2), so that what looks like markup inside
+# an attribute value stays there; so is the whole of a title or textarea, whose content is text.
+_TAG = r"</?[A-Za-z][^\t\n\f\r />]*+" + _ATTRS + r">"
+_ESCAPABLE = r"<(title|textarea)(?=[\t\n\f\r />])" + _ATTRS + r">"
+HIDDEN_RE = (
+    "(?is)" + _RAWTEXT + "|(" + _ESCAPABLE + r".*?(?:</\3(?=[\t\n\f\r />])[^>]*+>|\z)|" + _TAG + ")|" + _COMMENT + "|" + _BOGUS
+)
+# Tags to drop from the text; the content of a title or textarea ($2) stays as it is.
+TAG_RE = "(?is)" + _ESCAPABLE + r"(.*?)(?:</\1(?=[\t\n\f\r />])[^>]*+>|\z)|" + _TAG + r"|<[A-Za-z][^>]*+\z"
 # Whitespace before the head opens is dropped by the parser.
 LEADING_RE = r"(?i)^[\t\n\f\r ]*+(<html(?=[\t\n\f\r />])" + _ATTRS + r">)?[\t\n\f\r ]*+"
 TITLE_RE = r"(?is)<title(?=[\t\n\f\r />])" + _ATTRS + r">(.*?)(?:</title(?=[\t\n\f\r />])|\z)"
-ANCHOR_RE = r"(?is)<a(?=[\t\n\f\r />])" + _ATTRS + r">"
+ANCHOR_RE = r"(?is)^<a(?=[\t\n\f\r />])" + _ATTRS + r">"
 # One attribute of a tag: its name, then a double-quoted, single-quoted or bare value.
 ATTR_RE = (
     r"(?s)[\t\n\f\r /]++([^\t\n\f\r />][^\t\n\f\r />=]*+)"
@@ -55,13 +62,13 @@ def preprocess(html: Column) -> Column:
 
 def visible_markup(html: Column) -> Column:
     """The document without comments, doctype, scripts and styles."""
-    return F.regexp_replace(preprocess(html), HIDDEN_RE, "")
+    return F.regexp_replace(preprocess(html), HIDDEN_RE, "$2")
 
 
 def raw_text_markup(visible: Column) -> Column:
     """Text nodes of ``visible`` concatenated, with character references still encoded."""
     body = F.regexp_replace(visible, LEADING_RE, "$1")
-    return F.regexp_replace(F.regexp_replace(body, TAG_RE, ""), "\u0000", "")
+    return F.regexp_replace(F.regexp_replace(body, TAG_RE, "$2"), "\u0000", "")
 
 
 def title_markup(visible: Column) -> Column:
@@ -74,7 +81,7 @@ def anchor_hrefs_markup(visible: Column) -> Column:
 
     Staged transforms, so that each tag's attribute list is scanned once per group.
     """
-    tags = F.regexp_extract_all(visible, F.lit(ANCHOR_RE), 0)
+    tags = F.filter(F.regexp_extract_all(visible, F.lit(TAG_RE), 0), lambda t: F.rlike(t, F.lit(ANCHOR_RE)))
     bodies = F.transform(tags, lambda t: F.regexp_replace(t, r"^<[Aa]|>$", ""))
     attrs = F.transform(bodies, lambda b: F.struct(*[
         F.regexp_extract_all(b, F.lit(ATTR_RE), g).alias(f"g{g}") for g in (1, 2, 3, 4)

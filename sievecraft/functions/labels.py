@@ -20,14 +20,9 @@ MAX_KEY_CHARS = 200
 
 
 def find_category_column(columns: list[str]) -> str | None:
-    """The column whose lower-cased name equals the first matching candidate."""
-    by_lower: dict[str, str] = {}
-    for c in columns:
-        by_lower.setdefault(c.lower(), c)
-    for cand in CATEGORY_CANDIDATES:
-        if cand in by_lower:
-            return by_lower[cand]
-    return None
+    """The column, in its own spelling, whose name is first among the candidates; case is ignored."""
+    named = [c for c in columns if c.lower() in CATEGORY_CANDIDATES]
+    return min(named, key=lambda c: CATEGORY_CANDIDATES.index(c.lower()), default=None)
 
 
 def decode_utf8_lenient(b: Column) -> Column:

@@ -10,70 +10,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sievecraft.config import UNCATEGORIZED, CurationConfig
-from sievecraft.operators.config_tables import taxonomy_map
+from sievecraft.config import UNCATEGORIZED
+from sievecraft.operators.config_tables import constant, taxonomy_map
 
 
-def _hit(content: Column, kw: str) -> Column:
-    return F.when(F.instr(content, kw) > 0, 1).otherwise(0)
+def category_scores(content: Column, taxonomy: dict[str, list[str]]) -> Column:
+    """array<struct<score, category>> with the score of every category."""
+    listed = constant(
+        [{"category": c, "keywords": k} for c, k in taxonomy.items()], "array<struct<category: string, keywords: array<string>>>"
+    )
 
+    def scores(text: Column) -> Column:
+        return F.transform(listed, lambda c: F.struct(
+            F.size(F.filter(c["keywords"], lambda k: F.contains(text, k))).alias("score"), c["category"].alias("category")
+        ))
 
-def category_scores(content: Column, taxonomy: dict[str, list[str]]) -> list[tuple[str, Column]]:
-    c = F.coalesce(content, F.lit(""))
-    out = []
-    for cat, kws in taxonomy.items():
-        score = _hit(c, kws[0])
-        for kw in kws[1:]:
-            score = score + _hit(c, kw)
-        out.append((cat, score.cast("int")))
-    return out
+    # The one-element array binds the content once for all keywords.
+    return F.transform(F.array(F.coalesce(content, F.lit(""))), scores)[0]
 
 
 def classify_expr(content: Column, taxonomy: dict[str, list[str]]) -> Column:
-    scores = category_scores(content, taxonomy)
-    if not scores:
-        return F.lit(UNCATEGORIZED)
-    structs = [F.struct(s.alias("score"), F.lit(cat).alias("category")) for cat, s in scores]
-    best = F.array_max(F.array(*structs)) if len(structs) > 1 else structs[0]
+    best = F.array_max(category_scores(content, taxonomy))
     return F.when(best["score"] > 0, best["category"]).otherwise(F.lit(UNCATEGORIZED))
 
 
-def classify(
-    df: DataFrame, taxonomy: DataFrame, *, content_col: str = "content", out_col: str = "category",
-    config: CurationConfig = CurationConfig(),
-) -> DataFrame:
-    """Add ``out_col`` with the winning category of ``content_col``.
-
-    Taxonomies up to the inline bound compile into ``instr`` expressions; larger ones are
-    matched by an automaton in an Arrow-batched helper.
-    """
-    tax = taxonomy_map(taxonomy, config.max_inline_config_rows)
-    if tax is not None:
-        return df.withColumn(out_col, classify_expr(F.col(content_col), tax))
-    big = taxonomy_map(taxonomy, config.max_matcher_rows)
-    if big is None:
-        raise ValueError(f"taxonomy has more than {config.max_matcher_rows} keywords")
-    from sievecraft.functions.keywords import category_by_keywords
-
-    return df.withColumn(out_col, category_by_keywords(F.col(content_col), big, UNCATEGORIZED))
+def classify(df: DataFrame, taxonomy: DataFrame, *, content_col: str = "content", out_col: str = "category") -> DataFrame:
+    """Add ``out_col`` with the winning category of ``content_col``."""
+    return df.withColumn(out_col, classify_expr(F.col(content_col), taxonomy_map(taxonomy)))
 
 
-def score_rows(
-    df: DataFrame, taxonomy: DataFrame, *, content_col: str = "content",
-    config: CurationConfig = CurationConfig(),
-) -> DataFrame:
+def score_rows(df: DataFrame, taxonomy: DataFrame, *, content_col: str = "content") -> DataFrame:
     """One row per input row and taxonomy category, with its keyword score."""
-    tax = taxonomy_map(taxonomy, config.max_inline_config_rows)
-    if tax is not None:
-        scores = category_scores(F.col(content_col), tax)
-        arr = F.array(*[F.struct(F.lit(cat).alias("category"), s.alias("score")) for cat, s in scores])
-    else:
-        big = taxonomy_map(taxonomy, config.max_matcher_rows)
-        if big is None:
-            raise ValueError(f"taxonomy has more than {config.max_matcher_rows} keywords")
-        from sievecraft.functions.keywords import category_scores_by_keywords
-
-        arr = category_scores_by_keywords(F.col(content_col), big)
-    return df.withColumn("_s", F.explode(arr)).select(
-        *[c for c in df.columns], F.col("_s.category").alias("category_name"), F.col("_s.score").alias("score")
-    )
+    scored = df.withColumn("_s", F.explode(category_scores(F.col(content_col), taxonomy_map(taxonomy))))
+    return scored.select(*df.columns, F.col("_s.category").alias("category_name"), F.col("_s.score").alias("score"))

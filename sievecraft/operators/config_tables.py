@@ -1,39 +1,39 @@
-"""Small configuration tables (taxonomy, allow-list, language profiles) on the driver.
+"""Configuration tables (taxonomy, allow-list, language profiles) on the driver.
 
-They are collected only up to a row bound and compiled into literal expressions, which keeps
-the per-page work narrow (no shuffle, no join).  A table over the bound returns None and
-the caller takes its join-based path instead.
+Taxonomy and allow-list travel as one constant inside the plan, which therefore has the same
+size however long they are, and the per-page work needs no shuffle and no join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def constant(value: list, kind: str) -> Column:
+    """A list as one constant of SQL type ``kind``."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def collect_bounded(df: DataFrame, limit: int) -> list | None:
     rows = df.limit(limit + 1).collect()
     return None if len(rows) > limit else rows
 
 
-def taxonomy_map(taxonomy: DataFrame, limit: int) -> dict[str, list[str]] | None:
-    """category -> distinct keywords, or None when the taxonomy is over the bound."""
-    rows = collect_bounded(
-        taxonomy.where(F.col("category").isNotNull() & F.col("keyword").isNotNull())
-        .select("category", "keyword").distinct(),
-        limit,
-    )
-    if rows is None:
-        return None
+def taxonomy_map(taxonomy: DataFrame) -> dict[str, list[str]]:
+    """category -> distinct keywords."""
+    usable = taxonomy.where(F.col("category").isNotNull() & F.col("keyword").isNotNull())
     out: dict[str, list[str]] = {}
-    for r in rows:
+    for r in usable.select("category", "keyword").distinct().collect():
         out.setdefault(r["category"], []).append(r["keyword"])
     return {c: sorted(k) for c, k in sorted(out.items())}
 
 
-def domain_list(domains: DataFrame, limit: int) -> list[str] | None:
-    rows = collect_bounded(domains.where(F.col("domain").isNotNull()).select("domain").distinct(), limit)
-    return None if rows is None else sorted(r["domain"] for r in rows)
+def domain_list(domains: DataFrame) -> list[str]:
+    """The distinct domains of the allow-list."""
+    return sorted(r["domain"] for r in domains.where(F.col("domain").isNotNull()).select("domain").distinct().collect())
 
 
 def profile_map(profile: DataFrame, limit: int) -> dict[str, dict[str, int]] | None:

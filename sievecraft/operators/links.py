@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sievecraft.config import CurationConfig
 from sievecraft.functions import html as H
 from sievecraft.functions.urls import resolve_array, strip_fragment, url_host, url_parts
-from sievecraft.operators.config_tables import domain_list
+from sievecraft.operators.config_tables import constant
 
 
 def href_array(visible: Column) -> Column:
@@ -38,47 +37,21 @@ def target_array(base_parts: Column, hrefs: Column) -> Column:
 
 
 def with_targets(df: DataFrame, *, url_col: str = "url", hrefs_col: str = "hrefs", out: str = "targets",
-                 domains: list[str] | None = None, config: CurationConfig = CurationConfig()) -> DataFrame:
-    """Add the distinct link targets of each page, admitted ones only when ``domains`` is given.
-
-    Allow-lists up to the inline bound become ``instr`` tests; longer ones are matched by an
-    automaton in an Arrow-batched helper.
-    """
+                 domains: list[str] | None = None) -> DataFrame:
+    """Add the distinct link targets of each page, admitted ones only when ``domains`` is given."""
     t = target_array(F.col("_base"), F.col(hrefs_col))
-    if domains is not None and len(domains) <= config.max_inline_config_rows:
+    if domains is not None:
         t = admitted_only(t, domains)
-    out_df = with_base(df, url_col).withColumn(out, t).drop("_base")
-    if domains is not None and len(domains) > config.max_inline_config_rows:
-        from sievecraft.functions.keywords import keep_admitted
-
-        out_df = keep_admitted(out_df, out, domains)
-    return out_df
+    return with_base(df, url_col).withColumn(out, t).drop("_base")
 
 
 def admits(host: Column, domains: list[str]) -> Column:
     """True when any allow-listed domain is a substring of ``host``."""
-    hits = [F.instr(host, d) > 0 for d in domains if d]
-    if not hits:
-        return F.lit(False)
-    out = hits[0]
-    for h in hits[1:]:
-        out = out | h
-    return F.coalesce(out, F.lit(False))
+    listed = constant([d for d in domains if d], "array<string>")
+    return F.coalesce(F.exists(listed, lambda d: F.contains(host, d)), F.lit(False))
 
 
 def admitted_only(targets: Column, domains: list[str]) -> Column:
     """The targets whose host contains an allow-listed domain (host parsed once each)."""
     with_host = F.transform(targets, lambda t: F.struct(t.alias("t"), url_host(t).alias("h")))
     return F.transform(F.filter(with_host, lambda x: admits(x["h"], domains)), lambda x: x["t"])
-
-
-def domains_inline(domains: DataFrame, config: CurationConfig) -> list[str]:
-    """The allow-list on the driver, bounded by ``config.max_matcher_rows``."""
-    listed = domain_list(domains, config.max_matcher_rows)
-    if listed is None:
-        raise ValueError(f"allow-list has more than {config.max_matcher_rows} domains")
-    return listed
-
-
-def explode_pairs(df: DataFrame, id_col: str, arr_col: str, out: str) -> DataFrame:
-    return df.select(id_col, F.explode(arr_col).alias(out))

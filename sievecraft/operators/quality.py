@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sievecraft.config import CurationConfig
-from sievecraft.operators.config_tables import domain_list
+from sievecraft.operators.config_tables import constant
 
 
 def language_passes(lang: Column, config: CurationConfig = CurationConfig()) -> Column:
@@ -29,12 +29,8 @@ def length_passes(n_chars: Column, config: CurationConfig = CurationConfig()) ->
 
 def with_source_gate(
     df: DataFrame, domains: DataFrame, *, host_col: str = "host", out_col: str = "source_ok",
-    config: CurationConfig = CurationConfig(),
 ) -> DataFrame:
     """Exact host match against the allow-list."""
-    listed = domain_list(domains, config.max_inline_config_rows)
-    if listed is not None:
-        return df.withColumn(out_col, F.coalesce(F.col(host_col).isin(listed), F.lit(False)))
     allowed = domains.select(F.col("domain").alias("_dom")).distinct().withColumn("_hit", F.lit(True))
     return (
         df.join(allowed, F.col(host_col) == F.col("_dom"), "left")
@@ -50,19 +46,19 @@ def host_name(host: Column) -> Column:
 
 def suffix_passes(host: Column, domains: list[str]) -> Column:
     """True when the host name is a listed domain or a sub-domain of one (dot-suffix match)."""
-    name = host_name(host)
-    hits = [(name == d) | name.endswith("." + d) for d in domains if d]
-    out = F.lit(False)
-    for h in hits:
-        out = out | h
-    return F.coalesce(out, F.lit(False))
+    listed = constant([d for d in domains if d], "array<string>")
+    # The one-element array binds the name once for all domains.
+    hits = F.transform(F.array(host_name(host)), lambda name: F.exists(
+        listed, lambda d: (name == d) | F.endswith(name, F.concat(F.lit("."), d))
+    ))
+    return F.coalesce(hits[0], F.lit(False))
 
 
 def with_gates(
     pages: DataFrame, domains: DataFrame, config: CurationConfig = CurationConfig()
 ) -> DataFrame:
     """Add lang_ok, source_ok, length_ok and eligible to rows with lang, host and n_chars."""
-    df = with_source_gate(pages, domains, config=config)
+    df = with_source_gate(pages, domains)
     return (
         df.withColumn("lang_ok", language_passes(F.col("lang"), config))
         .withColumn("length_ok", length_passes(F.col("n_chars"), config))

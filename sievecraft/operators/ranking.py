@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sievecraft.sources.tables import materialize
+
 
 def rank_within(df: DataFrame, group_cols: list[str], order_cols: list[str], out: str = "rank0") -> DataFrame:
     """Add ``out``: the 0-based position of each row within its group by ``order_cols``.
@@ -22,13 +24,14 @@ def rank_within(df: DataFrame, group_cols: list[str], order_cols: list[str], out
     spark = df.sparkSession
     keys = list(group_cols) + list(order_cols)
     parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    sorted_df = (
+    # Written once: both readers below must see the same partitions, and Spark would otherwise
+    # prune, sample and sort them anew for each.
+    sorted_df = materialize(
         df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
         .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_mid", F.monotonically_increasing_id()),
+        "ranks",
     )
-    # The order columns are a total order, so each range partition's rows and their sorted
-    # order are the same whenever a lost partition is recomputed, and so are the ids.
     g = list(group_cols)
     runs = sorted_df.groupBy("_pid", *g).agg(F.min("_mid").alias("_m0"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1) if g else (

@@ -27,7 +27,8 @@ from sievecraft.config import ACCEPTED, FETCH_ERROR, CurationConfig
 from sievecraft.functions.labels import category_key
 from sievecraft.functions.urls import strip_fragment, url_host
 from sievecraft.operators import frontier as FR
-from sievecraft.operators.links import domains_inline, with_targets
+from sievecraft.operators.config_tables import domain_list
+from sievecraft.operators.links import with_targets
 from sievecraft.operators.quality import quality_verdict, with_gates
 from sievecraft.operators.ranking import rank_within
 from sievecraft.plans.curate import analysed_pages
@@ -144,7 +145,7 @@ def page_table(fetches: DataFrame, taxonomy: DataFrame, profile: DataFrame, doma
     fragment-free, sorted), fetched_at.
     """
     pages = analysed_pages(fetches, taxonomy, profile, config, links=True)
-    pages = with_targets(pages, domains=domains, config=config).withColumn("targets", F.array_sort("targets"))
+    pages = with_targets(pages, domains=domains).withColumn("targets", F.array_sort("targets"))
     feats = ["ok", "title", "content", "n_chars", "hash", "lang", "category", "targets"]
     latest = F.max(F.struct("fetched_at", "fetch_id", *feats))
     return pages.groupBy("fetch_key").agg(latest.alias("m")).select(
@@ -262,7 +263,7 @@ def crawl_inputs(spark: SparkSession, base_dir: str) -> CrawlInputs:
 
 def build_page_table(spark: SparkSession, inputs: CrawlInputs, folder: str, config: CurationConfig) -> DataFrame:
     """Materialise the page table once under ``folder``; waves read it from there."""
-    domains = domains_inline(inputs.domains, config)
+    domains = domain_list(inputs.domains)
     from sievecraft.sources.tables import materialize
 
     return materialize(page_table(inputs.fetches, inputs.taxonomy, inputs.profile, domains, config), "crawl_pages")

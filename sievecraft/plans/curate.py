@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sievecraft.config import ACCEPTED, FETCH_ERROR, CurationConfig
-from sievecraft.operators.classify import classify
 from sievecraft.operators.config_tables import taxonomy_map
 from sievecraft.operators.language import detect_language, inline_profile
 from sievecraft.operators.pages import page_features
@@ -49,16 +48,14 @@ def analysed_pages(fetches: DataFrame, taxonomy: DataFrame | None, profile: Data
                    links: bool = False) -> DataFrame:
     """page_features plus lang and (with a taxonomy) category; NULL for failed fetches.
 
-    Small profiles and taxonomies are compiled into the map-side pass; a large profile is
-    joined after it.
+    Classification and small language profiles are part of the map-side pass; a large profile
+    is joined after it.
     """
     profiles = inline_profile(profile)
-    tax = taxonomy_map(taxonomy, config.max_inline_config_rows) if taxonomy is not None else None
+    tax = taxonomy_map(taxonomy) if taxonomy is not None else None
     df = page_features(fetches, keep=keep, links=links, profiles=profiles, taxonomy=tax)
     if profiles is None:
         df = detect_language(df, profile, config=config).withColumn("lang", F.when(F.col("ok"), F.col("lang")))
-    if taxonomy is not None and tax is None:
-        df = classify(df, taxonomy, config=config).withColumn("category", F.when(F.col("ok"), F.col("category")))
     return df
 
 
@@ -77,10 +74,10 @@ def curate(inputs: CorpusInputs, config: CurationConfig = CurationConfig(), link
     return gate_pages(pages, inputs.domains, inputs.store, seq_col="fetch_id", config=config)
 
 
-def accepted_writes(curated: DataFrame) -> DataFrame:
-    """Accepted rows as store writes: fragment-free url, write order = fetch order."""
+def accepted_writes(curated: DataFrame, url: str = "fetch_key") -> DataFrame:
+    """Accepted rows as store writes in fetch order; their url is the fragment-free key or another column."""
     return curated.where(F.col("outcome") == ACCEPTED).select(
-        F.col("fetch_id").alias("write_seq"), F.col("fetch_key").alias("url"), "title", "content",
+        F.col("fetch_id").alias("write_seq"), F.col(url).alias("url"), "title", "content",
         "category", "hash", F.col("fetched_at").alias("written_at"),
     )
 

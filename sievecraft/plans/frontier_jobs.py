@@ -112,7 +112,7 @@ def seed_storability_job(spark: SparkSession, base_dir: str) -> DataFrame:
     starts = read_table(spark, base_dir, "start_urls").select("position", "url")
     first = starts.groupBy("url").agg(F.min("position").alias("_first"))
     df = starts.join(first, "url").withColumn("host", url_host(F.col("url")))
-    df = with_source_gate(df, read_table(spark, base_dir, "allowed_domains"), config=CONFIG)
+    df = with_source_gate(df, read_table(spark, base_dir, "allowed_domains"))
     blocker = (
         F.when(F.col("position") > F.col("_first"), F.lit("repeat"))
         .when(is_pdf(F.col("url")), F.lit("pdf"))

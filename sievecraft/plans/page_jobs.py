@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sievecraft.config import CurationConfig
 from sievecraft.functions.urls import is_pdf, strip_fragment, url_host
+from sievecraft.operators.config_tables import domain_list
 from sievecraft.operators import links as L
 from sievecraft.operators.pages import (
     collapse_repeats, fetch_succeeded, page_features, with_markup, with_raw_text, with_title,
@@ -180,7 +181,7 @@ def distinct_links_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def admitted_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    domains = L.domains_inline(read_table(spark, base_dir, "allowed_domains"), CONFIG)
+    domains = domain_list(read_table(spark, base_dir, "allowed_domains"))
     df = L.with_targets(page_hrefs(spark, base_dir), out="admitted", domains=domains)
     return df.select("fetch_id", F.explode("admitted").alias("dst_url"))
 
@@ -202,7 +203,7 @@ def language_gate_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_gate_job(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = collapse_repeats(fetch_log(spark, base_dir).where(fetch_succeeded()).select("fetch_id", "url"))
     rows = rows.withColumn("host", url_host(F.col("url")))
-    gated = with_source_gate(rows, read_table(spark, base_dir, "allowed_domains"), out_col="passes", config=CONFIG)
+    gated = with_source_gate(rows, read_table(spark, base_dir, "allowed_domains"), out_col="passes")
     return gated.select("fetch_id", "host", "passes")
 
 
@@ -216,8 +217,8 @@ def source_gate_suffix_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
     rows = collapse_repeats(fetch_log(spark, base_dir).where(fetch_succeeded()).select("fetch_id", "url"))
     rows = rows.withColumn("host", url_host(F.col("url")))
-    domains = L.domains_inline(read_table(spark, base_dir, "allowed_domains"), CONFIG)
-    gated = with_source_gate(rows, read_table(spark, base_dir, "allowed_domains"), out_col="passes_exact", config=CONFIG)
+    domains = domain_list(read_table(spark, base_dir, "allowed_domains"))
+    gated = with_source_gate(rows, read_table(spark, base_dir, "allowed_domains"), out_col="passes_exact")
     return gated.select("fetch_id", "host", "passes_exact", suffix_passes(F.col("host"), domains).alias("passes_suffix"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sievecraft.config import UNCATEGORIZED, CurationConfig
 from sievecraft.operators import store as S
 from sievecraft.operators.classify import classify, score_rows
-from sievecraft.operators.config_tables import taxonomy_map
+from sievecraft.operators.config_tables import constant, taxonomy_map
 from sievecraft.operators.pages import fetch_succeeded, page_features
 from sievecraft.sources.tables import ARTICLES, read_table, scratch_dir, spread
 from sievecraft.sources.versioned import VersionedTable
@@ -47,40 +47,32 @@ def mirror_by_category_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def article_store_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
     taxonomy = read_table(spark, base_dir, "topic_keywords")
-    tax = taxonomy_map(taxonomy, CONFIG.max_inline_config_rows) or {}
+    tax = taxonomy_map(taxonomy)
     return S.article_store_audit(read_table(spark, base_dir, "articles"), sorted(tax) + [UNCATEGORIZED], min_chars=CONFIG.min_chars)
 
 
 def keyword_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
     store = spread(read_table(spark, base_dir, "articles").select("url", "content"), "url")
-    scored = score_rows(store, read_table(spark, base_dir, "topic_keywords"), config=CONFIG)
+    scored = score_rows(store, read_table(spark, base_dir, "topic_keywords"))
     return scored.select("url", F.col("category_name").alias("category"), "score")
 
 
 def classify_articles_job(spark: SparkSession, base_dir: str) -> DataFrame:
     store = spread(read_table(spark, base_dir, "articles").select("url", "content", F.col("category").alias("stored")), "url")
-    out = classify(store, read_table(spark, base_dir, "topic_keywords"), config=CONFIG)
+    out = classify(store, read_table(spark, base_dir, "topic_keywords"))
     changed = F.coalesce(F.col("category") != F.col("stored"), F.lit(True))
     return out.select("url", "category", changed.alias("changed"))
 
 
 def keyword_hit_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per (category, keyword): stored articles whose content contains the keyword."""
-    taxonomy = read_table(spark, base_dir, "topic_keywords")
-    tax = taxonomy_map(taxonomy, CONFIG.max_inline_config_rows)
-    if tax is None:
-        raise ValueError("taxonomy too large to inline")
-    pairs = [(c, k) for c, ks in tax.items() for k in ks]
+    taxonomy = read_table(spark, base_dir, "topic_keywords").select("category", "keyword").dropna().distinct()
+    words = constant(sorted({r["keyword"] for r in taxonomy.select("keyword").collect()}), "array<string>")
     content = F.coalesce(F.col("content"), F.lit(""))
-    sums = [F.sum(F.when(F.instr(content, k) > 0, 1).otherwise(0)).alias(f"k{i}") for i, (_, k) in enumerate(pairs)]
-    if not pairs:
-        return spark.createDataFrame([], "category string, keyword string, n_articles bigint")
-    totals = read_table(spark, base_dir, "articles").agg(*sums)
-    rows = F.array(*[
-        F.struct(F.lit(c).alias("category"), F.lit(k).alias("keyword"), F.coalesce(F.col(f"k{i}"), F.lit(0)).cast("long").alias("n_articles"))
-        for i, (c, k) in enumerate(pairs)
-    ])
-    return totals.select(F.explode(rows).alias("r")).select("r.*")
+    found = read_table(spark, base_dir, "articles").select(
+        F.explode(F.filter(words, lambda k: F.contains(content, k))).alias("keyword")
+    ).groupBy("keyword").agg(F.count(F.lit(1)).alias("n"))
+    return taxonomy.join(found, "keyword", "left").select("category", "keyword", F.coalesce("n", F.lit(0)).alias("n_articles"))
 
 
 def approx_content_length_quantiles_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -39,6 +39,20 @@ def affinity(declared: str | None) -> T.DataType:
     return T.StringType()
 
 
+def stored_type(paths: list[str], table: str, column: str, declared: T.DataType) -> T.DataType:
+    """``declared``, or text where a numeric column holds a value that is no such number."""
+    numbers = {T.LongType: "'integer'", T.DoubleType: "'integer', 'real'"}.get(type(declared))
+    for path in paths if numbers else ():
+        con = sqlite3.connect(f"file:{path}?mode=ro", uri=True)
+        try:
+            other = f"SELECT 1 FROM {_quote(table)} WHERE typeof({_quote(column)}) NOT IN ('null', {numbers}) LIMIT 1"
+            if con.execute(other).fetchone():
+                return T.StringType()
+        finally:
+            con.close()
+    return declared
+
+
 def _quote(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
@@ -70,15 +84,14 @@ class _Reader(DataSourceReader):
         for p in self.paths:
             con = sqlite3.connect(f"file:{p}?mode=ro", uri=True)
             try:
-                lo, hi = con.execute(f"SELECT min(rowid), max(rowid) FROM {_quote(self.table)}").fetchone()
+                # Ranges of equally many rows, however far apart their ids are.
+                ranges = con.execute(
+                    "SELECT min(id), max(id) FROM (SELECT rowid AS id, (row_number() OVER (ORDER BY rowid) - 1) / ? AS part "
+                    f"FROM {_quote(self.table)}) GROUP BY part ORDER BY part", (ROWS_PER_PARTITION,),
+                ).fetchall()
             finally:
                 con.close()
-            if lo is None:
-                continue
-            start = lo
-            while start <= hi:
-                parts.append(_Range(p, start, start + ROWS_PER_PARTITION - 1))
-                start += ROWS_PER_PARTITION
+            parts += [_Range(p, lo, hi) for lo, hi in ranges]
         return parts or [_Range(self.paths[0], 1, 0)]
 
     def read(self, partition: _Range) -> Iterator[tuple]:
@@ -100,9 +113,9 @@ def _coerce(v, kind: T.DataType):
     if v is None:
         return None
     if isinstance(kind, T.LongType):
-        return int(v) if isinstance(v, (int, float)) and float(v).is_integer() else None
+        return int(v)
     if isinstance(kind, T.DoubleType):
-        return float(v) if isinstance(v, (int, float)) else None
+        return float(v)
     if isinstance(kind, T.BinaryType):
         return bytes(v) if isinstance(v, (bytes, bytearray, memoryview)) else str(v).encode()
     if isinstance(v, (bytes, bytearray, memoryview)):
@@ -118,9 +131,9 @@ class SqliteSource(DataSource):
         return "sqlite"
 
     def schema(self) -> T.StructType:
-        first = self.options["paths"].split(",")[0]
-        cols = user_tables(first)[self.options["table"]]
-        return T.StructType([T.StructField(c, affinity(t)) for c, t in cols])
+        paths, table = self.options["paths"].split(","), self.options["table"]
+        cols = user_tables(paths[0])[table]
+        return T.StructType([T.StructField(c, stored_type(paths, table, c, affinity(t))) for c, t in cols])
 
     def reader(self, schema: T.StructType) -> DataSourceReader:
         return _Reader(self.options["paths"].split(","), self.options["table"], schema)

@@ -40,16 +40,29 @@ def new_attempt(root: str, k: int, prefix: str = "v") -> str:
 
 
 def commit(spark: SparkSession, root: str, k: int, attempt: str, prefix: str = "v") -> bool:
-    """Make ``attempt`` version ``k``; False when another attempt committed it first."""
-    fs, p = _fs(spark, _marker(root, k, prefix))
-    if fs.exists(p):
-        return False
-    try:
-        out = fs.create(p, False)
-    except Exception:
+    """Make ``attempt`` version ``k``; False when another attempt committed it first.
+
+    The marker is written under a name that no reader looks for and then renamed, never over an
+    existing one; so a crash leaves either a complete marker or none.
+    """
+    fs, marker = _fs(spark, _marker(root, k, prefix))
+    if fs.exists(marker):
         return False
+    jvm = spark.sparkContext._jvm
+    draft = jvm.org.apache.hadoop.fs.Path(f"{attempt.rstrip('/')}.draft")
+    out = fs.create(draft, True)
     out.write(bytearray(attempt.rstrip("/").rsplit("/", 1)[-1].encode("utf-8")))
     out.close()
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.NONE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        context.rename(draft, marker, options)
+    except Exception:
+        if fs.exists(marker):
+            return False
+        raise
     return True
 
 
@@ -98,11 +111,12 @@ class VersionedTable:
     def write(self, df: DataFrame, version: int | None = None) -> int:
         """Write ``df`` as ``version`` (default: the next one) and commit it.
 
-        Returns the version; if that version was committed meanwhile by another attempt,
-        the committed one stands and this attempt's folder is simply not referenced.
+        Returns the version.  If another writer took the next one meanwhile, this becomes the one
+        after; if a given version was committed by an earlier attempt, that one stands.
         """
         v = (self.current() or 0) + 1 if version is None else version
         path = new_attempt(self.root, v)
         df.select(*[f.name for f in self.schema.fields]).write.parquet(path)
-        commit(self.spark, self.root, v, path)
+        while not commit(self.spark, self.root, v, path) and version is None:
+            v += 1
         return v

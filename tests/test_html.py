@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from sievecraft.functions import html as H
 from sievecraft.operators.links import href_array
 from sievecraft.operators.pages import with_markup, with_raw_text, with_title
 from sievecraft.plans import page_jobs
@@ -72,3 +73,18 @@ def test_extract_links_match_parser(spark, base_dir):
         got.setdefault(r.fetch_id, []).append(r.href)
     bad = [fid for fid in ok if sorted(got.get(fid, [])) != model.parse_page(bodies[fid].html)[2]]
     assert not bad, bad[:10]
+
+
+@pytest.mark.parametrize("html, text, title, hrefs", [
+    ('<p title="<!--">one</p><p>two</p>', "onetwo", None, []),
+    ('<p title="<script>">one</p><p>two</p>', "onetwo", None, []),
+    ("<div data-x=\"<a href='/trap'>\"><a href='/real'>x</a></div>", "x", None, ["/real"]),
+    ("<title>a<!-- b -->c</title>d", "a<!-- b -->cd", "a<!-- b -->c", []),
+    ("<textarea><b>x</b></textarea>y<!-- <a href='/no'> -->", "<b>x</b>y", None, []),
+])
+def test_markup_in_attributes_and_titles_is_text(spark, html, text, title, hrefs):
+    seen = H.visible_markup(F.col("h"))
+    row = spark.createDataFrame([(html,)], "h string").select(
+        H.raw_text_markup(seen).alias("text"), H.title_markup(seen).alias("title"), H.anchor_hrefs_markup(seen).alias("hrefs")
+    ).first()
+    assert (row.text, row.title, row.hrefs) == (text, title, hrefs)

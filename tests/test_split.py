@@ -1,12 +1,30 @@
 """Label parsing, shard keys and the per-category split."""
 
+import contextlib
+import json
+import re
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sievecraft.functions.labels import category_key, find_category_column, parse_labels
 from sievecraft.plans import split
-from tests import model
+
+
+def labels_of(cell) -> list[str]:
+    """Expected labels of a text or byte cell: elements of a JSON array, or parts between delimiters."""
+    text = (cell.decode("utf-8", "ignore") if isinstance(cell, (bytes, bytearray)) else cell or "").strip()
+    parts = re.split("[,|;/]", text)
+    if text[:1] + text[-1:] == "[]":
+        with contextlib.suppress(ValueError):
+            parts = [x if isinstance(x, str) else str(x) if x is None or isinstance(x, int) else json.dumps(x) for x in json.loads(text)]
+    return [p.strip() for p in parts if p.strip()]
+
+
+def key_of(label: str) -> str:
+    """Expected shard name of a label."""
+    return re.sub('[' + re.escape('\\/:*?"<>|') + ']+', "_", "_".join(label.split()))[:200] or "Uncategorized"
 
 
 @pytest.mark.parametrize("cell, labels", [
@@ -24,7 +42,7 @@ from tests import model
 def test_parse_text_labels(spark, cell, labels):
     df = spark.createDataFrame([(cell,)], "c string")
     assert df.select(parse_labels(F.col("c"), T.StringType()).alias("l")).collect()[0].l == labels
-    assert model.parse_labels(cell) == labels
+    assert labels_of(cell) == labels
 
 
 def test_parse_bytes_and_arrays(spark):
@@ -40,7 +58,7 @@ def test_parse_bytes_and_arrays(spark):
 ])
 def test_category_key(spark, label, key):
     df = spark.createDataFrame([(label,)], "l string")
-    assert df.select(category_key(F.col("l")).alias("k")).collect()[0].k == key == model.category_key(label)
+    assert df.select(category_key(F.col("l")).alias("k")).collect()[0].k == key == key_of(label)
 
 
 def test_category_column_choice():
@@ -53,7 +71,7 @@ def test_parse_labels_job_matches_model(spark, base_dir):
     want = {}
     for name, col in (("tagged_records", "TAGS"), ("asset_catalog", "Category")):
         for r in spark.read.parquet(f"{base_dir}/{name}.parquet").collect():
-            want[(name, r[0])] = model.parse_labels(r[col])
+            want[(name, r[0])] = labels_of(r[col])
     got = {(r.table_name, r.row_id): list(r.labels) for r in split.parse_labels_job(spark, base_dir).collect()}
     assert got == want
 
@@ -66,7 +84,7 @@ def test_split_tables_by_category(spark, base_dir, tmp_out):
         want = set()
         rows = df.collect()
         for r in rows:
-            keys = {model.category_key(x) for x in model.parse_labels(r[col])} or {"Uncategorized"}
+            keys = {key_of(x) for x in labels_of(r[col])} or {"Uncategorized"}
             want |= {(k, r[0]) for k in keys}
         schema = T.StructType(df.schema.fields + [T.StructField("category_key", T.StringType()), T.StructField("shard", T.StringType())])
         back = spark.read.schema(schema).parquet(split.shard_path(spark, tmp_out, name))
@@ -96,7 +114,7 @@ def test_split_summary_counts_attempts(spark, base_dir):
     want = {}
     for name, col in (("tagged_records", "TAGS"), ("asset_catalog", "Category")):
         for r in spark.read.parquet(f"{base_dir}/{name}.parquet").collect():
-            for lab in model.parse_labels(r[col]) or ["Uncategorized"]:
+            for lab in labels_of(r[col]) or ["Uncategorized"]:
                 want[(lab, name)] = want.get((lab, name), 0) + 1
     assert per == want
 
