@@ -35,11 +35,6 @@ def _adder(weights: Column):
     return lambda acc, t: acc + F.coalesce(F.try_element_at(weights, t), F.lit(0).cast("long"))
 
 
-def language_expr(content: Column, profiles: dict[str, dict[str, int]]) -> Column:
-    """Detected language of ``content`` for a profile held on the driver."""
-    return language_from_tokens(tokens(F.coalesce(content, F.lit(""))), profiles)
-
-
 def with_language(df: DataFrame, profiles: dict[str, dict[str, int]], *, content_col: str = "content",
                   out_col: str = "lang") -> DataFrame:
     """Add ``out_col``; the tokens are split once, into a column of their own, because

@@ -32,6 +32,7 @@ from sievecraft.operators.links import with_targets
 from sievecraft.operators.quality import quality_verdict, with_gates
 from sievecraft.operators.ranking import rank_within
 from sievecraft.plans.curate import analysed_pages
+from sievecraft.plans.frontier_jobs import latest_fetch, only_fetches
 from sievecraft.sources import versioned as V
 from sievecraft.sources.tables import ARTICLES, PENDING_URLS, VISITED_URLS, read_table, scratch_dir, spread
 
@@ -144,19 +145,18 @@ def page_table(fetches: DataFrame, taxonomy: DataFrame, profile: DataFrame, doma
     Columns: fetch_key, ok, title, content, n_chars, hash, lang, category, targets (admitted,
     fragment-free, sorted), fetched_at.
     """
-    pages = analysed_pages(fetches, taxonomy, profile, config, links=True)
-    pages = with_targets(pages, domains=domains).withColumn("targets", F.array_sort("targets"))
-    feats = ["ok", "title", "content", "n_chars", "hash", "lang", "category", "targets"]
-    latest = F.max(F.struct("fetched_at", "fetch_id", *feats))
-    return pages.groupBy("fetch_key").agg(latest.alias("m")).select(
-        "fetch_key", *[F.col(f"m.{c}").alias(c) for c in feats + ["fetched_at"]]
+    # The latest fetches are chosen on narrow columns; no other body is parsed.
+    pages = analysed_pages(only_fetches(fetches, latest_fetch(fetches)), taxonomy, profile, config, links=True)
+    return with_targets(pages, domains=domains).withColumn("targets", F.array_sort("targets")).select(
+        "fetch_key", "ok", "title", "content", "n_chars", "hash", "lang", "category", "targets", "fetched_at"
     )
 
 
 def gate_wave(wave: DataFrame, pages: DataFrame, domains: DataFrame, stored: DataFrame,
                config: CurationConfig) -> DataFrame:
-    """Attempt rows of one wave: its URLs joined to their pages and verdicts in queue order."""
-    w = wave.withColumn("fetch_key", strip_fragment(F.col("url"))).join(pages, "fetch_key", "left")
+    """Verdicts of one wave in queue order, from its URLs and what the gate needs of their pages."""
+    facts = pages.drop("title", "content", "targets")
+    w = wave.withColumn("fetch_key", strip_fragment(F.col("url"))).join(facts, "fetch_key", "left")
     w = w.withColumn("ok", F.coalesce(F.col("ok"), F.lit(False))).withColumn("host", url_host(F.col("url")))
     gated = with_gates(w, domains, config).withColumn("eligible", F.col("eligible") & F.col("ok"))
     verdicts = quality_verdict(gated, stored, seq_col="queue_id")
@@ -165,7 +165,7 @@ def gate_wave(wave: DataFrame, pages: DataFrame, domains: DataFrame, stored: Dat
         "queue_id", "url", "depth", "outcome",
         F.when(F.col("ok"), F.col("category")).alias("category"),
         F.when(F.col("ok"), F.col("hash")).alias("hash"),
-        "title", "content", "fetched_at", F.col("fetched_at").alias("scraped_date"), "targets",
+        "fetch_key", F.col("fetched_at").alias("scraped_date"),
     )
 
 
@@ -216,17 +216,19 @@ def run_waves(
             cut = verdicts.where(F.col("outcome") == ACCEPTED).orderBy("queue_id").limit(need).agg(F.max("queue_id")).collect()[0][0]
             verdicts = verdicts.where(F.col("queue_id") <= cut)
             capped = True
-        accepted = verdicts.where(F.col("outcome") == ACCEPTED)
+        # Text and links are read for accepted pages only.
+        accepted = verdicts.where(F.col("outcome") == ACCEPTED).join(pages.select("fetch_key", "title", "content", "targets"), "fetch_key")
+        rejected = verdicts.where(F.col("outcome") != ACCEPTED)
         attempted_urls = verdicts.select("url")
         remaining = wave.join(attempted_urls, "url", "left_anti")
         blocked = cur.visited.select("url").unionByName(attempted_urls).unionByName(remaining.select("url")).distinct()
         children = expand(accepted, blocked, next_id, config.max_depth)
-        store_rows = accepted.select("url", "title", "content", "category", F.col("fetched_at").alias("scraped_date"), "hash")
+        store_rows = accepted.select("url", "title", "content", "category", "scraped_date", "hash")
         shards = store_rows.withColumn("category_key", category_key(F.col("category"))) if mirror else None
         state.commit(
             k,
             frontier=remaining.select("queue_id", "url", "depth").unionByName(children),
-            attempts=verdicts,
+            attempts=accepted.drop("targets").unionByName(rejected, allowMissingColumns=True),
             mirror=shards,
             attempt=attempt,
         )

@@ -16,11 +16,13 @@ from sievecraft.config import ACCEPTED, FETCH_ERROR, CurationConfig
 from sievecraft.operators.config_tables import taxonomy_map
 from sievecraft.operators.language import detect_language, inline_profile
 from sievecraft.operators.pages import page_features
-from sievecraft.operators.quality import quality_verdict, with_gates
+from sievecraft.operators.quality import language_passes, length_passes, quality_verdict, with_gates
 from sievecraft.operators.store import upsert_articles
 from sievecraft.sources.tables import ARTICLES, materialize, read_table, scratch_dir, spread
 from sievecraft.sources.versioned import VersionedTable
 
+# What the quality gate needs to know of a page.
+GATE_COLUMNS = ("fetch_id", "ok", "host", "lang", "n_chars", "hash")
 OUTCOME_COLUMNS = ["fetch_id", "url", "title", "category", "lang", "hash", "outcome"]
 
 
@@ -68,20 +70,31 @@ def gate_pages(pages: DataFrame, domains: DataFrame, store: DataFrame | None, *,
     return verdicts.withColumn("outcome", outcome)
 
 
-def curate(inputs: CorpusInputs, config: CurationConfig = CurationConfig(), links: bool = False) -> DataFrame:
-    """One row per fetch_id with its outcome, plus the columns the store and reports need."""
-    pages = materialize(analysed_pages(inputs.fetches, inputs.taxonomy, inputs.profile, config, links=links), "pages")
+def curate(inputs: CorpusInputs, columns: tuple[str, ...], config: CurationConfig = CurationConfig(),
+           links: bool = False) -> DataFrame:
+    """One row per fetch_id with its outcome and the named page columns.
+
+    The gate reads the pages twice, so they are written first: its own columns and the named
+    ones only, which leaves page text out unless ``columns`` asks for it.
+    """
+    pages = analysed_pages(inputs.fetches, inputs.taxonomy, inputs.profile, config, links=links)
+    pages = materialize(pages.select(*dict.fromkeys(GATE_COLUMNS + columns)), "pages")
     return gate_pages(pages, inputs.domains, inputs.store, seq_col="fetch_id", config=config)
 
 
-def accepted_writes(curated: DataFrame, url: str = "fetch_key") -> DataFrame:
-    """Accepted rows as store writes in fetch order; their url is the fragment-free key or another column."""
-    return curated.where(F.col("outcome") == ACCEPTED).select(
+def as_writes(pages: DataFrame, url: str = "fetch_key") -> DataFrame:
+    """Pages as store writes in fetch order; their url is the fragment-free key or another column."""
+    return pages.select(
         F.col("fetch_id").alias("write_seq"), F.col(url).alias("url"), "title", "content",
         "category", "hash", F.col("fetched_at").alias("written_at"),
     )
 
 
+def accepted_writes(curated: DataFrame, url: str = "fetch_key") -> DataFrame:
+    """The accepted rows of ``curate`` as store writes."""
+    return as_writes(curated.where(F.col("outcome") == ACCEPTED), url)
+
+
 def run_summary(outcomes: DataFrame) -> DataFrame:
     """outcome, category (Accepted only), n."""
     cat = F.when(F.col("outcome") == ACCEPTED, F.col("category"))
@@ -89,23 +102,29 @@ def run_summary(outcomes: DataFrame) -> DataFrame:
 
 
 def curate_pages_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Curate the fetch log, write outcomes, the merged store version and the summary."""
+    """Curate the fetch log, write outcomes, the merged store version and the summary.
+
+    The gate runs without page text; only pages that can be accepted bring theirs to the store.
+    """
     inputs = load_inputs(spark, base_dir)
     out = scratch_dir(spark, "curate_pages")
-    keep = OUTCOME_COLUMNS + ["fetch_key", "fetched_at", "content"]
-    curate(inputs).select(*keep).write.parquet(f"{out}/outcomes")
+    config = CurationConfig()
+    pages = materialize(analysed_pages(inputs.fetches, inputs.taxonomy, inputs.profile, config), "pages")
+    gated = gate_pages(pages.drop("content"), inputs.domains, inputs.store, seq_col="fetch_id", config=config)
+    gated.select(*OUTCOME_COLUMNS).write.parquet(f"{out}/outcomes")
     outcomes = spark.read.parquet(f"{out}/outcomes")
+    accepted = outcomes.where(F.col("outcome") == ACCEPTED).select("fetch_id")
+    possible = pages.where(F.col("ok") & language_passes(F.col("lang"), config) & length_passes(F.col("n_chars"), config))
     store = VersionedTable(spark, f"{out}/articles", ARTICLES)
-    store.write(upsert_articles(inputs.store, accepted_writes(outcomes)))
+    store.write(upsert_articles(inputs.store, as_writes(possible.join(accepted, "fetch_id", "left_semi"))))
     run_summary(outcomes).write.parquet(f"{out}/summary")
-    return outcomes.select(*OUTCOME_COLUMNS)
+    return outcomes
 
 
-def curated_outcomes(spark: SparkSession, base_dir: str, config: CurationConfig = CurationConfig(),
-                     links: bool = False) -> DataFrame:
-    """The curation outcomes as a lazy plan (no store write), for reports."""
-    return curate(load_inputs(spark, base_dir), config, links=links)
+def curated_outcomes(spark: SparkSession, base_dir: str, *columns: str, links: bool = False) -> DataFrame:
+    """The curation outcomes and the named page columns (no store write), for reports."""
+    return curate(load_inputs(spark, base_dir), columns, links=links)
 
 
 def run_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_summary(curated_outcomes(spark, base_dir))
+    return run_summary(curated_outcomes(spark, base_dir, "category"))

@@ -86,6 +86,11 @@ def latest_fetch(fetches: DataFrame) -> DataFrame:
     )
 
 
+def only_fetches(fetches: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of the log whose fetch_id is among ``chosen``, so that no other body is parsed."""
+    return fetches.join(chosen.select("fetch_id"), "fetch_id", "left_semi")
+
+
 def fetch_snapshot(frontier: DataFrame, fetches: DataFrame) -> DataFrame:
     """Frontier rows with the latest fetch of their key: fetch_id, ok and the body when ok.
 

@@ -19,7 +19,7 @@ from sievecraft.operators.pages import (
 )
 from sievecraft.operators.quality import language_passes, with_source_gate
 from sievecraft.operators.ranking import rank_within
-from sievecraft.plans.curate import analysed_pages, gate_pages
+from sievecraft.plans.curate import GATE_COLUMNS, analysed_pages, gate_pages
 from sievecraft.sources.tables import materialize, read_table, scratch_dir, spread
 
 CONFIG = CurationConfig()
@@ -29,10 +29,10 @@ def fetch_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return spread(read_table(spark, base_dir, "page_fetches"), "fetch_id")
 
 
-def page_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Successful page rows with features and language (no category)."""
+def page_rows(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """The named features of successful page rows (no category)."""
     profile = read_table(spark, base_dir, "language_words")
-    return materialize(analysed_pages(fetch_log(spark, base_dir), None, profile, CONFIG).where("ok"), "page_rows")
+    return analysed_pages(fetch_log(spark, base_dir), None, profile, CONFIG).where("ok").select(*columns)
 
 
 # --- log hygiene -------------------------------------------------------------------------
@@ -96,14 +96,14 @@ def ingest_problem() -> F.Column:
 def ingest_page_fetches_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the log with its declared schema, collapse repeats and quarantine bad rows.
 
-    Writes ``clean`` and ``quarantine`` (with ``problem``) tables and per-problem counts.
+    Writes the log once, with ``problem``, as partitions ``state=clean`` and ``state=quarantine``,
+    and per-problem counts.
     """
     out = scratch_dir(spark, "ingest_page_fetches")
     df = collapse_repeats(fetch_log(spark, base_dir)).withColumn("problem", ingest_problem())
-    df.write.parquet(f"{out}/checked")
-    checked = spark.read.parquet(f"{out}/checked")
-    checked.where(F.col("problem").isNull()).drop("problem").write.parquet(f"{out}/clean")
-    checked.where(F.col("problem").isNotNull()).write.parquet(f"{out}/quarantine")
+    state = F.when(F.col("problem").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    df.withColumn("state", state).write.partitionBy("state").parquet(f"{out}/fetches")
+    checked = spark.read.parquet(f"{out}/fetches")
     checked.groupBy("problem").count().write.parquet(f"{out}/problem_counts")
     return checked.select("fetch_id", "url", "problem")
 
@@ -193,11 +193,11 @@ def admit_links_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- language and gates ------------------------------------------------------------------
 
 def detect_language_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return page_rows(spark, base_dir).select("fetch_id", "lang")
+    return page_rows(spark, base_dir, "fetch_id", "lang")
 
 
 def language_gate_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return page_rows(spark, base_dir).select("fetch_id", "lang", language_passes(F.col("lang"), CONFIG).alias("passes"))
+    return page_rows(spark, base_dir, "fetch_id", "lang").withColumn("passes", language_passes(F.col("lang"), CONFIG))
 
 
 def source_gate_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -231,7 +231,8 @@ def verdict_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Successful page rows verdicts against the stored articles, in fetch_id order."""
     domains = read_table(spark, base_dir, "allowed_domains")
     store = read_table(spark, base_dir, "articles")
-    return gate_pages(page_rows(spark, base_dir), domains, store, seq_col="fetch_id", config=CONFIG)
+    pages = materialize(page_rows(spark, base_dir, *GATE_COLUMNS), "page_rows")
+    return gate_pages(pages, domains, store, seq_col="fetch_id", config=CONFIG)
 
 
 def quality_verdict_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -242,7 +243,7 @@ def dedup_first_accepted_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per hash with an eligible row: the least eligible fetch_id and the number of copies."""
     from sievecraft.operators.quality import with_gates
 
-    gated = with_gates(page_rows(spark, base_dir), read_table(spark, base_dir, "allowed_domains"), CONFIG)
+    gated = with_gates(page_rows(spark, base_dir, *GATE_COLUMNS), read_table(spark, base_dir, "allowed_domains"), CONFIG)
     agg = gated.groupBy("hash").agg(
         F.min(F.when(F.col("eligible"), F.col("fetch_id"))).alias("fetch_id"), F.count(F.lit(1)).alias("n_copies")
     )
@@ -259,7 +260,7 @@ def cap_articles_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def language_mix_by_host_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return page_rows(spark, base_dir).groupBy("host", "lang").agg(F.count(F.lit(1)).alias("n_pages"))
+    return page_rows(spark, base_dir, "host", "lang").groupBy("host", "lang").agg(F.count(F.lit(1)).alias("n_pages"))
 
 
 def approx_distinct_urls_per_host_job(spark: SparkSession, base_dir: str) -> DataFrame:

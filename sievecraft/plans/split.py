@@ -68,9 +68,13 @@ def write_shards(df: DataFrame, path: str) -> None:
     df.withColumn("shard", shard_name(F.col("category_key"))).hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
 
 
-def shard_path(spark: SparkSession, out_dir: str, table: str) -> str:
-    """Folder of the latest committed split of ``table`` under ``out_dir``."""
-    root = f"{out_dir.rstrip('/')}/{table}"
+def split_root(out_dir: str, table: str, source: str) -> str:
+    return f"{out_dir.rstrip('/')}/{table}/source={source}"
+
+
+def shard_path(spark: SparkSession, out_dir: str, table: str, source: str = "main") -> str:
+    """Folder of the latest committed split of one source's ``table`` under ``out_dir``."""
+    root = split_root(out_dir, table, source)
     return V.version_path(spark, root, V.committed_versions(spark, root)[-1])
 
 
@@ -85,17 +89,30 @@ def read_shards(spark: SparkSession, paths: list[str], schema: T.StructType) ->
     return out
 
 
+def all_shards(spark: SparkSession, out_dir: str, table: str, schema: T.StructType) -> DataFrame:
+    """The shard rows of ``table`` from every source split into ``out_dir``, each in its latest version."""
+    sources = [n.removeprefix("source=") for n in V.names_in(spark, f"{out_dir.rstrip('/')}/{table}") if n.startswith("source=")]
+    done = [s for s in sources if V.committed_versions(spark, split_root(out_dir, table, s))]
+    return read_shards(spark, [shard_path(spark, out_dir, table, s) for s in done], schema)
+
+
+def discover_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Every Parquet table (``<name>.parquet``) that lies in ``folder``, by name."""
+    names = [n.removesuffix(".parquet") for n in V.names_in(spark, folder) if n.endswith(".parquet")]
+    return {n: read_table(spark, folder, n) for n in names}
+
+
 def category_tables(spark: SparkSession, base_dir: str, names=CATEGORISED_TABLES) -> dict[str, DataFrame]:
     return {n: read_table(spark, base_dir, n) for n in names}
 
 
 def split_tables(
-    tables: dict[str, DataFrame], out_dir: str, *, include_noncategory: bool = False,
+    tables: dict[str, DataFrame], out_dir: str, *, include_noncategory: bool = False, source: str = "main",
 ) -> dict[str, str | None]:
-    """Write each table's shards as a new version under ``out_dir/<table>``.
+    """Write each table's shards as a new version of its ``source`` under ``out_dir``.
 
-    Returns the category column used per table.  A rerun commits the next version; the
-    latest version (``shard_path``) of the same input holds the same shards.
+    Returns the category column used per table.  A rerun commits the next version and replaces
+    what the same source gave before; other sources' shards stay (``all_shards`` reads them all).
     """
     used: dict[str, str | None] = {}
     for name, df in tables.items():
@@ -103,7 +120,7 @@ def split_tables(
         if col is None and not include_noncategory:
             continue
         used[name] = col
-        root = f"{out_dir.rstrip('/')}/{name}"
+        root = split_root(out_dir, name, source)
         spark = df.sparkSession
         version = (V.committed_versions(spark, root) or [0])[-1] + 1
         attempt = V.new_attempt(root, version)

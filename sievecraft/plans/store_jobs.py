@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sievecraft.config import UNCATEGORIZED, CurationConfig
+from sievecraft.functions.urls import strip_fragment
 from sievecraft.operators import store as S
 from sievecraft.operators.classify import classify, score_rows
 from sievecraft.operators.config_tables import constant, taxonomy_map
 from sievecraft.operators.pages import fetch_succeeded, page_features
-from sievecraft.sources.tables import ARTICLES, read_table, scratch_dir, spread
+from sievecraft.plans.frontier_jobs import only_fetches
+from sievecraft.sources.tables import ARTICLES, materialize, read_table, scratch_dir, spread
 from sievecraft.sources.versioned import VersionedTable
 
 CONFIG = CurationConfig()
@@ -86,11 +88,14 @@ def approx_content_length_quantiles_job(spark: SparkSession, base_dir: str) -> D
 def refresh_stale_articles_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored articles refetched later with different content (latest later fetch decides)."""
     store = read_table(spark, base_dir, "articles").select("url", F.col("hash").alias("old_hash"), "scraped_date")
-    fetches = spread(read_table(spark, base_dir, "page_fetches").where(fetch_succeeded()), "fetch_id")
-    feats = page_features(fetches).select("fetch_id", "fetch_key", "fetched_at", "hash")
-    later = store.join(feats, (feats["fetch_key"] == store["url"]) & (feats["fetched_at"] > store["scraped_date"]))
-    latest = later.groupBy("url", "old_hash").agg(F.max(F.struct("fetched_at", "fetch_id", "hash")).alias("m"))
-    out = latest.select("url", "old_hash", F.col("m.hash").alias("new_hash"), F.col("m.fetch_id").alias("fetch_id"))
+    fetches = read_table(spark, base_dir, "page_fetches").where(fetch_succeeded())
+    log = fetches.select("fetch_id", strip_fragment(F.col("url")).alias("fetch_key"), "fetched_at")
+    later = store.join(log, (log["fetch_key"] == store["url"]) & (log["fetched_at"] > store["scraped_date"]))
+    latest = later.groupBy("url", "old_hash").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("m"))
+    latest = materialize(latest.select("url", "old_hash", F.col("m.fetch_id").alias("fetch_id")), "refetched_articles")
+    # Only the fetches chosen above are parsed.
+    hashes = page_features(only_fetches(spread(fetches, "fetch_id"), latest)).select("fetch_id", F.col("hash").alias("new_hash"))
+    out = latest.join(hashes, "fetch_id").select("url", "old_hash", "new_hash", "fetch_id")
     return out.where(F.col("old_hash").isNull() | (F.col("old_hash") != F.col("new_hash")))
 
 

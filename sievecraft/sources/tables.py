@@ -110,6 +110,10 @@ SCHEMAS: dict[str, T.StructType] = {
 CATEGORISED_TABLES = ("tagged_records", "asset_catalog")
 
 
+# A scan with this many splits is parallel enough; shuffling its rows would cost more than it gains.
+SPREAD_SPLITS = 64
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
@@ -126,10 +130,11 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition a scan that yields fewer partitions than there are cores.
 
     A single large row group is read by one task; the regex work that follows would then
-    run on one core.  Large inputs already have many splits and are left untouched.
+    run on one core.  Inputs of ``SPREAD_SPLITS`` splits or more are never shuffled for it,
+    however many cores there are.
     """
     spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    cores = min(spark.sparkContext.defaultParallelism, SPREAD_SPLITS)
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores, *keys) if keys else df.repartition(cores)

@@ -30,6 +30,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly under ``path``, sorted; none if it does not exist."""
+    fs, p = _fs(spark, path)
+    return sorted(st.getPath().getName() for st in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def _marker(root: str, k: int, prefix: str) -> str:
     return f"{root.rstrip('/')}/{prefix}{k:06d}{SUFFIX}"
 
@@ -67,12 +73,8 @@ def commit(spark: SparkSession, root: str, k: int, attempt: str, prefix: str = "
 
 
 def committed_versions(spark: SparkSession, root: str, prefix: str = "v") -> list[int]:
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return []
     out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
+    for name in names_in(spark, root):
         if name.startswith(prefix) and name.endswith(SUFFIX) and name[len(prefix):-len(SUFFIX)].isdigit():
             out.append(int(name[len(prefix):-len(SUFFIX)]))
     return sorted(out)

@@ -123,3 +123,19 @@ def test_scan_category_tables(spark, sf001):
     got = {r.table_name: r.category_column for r in split.scan_category_tables_job(spark, sf001).collect()}
     assert got["tagged_records"] == "TAGS" and got["asset_catalog"] == "Category"
     assert got["page_fetches"] is None and got["articles"] == "category"
+
+
+def test_unknown_tables_are_found_and_a_second_source_keeps_the_first_ones_rows(spark, tmp_out):
+    # Notes made up for the test, in a table that the library has no schema for.
+    for source, rows in {"a": [(1, "Soil"), (2, None)], "b": [(1, "soil, Water")]}.items():
+        spark.createDataFrame(rows, "note_id long, Genre string").write.parquet(f"{tmp_out}/{source}/notes.parquet")
+        spark.range(3).write.parquet(f"{tmp_out}/{source}/numbers.parquet")
+        tables = split.discover_tables(spark, f"{tmp_out}/{source}")
+        assert list(tables) == ["notes", "numbers"]
+        assert split.split_tables(tables, f"{tmp_out}/shards", source=source) == {"notes": "Genre"}
+    schema = T.StructType(tables["notes"].schema.fields + [T.StructField("category_key", T.StringType())])
+    read = lambda: sorted((r.category_key, r.note_id, r.Genre or "") for r in split.all_shards(spark, f"{tmp_out}/shards", "notes", schema).collect())
+    want = sorted([("Soil", 1, "Soil"), ("Uncategorized", 2, ""), ("soil", 1, "soil, Water"), ("Water", 1, "soil, Water")])
+    assert read() == want
+    split.split_tables(tables, f"{tmp_out}/shards", source="b")
+    assert read() == want
