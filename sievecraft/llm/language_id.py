@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from sievecraft.llm.rows import fold, packed
-from sievecraft.sources.tables import read_table
+from sievecraft.sources.tables import materialize, read_table
 
 LETTERS = re.compile(r"[^\W\d_]+")
 LONGEST = 4
@@ -31,8 +31,9 @@ def fit_languages(labelled: DataFrame, sample_docs: int = 20_000, words_per_lang
     """Log frequencies of words and character n-grams per language, from (doc_id, text, lang).
 
     Rows with a null text or lang are left out.  Documents are sampled by a hash of their id, about
-    ``sample_docs`` of them; the most frequent words and n-grams of each of the most frequent
-    languages are kept, so the model is bounded whatever the input is.
+    ``sample_docs`` of them; about ``words_per_language`` of the most frequent words, and as many
+    n-grams of each length, are kept for each of the most frequent languages, so the model is
+    bounded whatever the input is.
     """
     usable = labelled.where("text is not null and lang is not null")
     total = usable.count()
@@ -46,11 +47,19 @@ def fit_languages(labelled: DataFrame, sample_docs: int = 20_000, words_per_lang
             F.transform(F.sequence(F.lit(1), F.length("term") - k + 1), lambda i: F.substring("term", i, k)),
         ).otherwise(F.array().cast("array<string>"))))).alias("term"),
     ).groupBy("lang", "term").agg(F.sum("n").alias("n")).withColumn("kind", F.length("term"))
-    terms = words.withColumn("kind", F.lit(0)).unionByName(grams)
-    top = Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "term")
+    terms = materialize(words.withColumn("kind", F.lit(0)).unionByName(grams), "language-terms")
     largest = terms.where("kind = 0").groupBy("lang").agg(F.sum("n").alias("size")).orderBy(F.desc("size"), "lang").limit(most_languages)
-    kept = terms.join(F.broadcast(largest.select("lang")), "lang").withColumn("place", F.row_number().over(top)).where(
-        F.col("place") <= words_per_language
+    # Terms of one count are a level.  Levels are few, so no task sorts a language's terms: the last
+    # level with room gives as many as fit, chosen by hash.
+    above = Window.partitionBy("lang", "kind").orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
+    levels = terms.groupBy("lang", "kind", "n").agg(F.count(F.lit(1)).alias("terms")).withColumn(
+        "room", words_per_language - F.coalesce(F.sum("terms").over(above), F.lit(0))
+    )
+    last = levels.where("room > 0").join(F.broadcast(largest.select("lang")), "lang").groupBy("lang", "kind").agg(
+        F.min(F.struct("n", "terms", "room")).alias("last")
+    )
+    kept = terms.join(F.broadcast(last), ["lang", "kind"]).where(
+        (F.col("n") > F.col("last.n")) | ((F.col("n") == F.col("last.n")) & (F.pmod(F.xxhash64("term"), "last.terms") < F.col("last.room")))
     ).select("lang", "kind", "term", "n").toPandas()
     langs = sorted(kept["lang"].unique())
     tables = []
@@ -119,7 +128,8 @@ def identify(docs: DataFrame, model: dict) -> DataFrame:
             out = []
             for text in texts:
                 words = LETTERS.findall((text or "").lower())
-                if not words or not langs:
+                # Numbers such as "²" are word characters, but no letters.
+                if not langs or not any(c.isalpha() for w in words for c in w):
                     out.append((UNKNOWN, 0.0))
                     continue
                 total = scores.total(words)

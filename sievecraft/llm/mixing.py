@@ -129,11 +129,16 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
     rate = F.when(F.col("size") == 0, F.lit(1.0)).when(F.col("whole"), F.lit(float(MOST_COPIES))).otherwise(
         tilted_rate(F.col("multiplier"), F.col("size") * F.col("docs") / F.col("source_size"))
     )
-    # The summed rates of a source's documents up to each cell, from one row per cell.
-    before = Window.partitionBy("key").orderBy("size", "part").rowsBetween(Window.unboundedPreceding, -1)
-    rated = materialize(cells.join(solved, "key").withColumn("rate", rate).withColumn(
-        "start", F.coalesce(F.sum(F.col("n") * F.col("rate")).over(before), F.lit(0.0))
-    ).select("key", "size", "part", "source_size", "target", "rate", "start"), "mixing-rates")
+    # The summed rates of a source's documents up to each cell: those of smaller sizes, from one row
+    # per size, then those of the parts before it.
+    smaller = Window.partitionBy("key").orderBy("size").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("key", "size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    by_size = counts.join(solved, "key").withColumn("rate", rate).withColumn(
+        "smaller", F.coalesce(F.sum(F.col("n") * F.col("rate")).over(smaller), F.lit(0.0))
+    ).drop("n")
+    rated = materialize(cells.withColumn("earlier", F.coalesce(F.sum("n").over(earlier), F.lit(0))).join(by_size, ["key", "size"]).select(
+        "key", "size", "part", "source_size", "target", "rate", (F.col("smaller") + F.col("earlier") * F.col("rate")).alias("start")
+    ), "mixing-rates")
     rank = F.row_number().over(Window.partitionBy("key", "size", "part").orderBy("mark", "doc_id"))
 
     def copies_up_to(place: Column) -> Column:

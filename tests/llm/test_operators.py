@@ -192,6 +192,15 @@ def test_unseen_words_fall_back_to_character_grams(spark):
     assert [r.lang_pred for r in found.orderBy("doc_id").collect()] == ["en", "de", "de", "und", "und"]
 
 
+def test_a_model_keeps_the_most_frequent_terms_and_only_letters_make_a_language(spark):
+    texts = ["common common common rare%s" % "abcdefghij"[i] for i in range(10)]
+    model = language_id.fit_languages(table(spark, texts), words_per_language=5)
+    words = set(model["tables"][0][0])
+    assert "common" in words and len(words) < 11
+    found = language_id.identify(table(spark, ["² ½ Ⅷ", "²x", "common"]), model).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in found] == ["und", "en", "en"]
+
+
 def test_lexicon_finds_terms_within_one_edit():
     terms = ["grumble", "snark", "oaf"]
 
