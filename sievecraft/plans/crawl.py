@@ -311,6 +311,26 @@ def crawl_from_seeds_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows
 
 
+def crawl_host_budget_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A whole crawl with each host's stored articles numbered in crawl order.
+
+    The articles of a store with at most b per host are those with host_rank up to b.
+    """
+    root = scratch_dir(spark, "crawl_host_budget")
+    crawl_from_seeds(spark, crawl_inputs(spark, base_dir), root)
+    state = CrawlState(spark, root)
+    # The first round holds the start list and no attempts.
+    attempts = spark.read.schema(ATTEMPTS).parquet(*[state.path(k, "attempts") for k in state.rounds()[1:]])
+    attempts = attempts.withColumn("host", url_host(F.col("url")))
+    accepted = attempts.where(F.col("outcome") == ACCEPTED)
+    ranks = rank_within(accepted.select("queue_id", "host"), ["host"], ["queue_id"]).select(
+        "queue_id", (F.col("rank0") + 1).cast("long").alias("host_rank")
+    )
+    accepted.join(ranks, "queue_id").write.parquet(f"{root}/ranked_articles")
+    ranks = spark.read.parquet(f"{root}/ranked_articles").select("queue_id", "host_rank")
+    return attempts.join(ranks, "queue_id", "left").select("url", "host", "depth", "outcome", "host_rank")
+
+
 def crawl_wave_metrics(rows: DataFrame) -> DataFrame:
     """Per depth: attempted, fetch errors, rejections, acceptances and next-depth rows."""
     per = rows.groupBy("depth").agg(

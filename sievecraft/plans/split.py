@@ -129,6 +129,21 @@ def split_tables(
     return used
 
 
+def merge_into_shards(shards: DataFrame, rows: DataFrame, *, seq_col: str = "write_seq") -> DataFrame:
+    """``shards`` after ``rows`` (with category_key) were written to them in ``seq_col`` order.
+
+    Inside a shard, a row gives way to any later one of ``rows`` with its url or non-null hash, even
+    if that is replaced itself.  Rows already there never replace each other.
+    """
+    kept, fresh = shards, rows
+    for key in ("url", "hash"):
+        last = rows.where(F.col(key).isNotNull()).groupBy("category_key", key).agg(F.max(seq_col).alias(seq_col))
+        kept = kept.join(last, ["category_key", key], "left_anti")
+        winners = last.select("category_key", seq_col).withColumn("_last", F.lit(True))
+        fresh = fresh.join(winners, ["category_key", seq_col], "left").where(F.col(key).isNull() | F.col("_last")).drop("_last")
+    return kept.select(*shards.columns).unionByName(fresh.select(*shards.columns))
+
+
 def split_summary(label_rows_df: DataFrame) -> DataFrame:
     """category (raw label), table_name, n_rows; table_name NULL holds the label's total."""
     g = label_rows_df.rollup(F.col("label").alias("category"), "table_name").agg(
@@ -178,6 +193,38 @@ def split_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return split_summary(all_label_rows(spark, base_dir))
 
 
+def split_discovered_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Split every table that lies in the folder and has a category column; count each shard's rows."""
+    out = scratch_dir(spark, "split_discovered_tables")
+    tables = discover_tables(spark, base_dir)
+    used = split_tables(tables, f"{out}/shards")
+    spark.createDataFrame([(n,) for n in tables if n not in used], "table_name string").write.parquet(f"{out}/skipped")
+    counts = spark.createDataFrame([], "table_name string, category_column string, category_key string, n_rows long")
+    for name, column in used.items():
+        shards = spark.read.parquet(shard_path(spark, f"{out}/shards", name))
+        counts = counts.unionByName(shards.groupBy("category_key").agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(name).alias("table_name"), F.lit(column).alias("category_column"), "category_key", "n_rows"
+        ))
+    return counts
+
+
+def split_second_source_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Split the stored articles, then another crawl's write log into the same shards."""
+    root = scratch_dir(spark, "split_second_source")
+    first = read_table(spark, base_dir, "articles").withColumn("source", F.lit("articles"))
+    second = read_table(spark, base_dir, "article_writes").withColumnRenamed("written_at", "scraped_date").withColumn(
+        "source", F.lit("article_writes")
+    )
+    path = V.new_attempt(root, 1)
+    write_shards(shard_rows(first, "category"), path)
+    V.commit(spark, root, 1, path)
+    shards = spark.read.parquet(V.version_path(spark, root, 1)).drop("shard")
+    path = V.new_attempt(root, 2)
+    write_shards(merge_into_shards(shards, shard_rows(second, "category")), path)
+    V.commit(spark, root, 2, path)
+    return spark.read.parquet(V.version_path(spark, root, 2)).select("category_key", "url", "source", "title", "hash", "scraped_date")
+
+
 def split_tables_by_category_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write every categorised table's shards, the split summary, and list the shard rows."""
     out = scratch_dir(spark, "split_tables_by_category")
