@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +12,6 @@ from sievecraft.config import ACCEPTED, UNCATEGORIZED, CurationConfig
 from sievecraft.functions.labels import category_key
 from sievecraft.functions.text import content_hash, strip_ws
 from sievecraft.functions.urls import url_host
-from sievecraft.operators import learned_language
 from sievecraft.operators.classify import classify
 from sievecraft.operators.language import detect_language
 from sievecraft.operators.quality import quality_verdict, with_gates
@@ -94,10 +96,19 @@ def predict_categories(writes: DataFrame, articles: DataFrame) -> DataFrame:
     )
     spellings = materialize(spellings, "category-spellings")
     usual = spellings.orderBy(F.desc("n"), "label").first()
-    if usual is None:
-        return articles.select("url", F.lit(UNCATEGORIZED).alias("category"))
-    model = learned_language.fit(labelled)
-    found = learned_language.predict(model, articles.select("url", "content"), out_col="label").select("url", "label")
+    worded = labelled.where(F.col("content").rlike(r"\p{L}"))
+    if usual is None or worded.isEmpty():
+        return articles.select("url", F.lit(usual["category"] if usual else UNCATEGORIZED).alias("category"))
+    # Which words occur tells more than how often: filler words outnumber those of the topic.
+    indexer = StringIndexer(inputCol="label", outputCol="_y").fit(worded)
+    model = Pipeline(stages=[
+        RegexTokenizer(inputCol="content", outputCol="_words", pattern=r"[^\p{L}]+"),
+        CountVectorizer(inputCol="_words", outputCol="_seen", binary=True),
+        NaiveBayes(featuresCol="_seen", labelCol="_y", predictionCol="_pred", modelType="bernoulli", smoothing=0.1),
+    ]).fit(indexer.transform(worded))
+    texts = articles.select("url", F.coalesce("content", F.lit("")).alias("content"))
+    found = IndexToString(inputCol="_pred", outputCol="label", labels=indexer.labels).transform(model.transform(texts))
+    found = found.select("url", F.when(F.col("content").rlike(r"\p{L}"), F.col("label")).alias("label"))
     return found.join(spellings, "label", "left").select("url", F.coalesce("category", F.lit(usual["category"])).alias("category"))
 
 
