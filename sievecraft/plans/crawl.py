@@ -34,7 +34,7 @@ from sievecraft.operators.ranking import rank_within
 from sievecraft.plans.curate import analysed_pages
 from sievecraft.plans.frontier_jobs import latest_fetch, only_fetches
 from sievecraft.sources import versioned as V
-from sievecraft.sources.tables import ARTICLES, PENDING_URLS, VISITED_URLS, read_table, scratch_dir, spread
+from sievecraft.sources.tables import ARTICLES, PENDING_URLS, VISITED_URLS, materialize, read_table, scratch_dir, spread
 
 ATTEMPTS = T.StructType([
     T.StructField("queue_id", T.LongType()),
@@ -266,20 +266,23 @@ def crawl_inputs(spark: SparkSession, base_dir: str) -> CrawlInputs:
 def build_page_table(spark: SparkSession, inputs: CrawlInputs, folder: str, config: CurationConfig) -> DataFrame:
     """Materialise the page table once under ``folder``; waves read it from there."""
     domains = domain_list(inputs.domains)
-    from sievecraft.sources.tables import materialize
-
     return materialize(page_table(inputs.fetches, inputs.taxonomy, inputs.profile, domains, config), "crawl_pages")
 
 
 def crawl_from_seeds(spark: SparkSession, inputs: CrawlInputs, root: str, *,
-                     config: CurationConfig = CurationConfig(), mirror: bool = False) -> DataFrame:
-    """Fresh crawl: empty state, wave 0 is the start list in position order."""
+                     config: CurationConfig = CurationConfig(), mirror: bool = False,
+                     pages: DataFrame | None = None) -> DataFrame:
+    """Fresh crawl: empty state, wave 0 is the start list in position order.
+
+    ``pages`` is the inputs' page table, if there is one already.
+    """
     state = CrawlState(spark, root)
     if not state.rounds():
         empty_visited = spark.createDataFrame([], VISITED_URLS)
         seeds = FR.seed_frontier(inputs.start_urls, empty_visited)
         state.commit(0, frontier=seeds.select(F.col("position").alias("queue_id"), "url", "depth"))
-    pages = build_page_table(spark, inputs, root, config)
+    if pages is None:
+        pages = build_page_table(spark, inputs, root, config)
     return run_waves(spark, state, pages, inputs.domains, config=config, mirror=mirror)
 
 
@@ -311,6 +314,43 @@ def crawl_from_seeds_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows
 
 
+def attempts_of(state: CrawlState) -> DataFrame:
+    """All attempt rows of a fresh crawl."""
+    paths = [state.path(k, "attempts") for k in state.rounds()[1:]]  # the first round holds the start list only
+    return state.spark.read.schema(ATTEMPTS).parquet(*paths) if paths else state.spark.createDataFrame([], ATTEMPTS)
+
+
+def seed_yield(attempts: DataFrame, pages: DataFrame, max_depth: int) -> DataFrame:
+    """url, position, n_attempted, n_accepted: what each start URL of a crawl led to.
+
+    A URL belongs to the start URL of its parent: of the accepted pages one wave before that link to
+    it, the first in wave order.
+    """
+    rows = attempts.select("queue_id", "url", "depth", (F.col("outcome") == ACCEPTED).alias("accepted"))
+    links = rows.where("accepted").join(pages.select("fetch_key", "targets"), strip_fragment(F.col("url")) == F.col("fetch_key")).select(
+        F.col("queue_id").alias("parent"), (F.col("depth") + 1).alias("depth"), F.explode("targets").alias("url")
+    )
+    children = materialize(rows.join(links, ["url", "depth"]).groupBy("queue_id", "depth", "accepted").agg(F.min("parent").alias("parent")), "crawl-parents")
+    wave = rows.where("depth = 0").select("queue_id", F.col("queue_id").alias("seed"), "accepted")
+    credited = wave
+    for depth in range(1, max_depth + 1):
+        above = wave.select(F.col("queue_id").alias("parent"), "seed")
+        wave = children.where(F.col("depth") == depth).join(above, "parent").select("queue_id", "seed", "accepted")
+        credited = credited.unionByName(wave)
+    counts = credited.groupBy("seed").agg(F.count(F.lit(1)).alias("n_attempted"), F.count_if("accepted").alias("n_accepted"))
+    return rows.where("depth = 0").join(counts, F.col("queue_id") == F.col("seed")).select(
+        "url", F.col("queue_id").alias("position"), "n_attempted", "n_accepted"
+    )
+
+
+def crawl_seed_yield_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many pages a whole crawl tried and stored thanks to each start URL."""
+    root, inputs, config = scratch_dir(spark, "crawl_seed_yield"), crawl_inputs(spark, base_dir), CurationConfig()
+    pages = build_page_table(spark, inputs, root, config)
+    crawl_from_seeds(spark, inputs, root, config=config, pages=pages)
+    return seed_yield(attempts_of(CrawlState(spark, root)), pages, config.max_depth)
+
+
 def crawl_host_budget_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """A whole crawl with each host's stored articles numbered in crawl order.
 
@@ -318,10 +358,7 @@ def crawl_host_budget_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     root = scratch_dir(spark, "crawl_host_budget")
     crawl_from_seeds(spark, crawl_inputs(spark, base_dir), root)
-    state = CrawlState(spark, root)
-    # The first round holds the start list and no attempts.
-    attempts = spark.read.schema(ATTEMPTS).parquet(*[state.path(k, "attempts") for k in state.rounds()[1:]])
-    attempts = attempts.withColumn("host", url_host(F.col("url")))
+    attempts = attempts_of(CrawlState(spark, root)).withColumn("host", url_host(F.col("url")))
     accepted = attempts.where(F.col("outcome") == ACCEPTED)
     ranks = rank_within(accepted.select("queue_id", "host"), ["host"], ["queue_id"]).select(
         "queue_id", (F.col("rank0") + 1).cast("long").alias("host_rank")

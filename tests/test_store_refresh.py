@@ -79,3 +79,12 @@ def test_hosts_number_their_articles_without_gaps(spark, sf001):
         assert sorted(ranks) == list(range(1, len(ranks) + 1))
     ordered = accepted.sort_values(["host", "host_rank"])
     assert (ordered.groupby("host")["depth"].diff().dropna() >= 0).all()
+
+
+def test_start_urls_share_out_the_whole_crawl(spark, sf001):
+    rows = crawl.crawl_seed_yield_job(spark, sf001).toPandas()
+    tried = crawl.crawl_from_seeds_job(spark, sf001).toPandas()
+    assert rows["n_attempted"].sum() == len(tried) and rows["n_accepted"].sum() == (tried["outcome"] == "Accepted").sum()
+    assert set(rows["url"]) == set(tried.loc[tried["depth"] == 0, "url"]) and rows["position"].is_unique
+    failed = rows[rows["url"].isin(tried.loc[tried["outcome"] != "Accepted", "url"])]
+    assert (failed["n_attempted"] == 1).all() and (failed["n_accepted"] == 0).all()
