@@ -177,6 +177,15 @@ def test_language_model_beats_counts_alone_on_held_out_texts(spark):
     assert held[0] > 0.75 * held[1]
 
 
+def test_every_pair_of_words_is_learned_however_many_there_are(spark):
+    """3000 words that each have one successor: after the first word of a pair, the second is nearly certain."""
+    rng = random.Random(8)
+    texts = [" ".join(f"a{i}x b{i}y" for i in rng.sample(range(3000), 300)) for _ in range(120)]
+    docs = table(spark, texts).withColumn("training", F.col("doc_id") % 6 != 0)
+    held = pitman_yor.score_texts(docs).where("doc_id % 6 = 0").agg(F.sum("score"), F.sum("base_score")).first()
+    assert held[0] > 0.6 * held[1]
+
+
 def test_probabilities_after_a_word_sum_to_one(spark):
     """One-word texts: the scores of all words that can follow the start add up to one."""
     words = ["a"] * 5 + ["b"] * 3 + ["c"] * 2 + [""] * 2
