@@ -26,19 +26,19 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds
 
 
-def numbered(rows: DataFrame, keys: list[str], mark: str, parts: int = 1024) -> DataFrame:
+def numbered(rows: DataFrame, keys: list[str], mark: str, parts: int = 1024, ties: tuple[str, ...] = ()) -> DataFrame:
     """Add ``place``: a gapless number from 0 for each row within its ``keys``.
 
     Rows are numbered inside ``parts`` parts of each group, dealt by the hash column ``mark``, and
-    the parts' sizes give their starts; no task sorts a whole group.  ``rows`` is read twice, so
-    it should be a written table.
+    the parts' sizes give their starts; no task sorts a whole group.  Rows of one mark stand side by
+    side, in order of ``ties``.  ``rows`` is read twice, so it should be a written table.
     """
     dealt = rows.withColumn("part", F.pmod(mark, F.lit(parts)).cast("int"))
     before = Window.partitionBy(*keys).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = dealt.groupBy(*keys, "part").agg(F.count(F.lit(1)).alias("n")).withColumn(
         "start", F.coalesce(F.sum("n").over(before), F.lit(0))
     ).drop("n")
-    inside = F.row_number().over(Window.partitionBy(*keys, "part").orderBy(mark))
+    inside = F.row_number().over(Window.partitionBy(*keys, "part").orderBy(mark, *ties))
     return dealt.withColumn("inside", inside).join(starts, [*keys, "part"]).withColumn(
         "place", F.col("start") + F.col("inside") - 1
     ).drop("part", "inside", "start")

@@ -1,18 +1,17 @@
-"""Put documents into shards of equal row count, with linked documents together where they fit.
-
-Balanced label propagation: linked documents start in the shard that a hash of their id names.
-In each round a document looks at the shards of its neighbours and asks to move where most of
-them are.  A shard grants requests only as long as it has room, in an order that keeps groups
-together.  Documents with an earlier neighbour and the rest take turns, so that two neighbours
-do not keep swapping places.  Documents without links have no wish of their own; they fill what
-is left, so every shard ends with the same number of rows, give or take one.
+"""Put documents into shards of equal row count, with copies of a text together where they fit.
+
+Large groups of copies are placed first, the largest ahead: each goes to the fullest shard that
+still holds all of it, and one that fits nowhere fills the emptiest shards in turn.  A group is
+large from a fixed part of a shard on, so there are only so many for each shard.  All other rows
+stand in one line, copies side by side, which is cut where shards are full; so at most one small
+group is cut for each shard.  Every shard ends with the same number of rows, give or take one.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -20,102 +19,72 @@ from sievecraft.llm.rows import numbered
 from sievecraft.sources.tables import materialize, read_table
 
 OVERHEAD = 16
-# Requests to a shard are granted in blocks: so many by group, times so many within a group.
-GROUP_BLOCKS, ROW_BLOCKS = 256, 16
-
+# Groups of more than this part of a shard are placed one by one.
+LARGE = 1 / 16
 
-def link_copies(rows: DataFrame) -> DataFrame:
-    """Links (a, b), both ways, between each row of an equal text and the first row of that text."""
-    same = ["text_hash", "text_crc32", "size"]
-    first = rows.groupBy(*same).agg(F.min("row").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    one_way = rows.join(first, same).where("row <> b").select(F.col("row").alias("a"), "b")
-    return one_way.withColumn("back", F.explode(F.array(F.lit(False), F.lit(True)))).select(
-        F.when(F.col("back"), F.col("b")).otherwise(F.col("a")).alias("a"),
-        F.when(F.col("back"), F.col("a")).otherwise(F.col("b")).alias("b"),
-    )
 
+def pack_groups(counts: list[int], sizes: np.ndarray) -> tuple[list[tuple[int, int, int]], np.ndarray]:
+    """Places for groups of so many rows in shards of so many slots, and the slots taken in each shard.
 
-def propagate(links: DataFrame, total: int, shards: int, rounds: int = 4) -> DataFrame:
-    """Shards (row, shard) of all rows in ``links`` (a, b; both ways), with at most total / shards each.
-
-    A shard may start with more than that if nearly all rows are linked; it takes no more then.
-    """
-    places = materialize(links.groupBy(F.col("a").alias("row")).agg(
-        F.least(F.min("b"), F.first("a")).alias("lead")
-    ).withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")), "shard-places")
-    for turn in range(rounds):
-        votes = links.join(places.select(F.col("row").alias("b"), "shard"), "b").groupBy("a", "shard").agg(F.count(F.lit(1)).alias("n"))
-        wish = votes.groupBy("a").agg(F.max(F.struct("n", (-F.col("shard")).alias("back"))).alias("most"), F.map_from_entries(
-            F.collect_list(F.struct("shard", "n"))).alias("by_shard"))  # one entry for each shard at most
-        follows = F.col("row") != F.col("lead")
-        asks = places.join(wish, F.col("row") == F.col("a")).withColumn("to", -F.col("most.back")).where(
-            (follows if turn % 2 == 0 else ~follows)
-            & (F.col("most.n") > F.coalesce(F.try_element_at("by_shard", F.col("shard")), F.lit(0)))
-        ).select("row", "to", (
-            F.pmod(F.xxhash64("lead"), F.lit(GROUP_BLOCKS)) * ROW_BLOCKS + F.pmod(F.xxhash64("row", F.lit(turn)), F.lit(ROW_BLOCKS))
-        ).alias("block"))
-        asks = materialize(asks, "shard-requests")
-        if asks.isEmpty():
-            break
-        held = places.groupBy(F.col("shard").alias("to")).agg(F.count(F.lit(1)).alias("held"))
-        upto = Window.partitionBy("to").orderBy("block")
-        granted = asks.groupBy("to", "block").agg(F.count(F.lit(1)).alias("n")).withColumn("sum", F.sum("n").over(upto)).join(
-            held, "to", "left"
-        ).where(F.col("sum") + F.coalesce("held", F.lit(0)) <= total // shards).select("to", "block")
-        moves = asks.join(granted, ["to", "block"]).select("row", "to")
-        places = materialize(places.join(moves, "row", "left").select(
-            "row", "lead", F.coalesce("to", "shard").alias("shard")
-        ), "shard-places")
-    return places.select("row", "shard")
-
-
-def fill_shards(rows: DataFrame, places: DataFrame, shards: int) -> DataFrame:
-    """Add shard and slot to ``rows`` (with columns row, mark): row counts at most one apart.
-
-    Placed rows keep their shard as far as it has slots; all others take the slots left over.
+    A place (start, shard, slot) holds from the row ``start`` on, counted over all groups in their order.
     """
-    spark = rows.sparkSession
-    total = rows.count()
-    sizes = np.array([total // shards + (s < total % shards) for s in range(shards)])
-    size_of = F.element_at(F.array(*[F.lit(int(n)) for n in sizes]), F.col("shard") + 1)
-    placed = numbered(materialize(rows.join(places, "row"), "shard-placed"), ["shard"], "mark").where(
-        F.col("place") < size_of
-    ).withColumnRenamed("place", "slot")
-    placed = materialize(placed, "shard-kept")
-    taken = np.zeros(shards, np.int64)
-    for r in placed.groupBy("shard").count().collect():  # one row for each shard
-        taken[r["shard"]] = r["count"]
-    ends = np.cumsum(sizes - taken)
-    shared = spark.sparkContext.broadcast((ends, sizes))
-
-    @pandas_udf("shard int, slot long")
-    def free_slot(place: pd.Series) -> pd.DataFrame:
-        ends, sizes = shared.value
-        shard = np.searchsorted(ends, place.to_numpy(), side="right")
-        # Counted from the end of the shard's free slots, which is the end of the shard.
-        return pd.DataFrame({"shard": shard.astype("int32"), "slot": sizes[shard] - (ends[shard] - place.to_numpy())})
-
-    loose = numbered(materialize(rows.join(placed, "row", "left_anti"), "shard-loose"), [], "mark")
-    loose = loose.withColumn("s", free_slot("place")).select(*rows.columns, "s.shard", "s.slot")
-    return placed.select(*rows.columns, "shard", "slot").unionByName(loose)
-
-
-def shard_documents(docs: DataFrame, shards: int = 40, rounds: int = 4) -> DataFrame:
+    first, taken, places = np.cumsum([0, *counts]), np.zeros_like(sizes), []
+    for group in sorted(range(len(counts)), key=lambda g: -counts[g]):
+        start, left = int(first[group]), counts[group]
+        while left:
+            free = sizes - taken
+            fits = np.nonzero(free >= left)[0]
+            shard = int(fits[free[fits].argmin()] if len(fits) else free.argmax())
+            places.append((start, shard, int(taken[shard])))
+            n = min(left, int(free[shard]))
+            taken[shard] += n
+            start, left = start + n, left - n
+    return sorted(places), taken
+
+
+def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
     """A shard and a slot for every row of ``docs``, copies of a text together where they fit.
 
     Returns doc_id, size (UTF-8 bytes of the text plus 16), text_crc32, shard (0 to shards - 1),
     slot (gapless from 0 in each shard).  Row counts of shards differ by one at most.  A null text
-    counts as empty; copies larger than a shard's room
-    are spread.  Repeated rows are copies of each other.  Other columns are ignored.
+    counts as empty; copies larger than a shard's room are spread.  Repeated rows are copies of each other.  Other columns are ignored.
     """
     text = F.coalesce("text", F.lit("")).cast("binary")
     rows = materialize(docs.select(
         "doc_id", (F.octet_length(text) + OVERHEAD).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.xxhash64(text).alias("text_hash"), F.xxhash64("doc_id").alias("mark"), F.monotonically_increasing_id().alias("row"),
     ), "shard-rows")
-    links = materialize(link_copies(rows), "shard-links")
-    places = propagate(links, rows.count(), shards, rounds)
-    return fill_shards(rows, places, shards).select("doc_id", "size", "text_crc32", "shard", "slot")
+    same = ["text_hash", "text_crc32", "size"]
+    total = rows.count()
+    sizes = np.array([total // shards + (s < total % shards) for s in range(shards)])
+    large = rows.groupBy(*same).count().where((F.col("count") > 1) & (F.col("count") > LARGE * total / shards)).collect()  # a few for each shard
+    places, taken = pack_groups([r["count"] for r in large], sizes)
+    # The line of all other rows goes on where the large groups end in each shard.
+    ends = np.cumsum(sizes - taken)
+    places_of_line = [(int(end - size + used), s, int(used)) for s, (end, size, used) in enumerate(zip(ends, sizes, taken)) if used < size]
+    firsts = np.cumsum([0, *(r["count"] for r in large)])
+    groups = rows.sparkSession.createDataFrame(
+        [(*(r[c] for c in same), int(n)) for r, n in zip(large, firsts)], "text_hash long, text_crc32 long, size long, first long"
+    )
+    grouped = materialize(rows.join(F.broadcast(groups), same, "left"), "shard-groups")
+    in_groups = numbered(grouped.where("first is not null"), ["first"], "mark", ties=("row",)).withColumn("place", F.col("first") + F.col("place"))
+    in_line = numbered(grouped.where("first is null"), [], "text_hash", ties=("text_crc32", "size", "mark", "row"))
+    return in_groups.withColumn("at", slot_of(places)("place")).unionByName(in_line.withColumn("at", slot_of(places_of_line)("place"))).select(
+        "doc_id", "size", "text_crc32", "at.shard", "at.slot"
+    )
+
+
+def slot_of(places: list[tuple[int, int, int]]):
+    """A function that gives row numbers their shard and slot, from places (start, shard, slot) in order."""
+    starts, shards, slots = np.array(places, np.int64).reshape(-1, 3).T
+
+    @pandas_udf("shard int, slot long")
+    def slot(number: pd.Series) -> pd.DataFrame:
+        n = number.to_numpy(np.int64)
+        at = np.searchsorted(starts, n, side="right") - 1
+        return pd.DataFrame({"shard": shards[at].astype("int32"), "slot": slots[at] + n - starts[at]})
+
+    return slot
 
 
 def shards_job(spark: SparkSession, base_dir: str) -> DataFrame:
