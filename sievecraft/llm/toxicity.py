@@ -3,10 +3,11 @@
 The lexicon holds terms that stand in toxic documents far more often than chance allows.  Each
 word of a text runs through the intersection of the lexicon's trie with Levenshtein automata of
 its terms, so a term is found with one letter wrong, missing or too many.  The automaton's
-states are made as words reach them and kept.
+states are made as words reach them and kept.  Letters around a single digit or sign are also
+tried as one word, so a term is found with a letter written as one.
 
-A window around each find tells quotation from abuse: a term inside quotation marks or after a
-reporting word counts as quoted.  The score is a logistic function of the finds of each kind.
+Quotation is told from abuse: a term between quotation marks, which are paired over the whole
+text, or right after a reporting word counts as quoted.  The score is a logistic function of the finds of each kind.
 
 The lexicon and the function are fitted on a sample of labelled documents of bounded size;
 every row is scored over its whole text.
@@ -28,9 +29,11 @@ from sievecraft.llm.rows import fold
 from sievecraft.sources.tables import materialize, read_table
 
 LETTERS = re.compile(r"[^\W\d_]+")
+# Letters and the digit or sign that parts them from the next letters.
+PARTED = re.compile(r"(?<![^\W\d_])([^\W\d_]++(?:[\d_]|[^\w\s]))(?=([^\W\d_]++))")
 FUZZY_FROM = 5  # letters; shorter terms must match exactly
-WINDOW = 60  # characters before and after a find
-OPENING, CLOSING = "\"“„«", "\"”“»"
+CLOSING = {'"': '"', "“": "”", "„": "“”", "«": "»"}  # by opening mark
+MARKS = re.compile("[\"“”„«»]")
 REPORTING = re.compile(r"\b(?:said|says|called|calls|wrote|writes|quoted?|word|term|slur)\b")
 # Finds of a kind: exact, misspelled, exact but quoted, misspelled but quoted.
 PRIOR = np.array([2.0, 1.0, 0.3, 0.1])
@@ -119,21 +122,44 @@ class KnownWords(dict):
         return kind
 
 
-def is_quoted(text: str, start: int, end: int) -> bool:
-    """Whether the find at start..end stands in quotation marks or right after a reporting word."""
-    before, after = text[max(0, start - WINDOW) : start], text[end : end + WINDOW]
-    opened = any(before.count(o) % 2 if o == c else before.rfind(o) > before.rfind(c) for o, c in zip(OPENING, CLOSING))
-    return (opened and any(c in after for c in CLOSING)) or bool(REPORTING.search(before[-25:]))
+def quotations(text: str) -> list[tuple[int, int]]:
+    """Spans between paired quotation marks.  A mark that is never closed opens nothing."""
+    spans, opened = [], {}
+    for m in MARKS.finditer(text):
+        mark, at = m[0], m.start()
+        before, after = text[at - 1 : at], text[at + 1 : at + 2]
+        closes = next((o for o in opened if mark in CLOSING[o]), None)
+        # A straight mark between a space and a word opens anew: the one before it was a stray.
+        if closes and not (mark == '"' and (before.isspace() and after.isalnum())):
+            spans.append((opened.pop(closes), at))
+        elif mark in CLOSING and not (mark == '"' and before.isalnum()):  # as after inches
+            opened[mark] = at
+    return spans
+
+
+def is_quoted(text: str, start: int, end: int, quoted: list[tuple[int, int]]) -> bool:
+    """Whether the find at start..end stands in one of the ``quoted`` spans or right after a reporting word."""
+    return any(a < start and end <= b for a, b in quoted) or bool(REPORTING.search(text[max(0, start - 25) : start]))
 
 
 def count_finds(text: str, known: KnownWords) -> list[int]:
     """Finds in a text: exact, misspelled, and both kinds again where they are quoted."""
     lowered = text.lower()
-    finds = [0, 0, 0, 0]
+    spans = []
     if any(map(known.__getitem__, LETTERS.findall(lowered))):
-        for m in LETTERS.finditer(lowered):
-            if kind := known[m[0]]:
-                finds[kind - 1 + 2 * is_quoted(lowered, *m.span())] += 1
+        spans = [(*m.span(), kind) for m in LETTERS.finditer(lowered) if (kind := known[m[0]])]
+    if any(known[a + b] for a, b in PARTED.findall(lowered)):
+        found = {s[0] for s in spans}
+        for m in PARTED.finditer(lowered):
+            # Where one side is a find by itself, the sign only stands beside it.
+            if (kind := known[m[1] + m[2]]) and not found & {m.start(1), m.start(2)}:
+                spans.append((m.start(1), m.end(2), kind))
+                found.add(m.start(2))
+    finds = [0, 0, 0, 0]
+    if spans:
+        quoted = quotations(lowered)
+        for start, end, kind in spans:
+            finds[kind - 1 + 2 * is_quoted(lowered, start, end, quoted)] += 1
     return finds
 
 
