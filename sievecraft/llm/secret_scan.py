@@ -26,10 +26,11 @@ NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-# Words that announce a credential, and the value after them.
+# Words that announce a credential, and the value after them.  They may end a longer name, after an
+# underscore or a change from lower to upper case.
 HINTS = ("pass", "pwd", "secret", "token", "credential", "login", "auth", "key", "pin")
 CONTEXT = re.compile(
-    r"\b(?:pass(?:word|wd|phrase|code)?|pwd|pin|secret|token|credentials?|login|auth|(?:api|access|private)?[_ -]?key)\b"
+    r"(?:(?<![a-z0-9])|(?-i:(?<=[a-z0-9])(?=[A-Z])))(?:pass(?:word|wd|phrase|code)?|pwd|pin|secret|token|credentials?|login|auth|(?:api|access|private)?[_ -]?key)\b"
     r"[\"']?\s{0,3}(?:is\b|[:=]|=>|->)\s{0,3}[\"'“‘]?([^\s\"'“”‘’]{8,})", re.I | re.A
 )
 TRAILING = ".,;:!?)]}>"
@@ -107,8 +108,7 @@ def find_secrets(text: str, cost) -> list[tuple[int, int, str]]:
         for m in CONTEXT.finditer(text):
             value = m[1].rstrip(TRAILING)
             start, end = m.start(1), m.start(1) + len(value)
-            mixed = sum(map(bool, (re.search(r"\d", value), re.search(r"[a-z]", value), re.search(r"[A-Z]", value), re.search(r"[^\w]", value))))
-            if len(value) >= 8 and mixed >= 2 and not any(a < end and start < b for a, b, _ in base) and cost(value) >= STRONG:
+            if len(value) >= 8 and not any(a < end and start < b for a, b, _ in base) and cost(value) >= STRONG:
                 found.append((start, end, "guess"))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
