@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sievecraft.llm.rows import WORD, packed
+from sievecraft.llm.rows import WORD, keyed
 from sievecraft.sources.tables import materialize, read_table
 
 MOST_COPIES = 3
@@ -108,17 +108,18 @@ def balance(counts: DataFrame, targets: DataFrame, tolerance: float = 1e-4, most
     return state.drop("low", "high", "done")
 
 
-def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
+def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, carried: tuple[str, ...] = ()) -> DataFrame:
     """How often each row of ``docs`` enters a mix whose sources have the target sizes.
 
     Returns doc_id, source, size (words), source_size, target (of its source), copies (0 to 3),
     taken (size times copies).  Null and empty texts have size 0 and are taken once.  A null
-    source is a source of its own.  The order within a size is a hash of the doc_id, so reruns
-    agree; repeated rows are documents of their own.  Other columns are ignored.
+    source is a source of its own.  The order within a size is a hash of the doc_id, or of the text
+    without one, so reruns agree; repeated rows are documents of their own.  Columns named in
+    ``carried`` are returned too, others are ignored.
     """
-    mark = F.xxhash64("doc_id")
+    mark = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
     sized = materialize(docs.select(
-        "doc_id", "source", source_key(F.col("source")).alias("key"), mark.alias("mark"),
+        "doc_id", *carried, "source", source_key(F.col("source")).alias("key"), mark.alias("mark"),
         F.pmod(mark, F.lit(RANK_PARTS)).cast("int").alias("part"),
         F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size"),
     ), "mixing-sizes")
@@ -146,7 +147,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
         return F.floor(F.col("start") + place * F.col("rate") + 0.500001)
 
     return sized.withColumn("rank", rank).join(rated, ["key", "size", "part"]).select(
-        "doc_id", "source", "size", "source_size", "target",
+        "doc_id", *carried, "source", "size", "source_size", "target",
         F.least(F.lit(MOST_COPIES), copies_up_to(F.col("rank")) - copies_up_to(F.col("rank") - 1)).cast("int").alias("copies"),
     ).withColumn("taken", F.col("size") * F.col("copies"))
 
@@ -154,15 +155,12 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
 def repeat_to_targets(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
     """``docs`` with each row as often as the mix takes it (not at all for none), columns unchanged.
 
-    Repeated rows of one doc_id are taken together, as often as the mix takes all of them.
+    Every row has copies of its own, also without a doc_id or with a repeated one.
     """
-    copies = mix(docs, weights).groupBy("doc_id").agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("rows"))
-    d, m = packed(docs).alias("d"), copies.where("copies > 0").alias("m")
-    # Repeated rows share their copies; the larger part of an uneven share goes to each.
-    times = F.ceil(F.col("m.copies") / F.col("m.rows")).cast("int")
-    return d.join(m, F.col("d.row.doc_id").eqNullSafe(F.col("m.doc_id"))).select(
-        "row", F.explode(F.array_repeat(F.lit(1), times)).alias("copy")
-    ).select("row.*")
+    rows = keyed(docs, "mixing-rows")
+    numbered = rows.select(F.col("key").alias("number"), "row.doc_id", "row.source", "row.text")
+    copies = mix(numbered, weights, ("number",)).where("copies > 0").select(F.col("number").alias("key"), "copies")
+    return rows.join(copies, "key").select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies"))).alias("copy")).select("row.*")
 
 
 def source_mix_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sievecraft.sources.tables import materialize
+
 # Words are runs of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"
@@ -15,6 +17,11 @@ def packed(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
 
 
+def keyed(docs: DataFrame, job: str) -> DataFrame:
+    """``docs`` written once as (row, key): the packed row and a number of its own, whatever its doc_id."""
+    return materialize(packed(docs).withColumn("key", F.monotonically_increasing_id()), job)
+
+
 def words_of(text: Column) -> Column:
     """The words of a text with A-Z in lower case, as an array; a null text has none."""
     lowered = F.translate(F.coalesce(text, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

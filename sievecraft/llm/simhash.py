@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from sievecraft.llm.components import connected_components
-from sievecraft.llm.rows import packed
+from sievecraft.llm.rows import keyed
 from sievecraft.sources.tables import materialize, read_table
 
 BITS = 64
@@ -54,13 +54,13 @@ def simhash(text: str | None, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """doc_id and the fingerprint ``fp`` of every row of ``docs``, as a signed 64-bit integer."""
+    """id and the fingerprint ``fp`` of every row of ``docs`` (id, text), as a signed 64-bit integer."""
 
     @pandas_udf("long")
     def fingerprint(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([simhash(t, shingle) for t in texts], np.uint64).view(np.int64))
 
-    return docs.select("doc_id", fingerprint("text").alias("fp"))
+    return docs.select("id", fingerprint("text").alias("fp"))
 
 
 def covering_masks(radius: int) -> list[int]:
@@ -106,6 +106,20 @@ def near_links(fps: DataFrame, radius: int = 2) -> DataFrame:
     ).distinct()
 
 
+def near_components(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
+    """id, fp and ``first``, the smallest id of its near-duplicate component, for every row of ``docs`` (id, text)."""
+    prints = materialize(fingerprints(docs, shingle), "simhash")
+    distinct = materialize(prints.groupBy("fp").agg(F.min("id").alias("first_id")), "simhash-distinct")
+    roots = connected_components(near_links(distinct.select("fp"), radius))
+    rooted = distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left").select(
+        "fp", "first_id", F.coalesce("root", "fp").alias("root")
+    )
+    least = rooted.groupBy("root").agg(F.min("first_id").alias("first"))
+    # Written, so that the last join shuffles both sides and a fingerprint with very many copies
+    # can be split over tasks at run time.
+    components = materialize(rooted.join(least, "root").select("fp", "first"), "simhash-components")
+    return prints.join(components, "fp").select("id", "fp", "first")
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """Each row's fingerprint and the smallest doc_id its document is linked to, directly or not.
 
@@ -114,29 +128,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
     component its id; a component of only such rows has a null one.  Repeated rows are returned
     as often as they come.  Other columns are ignored.
     """
-    prints = materialize(fingerprints(docs, shingle), "simhash")
-    distinct = materialize(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
-    roots = connected_components(near_links(distinct.select("fp"), radius))
-    rooted = distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left").select(
-        "fp", "first_id", F.coalesce("root", "fp").alias("root")
-    )
-    least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    # Written, so that the last join shuffles both sides and a fingerprint with very many copies
-    # can be split over tasks at run time.
-    components = materialize(rooted.join(least, "root").select("fp", "component_id"), "simhash-components")
-    return prints.join(components, "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    found = near_components(docs.select(F.col("doc_id").alias("id"), "text"), shingle, radius)
+    return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), F.col("first").alias("component_id"))
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """``docs`` with one document of each near-duplicate component, the one with the smallest doc_id.
 
-    Columns are unchanged.  Rows without doc_id stay.
+    Rows without doc_id come after all others, and one of them stays where a component has no other.
+    Columns are unchanged.
     """
-    extra = near_duplicates(docs, shingle, radius).where("doc_id <> component_id").select("doc_id").distinct()
-    rows = packed(docs)
-    return rows.join(extra, F.col("row.doc_id") == extra["doc_id"], "left_anti").select("row.*")
+    rows = keyed(docs, "simhash-rows")
+    place = F.struct(F.col("row.doc_id").isNull().alias("last"), F.col("row.doc_id").alias("doc_id"), "key")
+    kept = near_components(rows.select(place.alias("id"), "row.text"), shingle, radius).where("id.key = first.key").select("id.key")
+    return rows.join(kept, "key").select("row.*")
 
 
 def near_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:
