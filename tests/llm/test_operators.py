@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sievecraft.llm import bpe, exact_dedup, language_id, mixing, pitman_yor, secret_scan, sharding, simhash, sketches, toxicity
+from sievecraft.llm import (
+    bpe, exact_dedup, language_id, manifest, mixing, pitman_yor, quality_rules, secret_scan, sharding, simhash, sketches, toxicity,
+)
 from sievecraft.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, digest string, kept int, size string, row int, key int, fp int"
@@ -46,10 +48,12 @@ def operators(spark):
         "toxicity": lambda d: toxicity.score_toxicity(d, toxicity.fit_toxicity(d.withColumn("toxic", F.lit(0)))),
         "secrets": lambda d: secret_scan.scan_secrets(d, secret_scan.common_words(d)),
         "encode": lambda d: bpe.encode_documents(d, tokenizer),
+        "prove": lambda d: manifest.prove(d, fields=("doc_id", "source", "lang", "text")),
+        "judge": lambda d: quality_rules.judge_quality(d, quality_rules.fit_quality(d, d)),
     }
 
 
-NAMES = ["mix", "near_duplicates", "shard", "deduplicate", "fingerprint", "score", "identify", "toxicity", "secrets", "encode"]
+NAMES = ["mix", "near_duplicates", "shard", "deduplicate", "fingerprint", "score", "identify", "toxicity", "secrets", "encode", "prove", "judge"]
 
 
 @pytest.mark.parametrize("name", NAMES)
