@@ -13,7 +13,8 @@ Tokenizers that ignore case, or that always part a word from the full stop after
 difference between some spellings.  For them, texts are first brought to one spelling, which
 leaves fewer different words.
 
-Workers keep their chunks from task to task, up to a fixed number.  Nothing is shuffled.
+Workers keep words and chunks from task to task, up to a fixed number; words that many texts share
+stay longest.  Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
-from itertools import pairwise, product
+from itertools import compress, pairwise, product
 from zlib import crc32
 
 import numpy as np
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from tokenizers import Tokenizer
 
-from sievecraft.llm.rows import packed
+from sievecraft.llm.rows import kept_in_worker, packed
 from sievecraft.sources.tables import read_table
 
 CHUNK_WORDS = 128
@@ -48,7 +49,7 @@ Piece = tuple[int, str, str]  # number of ids, the ids in decimal, the decoded t
 class ChunkEncoder:
     """Encodes texts piece by piece, to the same ids as the tokenizer gives for whole texts."""
 
-    MOST_WORDS, MOST_CHUNKS, MOST_JOINS = 300_000, 10_000, 200_000
+    MOST_WORDS, MOST_CHUNKS, MOST_JOINS = 250_000, 5_000, 50_000
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_padding()
@@ -59,6 +60,7 @@ class ChunkEncoder:
         self.ids: list[str] = []
         self.decoded: list[str] = []
         self.hashes = np.zeros(self.MOST_WORDS, np.uint32)
+        self.uses = np.zeros(self.MOST_WORDS, np.int32)  # calls of learn() that asked for the word
         self.words: dict[bytes, int] = {}
         self.chunks: dict[bytes, Piece] = {}
         self.joins: dict[tuple[bytes, bytes], bool] = {}
@@ -101,13 +103,24 @@ class ChunkEncoder:
 
     def _agree(self, a: bytes, b: bytes) -> bool:
         """Whether two words have the same ids together as apart."""
-        if (a, b) not in self.joins:
-            if len(self.joins) >= self.MOST_JOINS:
-                self.joins.clear()
-            apart_a, apart_b, both = (x.ids for x in self.tokenizer.encode_batch_fast(
-                [a.decode(), b.decode(), (a + self.glue + b).decode()], add_special_tokens=False))
-            self.joins[a, b] = apart_a + apart_b == both
-        return self.joins[a, b]
+        apart_a, apart_b, both = (x.ids for x in self.tokenizer.encode_batch_fast(
+            [a.decode(), b.decode(), (a + self.glue + b).decode()], add_special_tokens=False))
+        return apart_a + apart_b == both
+
+    def _joins(self, pairs: list[tuple[bytes, bytes]]) -> list[bool]:
+        """Whether the words of each pair have the same ids together as apart; all new pairs are encoded in one go."""
+        new = [p for p in dict.fromkeys(pairs) if p not in self.joins]
+        if len(self.joins) + len(new) > self.MOST_JOINS:
+            self.joins.clear()
+            new = list(dict.fromkeys(pairs))
+        if self.words_stand_alone and new:
+            together = self.tokenizer.encode_batch_fast([(a + self.glue + b).decode() for a, b in new], add_special_tokens=False)
+            for (a, b), both in zip(new, together):
+                apart = " ".join(filter(None, (self.ids[self.words[a]], self.ids[self.words[b]])))
+                self.joins[a, b] = apart == " ".join(map(str, both.ids))
+        else:
+            self.joins.update({p: self._agree(*p) for p in new})
+        return [self.joins[p] for p in pairs]
 
     def _encoded_words(self, words: list[str]) -> list[Piece]:
         """The pieces of single words; words of letters alone are encoded together where their ends can be told."""
@@ -126,16 +139,29 @@ class ChunkEncoder:
         pieces.update(zip(rest, self._encoded(rest)))
         return [pieces[w] for w in words]
 
+    def _forget(self) -> None:
+        """Keep the words that were asked for most often, at most half of the room, and no chunks."""
+        uses = self.uses[: len(self.ids)]
+        least = max(2, np.partition(uses, -self.MOST_WORDS // 2)[-self.MOST_WORDS // 2] + 1 if len(uses) > self.MOST_WORDS // 2 else 2)
+        kept = np.nonzero(uses >= least)[0]
+        places = {int(old): new for new, old in enumerate(kept)}
+        self.words = {w: places[i] for w, i in self.words.items() if i in places}
+        self.ids, self.decoded = ([known[i] for i in kept] for known in (self.ids, self.decoded))
+        for known in (self.lengths, self.hashes, self.uses):
+            known[: len(kept)] = known[kept]
+        self.uses //= 2
+        self.chunks.clear()
+
     def learn(self, words: set[bytes]) -> None:
         """Encode the words that are new, after making room for them."""
         new = words.difference(self.words)
         if len(self.words) + len(new) > self.MOST_WORDS:
-            for known in (self.words, self.ids, self.decoded, self.chunks):
-                known.clear()
-            new = words
+            self._forget()
+            new = words.difference(self.words)
+        self.uses[[self.words[w] for w in words.difference(new)]] += 1
+        if (more := len(self.words) + len(new) - len(self.hashes)) > 0:
+            self.lengths, self.hashes, self.uses = (np.pad(known, (0, more)) for known in (self.lengths, self.hashes, self.uses))
         ordered = list(new)
-        if len(ordered) > len(self.hashes):
-            self.hashes, self.lengths = np.zeros(len(ordered), np.uint32), np.zeros(len(ordered), np.int32)
         for i in range(0, len(ordered), 10_000):
             part = ordered[i : i + 10_000]
             start = len(self.ids)
@@ -145,6 +171,7 @@ class ChunkEncoder:
             self.decoded += [p[2] for p in pieces]
             self.words.update(zip(part, range(start, start + len(part))))
             self.hashes[start : start + len(part)] = [crc32(w) for w in part]
+            self.uses[start : start + len(part)] = 1
 
     def _chunk(self, words: list[bytes], places: np.ndarray) -> Piece:
         key = places.tobytes()
@@ -171,20 +198,11 @@ class ChunkEncoder:
         cuts = [0, *(np.nonzero(rolled % CHUNK_WORDS == 0)[0] + 1).tolist()]
         cuts = [*cuts, len(words)] if cuts[-1] < len(words) else cuts
         # A join that changes the ids is no join: its two chunks are encoded as one.
-        cuts = [0, *[c for c in cuts[1:-1] if self._agree(words[c - 1], words[c])], len(words)]
+        inner = cuts[1:-1]
+        cuts = [0, *compress(inner, self._joins([(words[c - 1], words[c]) for c in inner])), len(words)]
         return [p for a, b in pairwise(cuts) if (p := self._chunk(words[a:b], places[a:b]))[0]]
 
 
-_encoders: dict[str, ChunkEncoder] = {}
-
-
-def encoder_for(path: str, definition: str) -> ChunkEncoder:
-    """This worker's encoder for a tokenizer file."""
-    if path not in _encoders:
-        _encoders[path] = ChunkEncoder(Tokenizer.from_str(definition))
-    return _encoders[path]
-
-
 def encode_documents(docs: DataFrame, tokenizer_file: str, keep_ids: bool = False) -> DataFrame:
     """Token ids of every row's whole text and the text that they decode to, as digests or in full.
 
@@ -199,7 +217,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, keep_ids: bool = Fals
 
     @pandas_udf(kind)
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = encoder_for(tokenizer_file, shared.value)
+        encoder = kept_in_worker(tokenizer_file, lambda: ChunkEncoder(Tokenizer.from_str(shared.value)))
         for texts in batches:
             # A few texts at a time: their ids as arrays are much larger than the texts.
             for i in range(0, len(texts), 500):

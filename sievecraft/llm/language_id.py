@@ -11,6 +11,7 @@ keeps a bounded number of words per language; everything else covers all rows.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from sievecraft.llm.rows import fold, packed
+from sievecraft.llm.rows import fold, kept_in_worker, packed
 from sievecraft.sources.tables import materialize, read_table
 
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -119,11 +120,11 @@ def identify(docs: DataFrame, model: dict) -> DataFrame:
     has learned no language.  Ties go to the first language by name.  Repeated rows are answered
     each; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared, name = docs.sparkSession.sparkContext.broadcast(model), f"languages-{uuid.uuid4().hex}"
 
     @pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        langs, scores = shared.value["langs"], WordScores(shared.value)
+        langs, scores = shared.value["langs"], kept_in_worker(name, lambda: WordScores(shared.value))
         for texts in batches:
             out = []
             for text in texts:
@@ -141,17 +142,18 @@ def identify(docs: DataFrame, model: dict) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame) -> DataFrame:
-    """``docs`` without texts in no language (null, or without any letter), columns unchanged.
+    """``docs`` without texts in no language (null, or without any letter); a missing lang becomes the predicted one.
 
     The model learns from the labelled rows of ``docs``.  Without any, no language can be told, and
-    every text with a letter stays.
+    every text with a letter stays as it is.
     """
     model = fit_languages(docs.select("doc_id", "text", "lang"))
     rows = packed(docs)
     if not model["langs"]:
         return rows.where(F.col("row.text").rlike(r"\p{L}")).select("row.*")
     judged = identify(rows.select(F.col("row").alias("doc_id"), F.col("row.text").alias("text")), model)
-    return judged.where(F.col("lang_pred") != UNKNOWN).select("doc_id.*")
+    told = judged.where(F.col("lang_pred") != UNKNOWN)
+    return told.select(F.col("doc_id").withField("lang", F.coalesce("doc_id.lang", "lang_pred")).alias("row")).select("row.*")
 
 
 def language_id_job(spark: SparkSession, base_dir: str) -> DataFrame:

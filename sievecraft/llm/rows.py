@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Hashable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,3 +51,17 @@ def numbered(rows: DataFrame, keys: list[str], mark: str, parts: int = 1024, tie
     return dealt.withColumn("inside", inside).join(starts, [*keys, "part"]).withColumn(
         "place", F.col("start") + F.col("inside") - 1
     ).drop("part", "inside", "start")
+
+
+_kept: dict = {}
+
+
+def kept_in_worker(key: Hashable, make: Callable):
+    """What ``make`` returns, kept by this worker for its next tasks until another key is asked for.
+
+    A worker serves one job after the other, so it never holds the caches of two operators.
+    """
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]

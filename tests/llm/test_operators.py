@@ -281,3 +281,24 @@ def test_folds_follow_the_checksum_of_the_id(spark):
 
     rows = spark.range(50).select("id", fold(F.col("id"), 7).alias("f")).collect()
     assert all(r.f == crc32(str(r.id).encode()) % 7 for r in rows)
+
+
+def test_a_full_word_cache_keeps_the_frequent_words_and_the_same_ids():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoder, rng = bpe.ChunkEncoder(tokenizer), random.Random(10)
+    encoder.MOST_WORDS, encoder.MOST_JOINS = 1000, 20
+    for _ in range(30):
+        texts = [" ".join(rng.choice(["often", "seen,", f"w{rng.randrange(10**6)}", f"É{rng.randrange(99)}."]) for _ in range(400)) for _ in range(3)]
+        parts = [encoder.split(t) for t in texts]
+        encoder.learn(set().union(*parts))
+        for text, words in zip(texts, parts):
+            ids = tokenizer.encode(text, add_special_tokens=False).ids
+            assert " ".join(p[1] for p in encoder.encode(words)) == " ".join(map(str, ids))
+    assert b"often" in encoder.words and len(encoder.words) <= 1600
+
+
+def test_a_missing_language_is_filled_with_the_predicted_one(spark):
+    docs = table(spark, ["the weather and the feather"] * 5 + ["der schlüssel und die schwester"] * 5 + ["die schwester", "12"], lang={
+        **{i: "de" for i in range(5, 10)}, 10: None, 11: "en"})
+    kept = {r.doc_id: r.lang for r in language_id.drop_unidentified(docs).collect()}
+    assert kept == {**{i: "en" for i in range(5)}, **{i: "de" for i in range(5, 11)}}
