@@ -15,10 +15,10 @@ import uuid
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 from sievecraft.llm.rows import fold, kept_in_worker, packed
 from sievecraft.sources.tables import materialize, read_table
@@ -122,13 +122,13 @@ def identify(docs: DataFrame, model: dict) -> DataFrame:
     """
     shared, name = docs.sparkSession.sparkContext.broadcast(model), f"languages-{uuid.uuid4().hex}"
 
-    @pandas_udf("lang_pred string, score double")
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @arrow_udf("lang_pred string, score double")
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         langs, scores = shared.value["langs"], kept_in_worker(name, lambda: WordScores(shared.value))
         for texts in batches:
             out = []
             for text in texts:
-                words = LETTERS.findall((text or "").lower())
+                words = LETTERS.findall((text.as_py() or "").lower())
                 # Numbers such as "²" are word characters, but no letters.
                 if not langs or not any(c.isalpha() for w in words for c in w):
                     out.append((UNKNOWN, 0.0))
@@ -136,9 +136,12 @@ def identify(docs: DataFrame, model: dict) -> DataFrame:
                 total = scores.total(words)
                 best = int(total.argmax())
                 out.append((langs[best], float(1 / np.exp(total - total[best]).sum())))
-            yield pd.DataFrame(out, columns=["lang_pred", "score"])
+            yield pa.StructArray.from_arrays(
+                [pa.array([r[0] for r in out], pa.string()), pa.array([r[1] for r in out], pa.float64())], ["lang_pred", "score"]
+            )
 
-    return docs.select("doc_id", predict("text").alias("p")).select("doc_id", "p.*")
+    # Marked so that a filter on the prediction does not make Spark predict twice.
+    return docs.select("doc_id", predict.asNondeterministic()("text").alias("p")).select("doc_id", "p.*")
 
 
 def drop_unidentified(docs: DataFrame) -> DataFrame:

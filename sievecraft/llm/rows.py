@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Hashable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,12 +59,22 @@ def numbered(rows: DataFrame, keys: list[str], mark: str, parts: int = 1024, tie
 _kept: dict = {}
 
 
+def _give_memory_back() -> None:
+    """Return freed memory to the system, which a C library may otherwise hold on to for the worker's life."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def kept_in_worker(key: Hashable, make: Callable):
     """What ``make`` returns, kept by this worker for its next tasks until another key is asked for.
 
     A worker serves one job after the other, so it never holds the caches of two operators.
     """
     if key not in _kept:
-        _kept.clear()
+        if _kept:
+            _kept.clear()
+            _give_memory_back()
         _kept[key] = make()
     return _kept[key]
