@@ -11,27 +11,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sievecraft.config import UNCATEGORIZED
+from sievecraft.functions.keywords import keywords_in
 from sievecraft.operators.config_tables import constant, taxonomy_map
 
 
 def category_scores(content: Column, taxonomy: dict[str, list[str]]) -> Column:
-    """array<struct<score, category>> with the score of every category."""
-    listed = constant(
-        [{"category": c, "keywords": k} for c, k in taxonomy.items()], "array<struct<category: string, keywords: array<string>>>"
-    )
-
-    def scores(text: Column) -> Column:
-        return F.transform(listed, lambda c: F.struct(
-            F.size(F.filter(c["keywords"], lambda k: F.contains(text, k))).alias("score"), c["category"].alias("category")
+    """array<struct<score, category>> with the categories that have a keyword in ``content``."""
+    categories: dict[str, list[str]] = {}
+    for category, keywords in taxonomy.items():
+        for k in dict.fromkeys(keywords):
+            categories.setdefault(k, []).append(category)
+    listed = constant(list(categories.values()), "array<array<string>>")
+    hits = F.flatten(F.transform(keywords_in(content, list(categories)), lambda k: F.get(listed, k)))
+
+    def counted(names: Column) -> Column:
+        return F.transform(F.array_distinct(names), lambda c: F.struct(
+            F.size(F.filter(names, lambda n: n == c)).alias("score"), c.alias("category")
         ))
 
-    # The one-element array binds the content once for all keywords.
-    return F.transform(F.array(F.coalesce(content, F.lit(""))), scores)[0]
+    # The one-element array binds the hits once for all categories.
+    return F.transform(F.array(hits), counted)[0]
 
 
 def classify_expr(content: Column, taxonomy: dict[str, list[str]]) -> Column:
-    best = F.array_max(category_scores(content, taxonomy))
-    return F.when(best["score"] > 0, best["category"]).otherwise(F.lit(UNCATEGORIZED))
+    return F.coalesce(F.array_max(category_scores(content, taxonomy))["category"], F.lit(UNCATEGORIZED))
 
 
 def classify(df: DataFrame, taxonomy: DataFrame, *, content_col: str = "content", out_col: str = "category") -> DataFrame:
@@ -41,5 +44,8 @@ def classify(df: DataFrame, taxonomy: DataFrame, *, content_col: str = "content"
 
 def score_rows(df: DataFrame, taxonomy: DataFrame, *, content_col: str = "content") -> DataFrame:
     """One row per input row and taxonomy category, with its keyword score."""
-    scored = df.withColumn("_s", F.explode(category_scores(F.col(content_col), taxonomy_map(taxonomy))))
-    return scored.select(*df.columns, F.col("_s.category").alias("category_name"), F.col("_s.score").alias("score"))
+    listed = taxonomy_map(taxonomy)
+    scored = df.withColumn("_found", category_scores(F.col(content_col), listed))
+    rows = scored.withColumn("_c", F.explode(constant(list(listed), "array<string>")))
+    score = F.get(F.filter("_found", lambda s: s["category"] == F.col("_c")), F.lit(0))["score"]
+    return rows.select(*df.columns, F.col("_c").alias("category_name"), F.coalesce(score, F.lit(0)).alias("score"))

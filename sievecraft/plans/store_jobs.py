@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sievecraft.config import UNCATEGORIZED, CurationConfig
+from sievecraft.functions.keywords import keywords_in
 from sievecraft.functions.urls import strip_fragment
 from sievecraft.operators import store as S
 from sievecraft.operators.classify import classify, score_rows
@@ -69,11 +70,10 @@ def classify_articles_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def keyword_hit_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per (category, keyword): stored articles whose content contains the keyword."""
     taxonomy = read_table(spark, base_dir, "topic_keywords").select("category", "keyword").dropna().distinct()
-    words = constant(sorted({r["keyword"] for r in taxonomy.select("keyword").collect()}), "array<string>")
-    content = F.coalesce(F.col("content"), F.lit(""))
-    found = read_table(spark, base_dir, "articles").select(
-        F.explode(F.filter(words, lambda k: F.contains(content, k))).alias("keyword")
-    ).groupBy("keyword").agg(F.count(F.lit(1)).alias("n"))
+    words = sorted({r["keyword"] for r in taxonomy.select("keyword").collect()})
+    articles = spread(read_table(spark, base_dir, "articles").select("url", "content"), "url")
+    found = articles.select(F.explode(keywords_in(F.col("content"), words)).alias("k")).groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+    found = found.select(F.get(constant(words, "array<string>"), F.col("k")).alias("keyword"), "n")
     return taxonomy.join(found, "keyword", "left").select("category", "keyword", F.coalesce("n", F.lit(0)).alias("n_articles"))
 
 

@@ -1,12 +1,17 @@
 """Taxonomies and allow-lists of any length, against known answers."""
 
+import random
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
+from sievecraft.functions.keywords import keywords_in
 from sievecraft.operators.classify import classify, score_rows
 from sievecraft.operators.links import admits
 from sievecraft.operators.quality import suffix_passes, with_source_gate
 from sievecraft.plans import store_jobs
+from sievecraft.sources.tables import materialize
 
 
 @pytest.mark.parametrize("n", [10, 1500, 10_000])
@@ -24,6 +29,31 @@ def test_keywords(spark, tmp_out, n):
     assert len(counts) == n and counts["<1>"] == 2 and counts["<3>"] == 0
 
 
+def test_overlapping_keywords_equal_plain_search(spark):
+    rng = random.Random(7)
+    words = sorted({"".join(rng.choices("abé ", k=rng.randrange(6))) for _ in range(300)})
+    texts = ["".join(rng.choices("abé x", k=rng.randrange(80))) for _ in range(200)] + ["", None]
+    found = spark.createDataFrame(list(enumerate(texts)), "i int, t string").select("i", keywords_in(F.col("t"), words).alias("k")).collect()
+    for r in found:
+        text = texts[r.i]
+        assert sorted(words[k] for k in r.k) == ([] if text is None else [w for w in words if w in text])
+
+
+def test_many_keywords_cost_little_more_than_few(spark):
+    """Thousands of keywords take less than three times as long as thirty, not a thousand times."""
+    texts = spark.range(4000).select(F.array_join(F.transform(F.sequence(F.lit(1), F.lit(400)), lambda i: F.hash("id", i).cast("string")), " ").alias("t"))
+    texts = materialize(texts.repartition(4), "texts")
+
+    def seconds(n):
+        found = texts.select(F.size(keywords_in(F.col("t"), [f"{i:x}key{i}" for i in range(n)])).alias("n"))
+        start = time.perf_counter()
+        found.agg(F.sum("n")).collect()
+        return time.perf_counter() - start
+
+    seconds(30)
+    assert min(seconds(50_000) for _ in range(3)) < 3 * min(seconds(30) for _ in range(3)) + 0.5
+
+
 @pytest.mark.parametrize("n", [10, 1500, 10_000])
 def test_domains(spark, n):
     domains = [f"d{i}.test" for i in range(n)]
