@@ -4,8 +4,10 @@ Markup is handled the way an HTML5 tokenizer sees it, in one left-to-right regex
 comments, doctype and other bogus comments, and the raw-text elements script and style
 are removed first (whichever starts first wins, so markup inside a script string never
 becomes a tag and a script inside a comment never runs).  Tags are then dropped; a '>'
-inside a quoted attribute value does not end a tag.  Character references are decoded by
-a small Arrow-batched helper, since Spark has no HTML entity table.
+inside a quoted attribute value does not end a tag.  Title and links are read from one array of
+the page's tags, so what looks like either inside an attribute or a text-only element is neither.
+Character references are decoded by a small Arrow-batched helper, since Spark has no HTML entity
+table.
 """
 
 from __future__ import annotations
@@ -36,17 +38,22 @@ _RAWTEXT = (
 )
 # Comments, bogus comments, scripts and styles, matched in document order.
 # Complete tags are matched along with them and kept ($2), so that what looks like markup inside
-# an attribute value stays there; so is the whole of a title or textarea, whose content is text.
+# an attribute value stays there; so is the whole of an element whose content is text only.
 _TAG = r"</?[A-Za-z][^\t\n\f\r />]*+" + _ATTRS + r">"
-_ESCAPABLE = r"<(title|textarea)(?=[\t\n\f\r />])" + _ATTRS + r">"
+_LITERAL = "iframe|noembed|noframes|xmp"  # text-only elements that have no character references either
+_ESCAPABLE = r"<(title|textarea|" + _LITERAL + r")(?=[\t\n\f\r />])" + _ATTRS + r">"
 HIDDEN_RE = (
     "(?is)" + _RAWTEXT + "|(" + _ESCAPABLE + r".*?(?:</\3(?=[\t\n\f\r />])[^>]*+>|\z)|" + _TAG + ")|" + _COMMENT + "|" + _BOGUS
 )
-# Tags to drop from the text; the content of a title or textarea ($2) stays as it is.
+# Tags to drop from the text; the content of text-only elements ($2) stays as it is.
 TAG_RE = "(?is)" + _ESCAPABLE + r"(.*?)(?:</\1(?=[\t\n\f\r />])[^>]*+>|\z)|" + _TAG + r"|<[A-Za-z][^>]*+\z"
 # Whitespace before the head opens is dropped by the parser.
 LEADING_RE = r"(?i)^[\t\n\f\r ]*+(<html(?=[\t\n\f\r />])" + _ATTRS + r">)?[\t\n\f\r ]*+"
-TITLE_RE = r"(?is)<title(?=[\t\n\f\r />])" + _ATTRS + r">(.*?)(?:</title(?=[\t\n\f\r />])|\z)"
+TITLE_RE = r"(?is)^<title(?=[\t\n\f\r />])" + _ATTRS + r">(.*?)(?:</title(?=[\t\n\f\r />])|\z)"
+# Each '&' in an element without character references: the first after its tag, or after the last one found.
+LITERAL_AMPERSAND_RE = (
+    r"(?is)((?:\G(?!\A)|<(?:" + _LITERAL + r")(?=[\t\n\f\r />])" + _ATTRS + r">)(?:(?!</(?:" + _LITERAL + r"))[^&])*+)&"
+)
 ANCHOR_RE = r"(?is)^<a(?=[\t\n\f\r />])" + _ATTRS + r">"
 # One attribute of a tag: its name, then a double-quoted, single-quoted or bare value.
 ATTR_RE = (
@@ -65,23 +72,31 @@ def visible_markup(html: Column) -> Column:
     return F.regexp_replace(preprocess(html), HIDDEN_RE, "$2")
 
 
+def elements_of(visible: Column) -> Column:
+    """All tags of ``visible`` in order; text-only elements are there as a whole."""
+    return F.regexp_extract_all(visible, F.lit(TAG_RE), 0)
+
+
 def raw_text_markup(visible: Column) -> Column:
     """Text nodes of ``visible`` concatenated, with character references still encoded."""
-    body = F.regexp_replace(visible, LEADING_RE, "$1")
+    # An '&' that starts no character reference is written as one here, as all are decoded later.
+    literal = F.when(visible.rlike(f"(?i)<(?:{_LITERAL})"), F.regexp_replace(visible, LITERAL_AMPERSAND_RE, "$1&amp;")).otherwise(visible)
+    body = F.regexp_replace(literal, LEADING_RE, "$1")
     return F.regexp_replace(F.regexp_replace(body, TAG_RE, "$2"), "\u0000", "")
 
 
-def title_markup(visible: Column) -> Column:
+def title_markup(elements: Column) -> Column:
     """Raw text of the first title element, NULL when there is none."""
-    return F.when(visible.rlike(r"(?i)<title(?=[\t\n\f\r />])"), F.regexp_extract(visible, TITLE_RE, 1))
+    titles = F.filter(elements, lambda t: F.rlike(t, F.lit(r"(?i)^<title(?=[\t\n\f\r />])")))
+    return F.regexp_extract(F.get(titles, F.lit(0)), TITLE_RE, 1)
 
 
-def anchor_hrefs_markup(visible: Column) -> Column:
+def anchor_hrefs_markup(elements: Column) -> Column:
     """The raw value of the first href attribute of every anchor start tag ('' if none).
 
     Staged transforms, so that each tag's attribute list is scanned once per group.
     """
-    tags = F.filter(F.regexp_extract_all(visible, F.lit(TAG_RE), 0), lambda t: F.rlike(t, F.lit(ANCHOR_RE)))
+    tags = F.filter(elements, lambda t: F.rlike(t, F.lit(ANCHOR_RE)))
     bodies = F.transform(tags, lambda t: F.regexp_replace(t, r"^<[Aa]|>$", ""))
     attrs = F.transform(bodies, lambda b: F.struct(*[
         F.regexp_extract_all(b, F.lit(ATTR_RE), g).alias(f"g{g}") for g in (1, 2, 3, 4)

@@ -15,15 +15,15 @@ from sievecraft.functions.urls import resolve_array, strip_fragment, url_host, u
 from sievecraft.operators.config_tables import constant
 
 
-def href_array(visible: Column) -> Column:
+def href_array(elements: Column) -> Column:
     """Distinct, decoded, non-empty href values of the anchors of a page."""
-    raw = F.filter(H.anchor_hrefs_markup(visible), lambda h: h != "")
+    raw = F.filter(H.anchor_hrefs_markup(elements), lambda h: h != "")
     return F.array_distinct(H.decode_attribute_array(raw))
 
 
 def with_hrefs(pages: DataFrame, out: str = "hrefs") -> DataFrame:
-    """Add the href array of each page row that has ``_visible`` markup."""
-    return pages.withColumn(out, F.coalesce(href_array(F.col("_visible")), F.array().cast("array<string>")))
+    """Add the href array of each page row that has ``_elements``."""
+    return pages.withColumn(out, F.coalesce(href_array(F.col("_elements")), F.array().cast("array<string>")))
 
 
 def with_base(df: DataFrame, url_col: str = "url") -> DataFrame:

@@ -27,13 +27,13 @@ def collapse_repeats(df: DataFrame) -> DataFrame:
 
 
 def with_markup(df: DataFrame) -> DataFrame:
-    """Add ``_visible``: the HTML without comments, doctype, scripts and styles."""
-    return df.withColumn("_visible", H.visible_markup(F.col("html")))
+    """Add ``_visible``, the HTML without comments, doctype, scripts and styles, and ``_elements``, its tags."""
+    return df.withColumn("_visible", H.visible_markup(F.col("html"))).withColumn("_elements", H.elements_of(F.col("_visible")))
 
 
 def with_title(df: DataFrame, out: str = "title") -> DataFrame:
     raw = F.when(is_pdf(F.col("url")) | F.col("html").isNull(), F.lit("")).otherwise(
-        F.coalesce(H.title_markup(F.col("_visible")), F.lit(""))
+        F.coalesce(H.title_markup(F.col("_elements")), F.lit(""))
     )
     return df.withColumn(out, strip_ws(H.decode_text(raw)))
 
@@ -63,7 +63,7 @@ def page_features(fetches: DataFrame, *, keep: tuple[str, ...] = (), links: bool
     if links:
         from sievecraft.operators.links import href_array
 
-        df = df.withColumn("hrefs", F.when(F.col("ok") & F.col("html").isNotNull(), href_array(F.col("_visible"))).otherwise(
+        df = df.withColumn("hrefs", F.when(F.col("ok") & F.col("html").isNotNull(), href_array(F.col("_elements"))).otherwise(
             F.array().cast("array<string>")))
         keep = tuple(keep) + ("hrefs",)
     cols = [

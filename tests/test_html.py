@@ -24,13 +24,18 @@ CASES = [
     ("<style>p > a { x: 1 }</style><p>s</p><a href=\"/a\"></a><a href=\"/a\">dup</a>", "", "sdup", ["/a"]),
     ("<p>x</p><div", "", "x", []),
     ("a < b and c > d", "", "a < b and c > d", []),
+    ('<meta content="<title>fake</title>"><title>real</title>', "real", "real", []),
+    ("<textarea><title>fake</title></textarea><title>real</title>", "real", "<title>fake</title>real", []),
+    ('<meta content="<title>fake</title>">x', "", "x", []),
+    ('<iframe><a href="/x">y</a></iframe><a href="/z">z</a>', "", '<a href="/x">y</a>z', ["/z"]),
+    ("<xmp>a &amp; <b>b</b> &lt;</xmp> &amp; <noembed>&copy;</noembed>&copy;", "", "a &amp; <b>b</b> &lt; & &copy;©", []),
 ]
 
 
 @pytest.mark.parametrize("html, title, text, hrefs", CASES)
 def test_edge_cases(spark, html, title, text, hrefs):
     df = spark.createDataFrame([("https://h.example/p", html)], "url string, html string")
-    df = with_raw_text(with_title(with_markup(df))).withColumn("hrefs", F.array_sort(href_array(F.col("_visible"))))
+    df = with_raw_text(with_title(with_markup(df))).withColumn("hrefs", F.array_sort(href_array(F.col("_elements"))))
     r = df.collect()[0]
     assert (r.title, r.raw_text, list(r.hrefs)) == (title, text, sorted(hrefs))
 
@@ -85,6 +90,6 @@ def test_extract_links_match_parser(spark, base_dir):
 def test_markup_in_attributes_and_titles_is_text(spark, html, text, title, hrefs):
     seen = H.visible_markup(F.col("h"))
     row = spark.createDataFrame([(html,)], "h string").select(
-        H.raw_text_markup(seen).alias("text"), H.title_markup(seen).alias("title"), H.anchor_hrefs_markup(seen).alias("hrefs")
+        H.raw_text_markup(seen).alias("text"), H.title_markup(H.elements_of(seen)).alias("title"), H.anchor_hrefs_markup(H.elements_of(seen)).alias("hrefs")
     ).first()
     assert (row.text, row.title, row.hrefs) == (text, title, hrefs)
