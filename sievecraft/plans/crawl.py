@@ -34,7 +34,7 @@ from sievecraft.operators.ranking import rank_within
 from sievecraft.plans.curate import analysed_pages
 from sievecraft.plans.frontier_jobs import latest_fetch, only_fetches
 from sievecraft.sources import versioned as V
-from sievecraft.sources.tables import ARTICLES, PENDING_URLS, VISITED_URLS, materialize, read_table, scratch_dir, spread
+from sievecraft.sources.tables import ARTICLES, PENDING_URLS, VISITED_URLS, materialize, materialize_bucketed, read_table, scratch_dir, spread
 
 ATTEMPTS = T.StructType([
     T.StructField("queue_id", T.LongType()),
@@ -263,10 +263,10 @@ def crawl_inputs(spark: SparkSession, base_dir: str) -> CrawlInputs:
     )
 
 
-def build_page_table(spark: SparkSession, inputs: CrawlInputs, folder: str, config: CurationConfig) -> DataFrame:
-    """Materialise the page table once under ``folder``; waves read it from there."""
+def build_page_table(inputs: CrawlInputs, config: CurationConfig) -> DataFrame:
+    """Write the page table once, bucketed by the key that every wave joins it on, so waves never move it."""
     domains = domain_list(inputs.domains)
-    return materialize(page_table(inputs.fetches, inputs.taxonomy, inputs.profile, domains, config), "crawl_pages")
+    return materialize_bucketed(page_table(inputs.fetches, inputs.taxonomy, inputs.profile, domains, config), "crawl_pages", "fetch_key")
 
 
 def crawl_from_seeds(spark: SparkSession, inputs: CrawlInputs, root: str, *,
@@ -282,7 +282,7 @@ def crawl_from_seeds(spark: SparkSession, inputs: CrawlInputs, root: str, *,
         seeds = FR.seed_frontier(inputs.start_urls, empty_visited)
         state.commit(0, frontier=seeds.select(F.col("position").alias("queue_id"), "url", "depth"))
     if pages is None:
-        pages = build_page_table(spark, inputs, root, config)
+        pages = build_page_table(inputs, config)
     return run_waves(spark, state, pages, inputs.domains, config=config, mirror=mirror)
 
 
@@ -298,7 +298,7 @@ def resume_crawl(spark: SparkSession, inputs: CrawlInputs, pending: DataFrame, v
         merged = FR.merge_frontier(pending, seeds)
         first = FR.drop_visited(merged, visited).select(F.col("rank").alias("queue_id"), "url", "depth")
         state.commit(0, frontier=first, visited_new=visited, articles_new=articles, attempts=None)
-    pages = build_page_table(spark, inputs, root, config)
+    pages = build_page_table(inputs, config)
     return run_waves(spark, state, pages, inputs.domains, config=config)
 
 
@@ -346,7 +346,7 @@ def seed_yield(attempts: DataFrame, pages: DataFrame, max_depth: int) -> DataFra
 def crawl_seed_yield_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many pages a whole crawl tried and stored thanks to each start URL."""
     root, inputs, config = scratch_dir(spark, "crawl_seed_yield"), crawl_inputs(spark, base_dir), CurationConfig()
-    pages = build_page_table(spark, inputs, root, config)
+    pages = build_page_table(inputs, config)
     crawl_from_seeds(spark, inputs, root, config=config, pages=pages)
     return seed_yield(attempts_of(CrawlState(spark, root)), pages, config.max_depth)
 

@@ -173,3 +173,15 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     path = scratch_dir(spark, job)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def materialize_bucketed(df: DataFrame, job: str, key: str) -> DataFrame:
+    """``materialize`` as a table bucketed and sorted by ``key``, which later joins on it don't move.
+
+    There is a bucket for each shuffle partition, so the other side of a join is dealt to fit.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"{job.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
+    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).option("path", scratch_dir(spark, job)).saveAsTable(name)
+    return spark.table(name)

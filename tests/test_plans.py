@@ -3,7 +3,11 @@ row-at-a-time Python, no cartesian products."""
 
 import re
 
-from sievecraft.plans import curate, page_jobs, reports
+from pyspark.sql import functions as F
+
+from sievecraft.config import CurationConfig
+from sievecraft.plans import crawl, curate, page_jobs, reports
+from sievecraft.sources.tables import read_table
 
 
 def _plan(df):
@@ -39,3 +43,23 @@ def test_filters_pushed_to_scan(spark, sf001):
 def test_link_graph_has_no_theta_join(spark, sf001):
     plan = _plan(reports.link_graph_job(spark, sf001))
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_crawl_waves_do_not_move_the_page_table(spark, sf001):
+    inputs = crawl.crawl_inputs(spark, sf001)
+    pages = crawl.build_page_table(inputs, CurationConfig())
+    wave = read_table(spark, sf001, "pending_urls")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        verdicts = crawl.gate_wave(wave, pages, inputs.domains, read_table(spark, sf001, "articles"), CurationConfig())
+        facts = _plan(verdicts)
+        text = _plan(wave.withColumn("fetch_key", F.col("url")).join(pages.select("fetch_key", "content"), "fetch_key"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    for plan in (facts, text):
+        scans = [ln for ln in plan.splitlines() if "FileScan parquet" in ln and "crawl_pages" in ln]
+        assert scans and all("Bucketed: true" in ln for ln in scans)
+        # The wave is dealt to fit the buckets; nothing else is exchanged by the key.  The gate reads the wave twice.
+        joins = plan.count("SortMergeJoin [fetch_key")
+        assert joins and plan.count("Exchange hashpartitioning(fetch_key") == joins
