@@ -102,6 +102,13 @@ def discover_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {n: read_table(spark, folder, n) for n in names}
 
 
+def catalog_tables(spark: SparkSession, database: str) -> dict[str, DataFrame]:
+    """Every table of a database by name; views, temporary ones included, are left out."""
+    found = spark.catalog.listTables(f"`{database}`")
+    names = [t.name for t in found if not t.isTemporary and t.tableType != "VIEW"]
+    return {n: spark.table(f"`{database}`.`{n}`") for n in sorted(names)}
+
+
 def category_tables(spark: SparkSession, base_dir: str, names=CATEGORISED_TABLES) -> dict[str, DataFrame]:
     return {n: read_table(spark, base_dir, n) for n in names}
 
@@ -121,14 +128,20 @@ def split_tables(
             continue
         used[name] = col
         root = split_root(out_dir, name, source)
-        spark = df.sparkSession
-        version = (V.committed_versions(spark, root) or [0])[-1] + 1
-        attempt = V.new_attempt(root, version)
+        attempt = V.new_attempt(root, 1)
         write_shards(shard_rows(df, col), attempt)
-        V.commit(spark, root, version, attempt)
+        commit_next(df.sparkSession, root, attempt)
     return used
 
 
+def commit_next(spark: SparkSession, root: str, attempt: str) -> int:
+    """Commit ``attempt`` as the next free version under ``root``, however many other runs commit meanwhile."""
+    version = (V.committed_versions(spark, root) or [0])[-1] + 1
+    while not V.commit(spark, root, version, attempt):
+        version += 1
+    return version
+
+
 def merge_into_shards(shards: DataFrame, rows: DataFrame, *, seq_col: str = "write_seq") -> DataFrame:
     """``shards`` after ``rows`` (with category_key) were written to them in ``seq_col`` order.
 
@@ -144,6 +157,18 @@ def merge_into_shards(shards: DataFrame, rows: DataFrame, *, seq_col: str = "wri
     return kept.select(*shards.columns).unionByName(fresh.select(*shards.columns))
 
 
+def shard_counts(spark: SparkSession, out_dir: str, used: dict[str, str | None]) -> DataFrame:
+    """table_name, category_column, category_key, n_rows of the tables that ``split_tables`` wrote to ``out_dir``."""
+    counts = spark.createDataFrame([], "table_name string, category_column string, category_key string, n_rows long")
+    for name, column in used.items():
+        # With a schema, as an empty table has no shards to read one from.
+        shards = spark.read.schema("category_key string, shard string").parquet(shard_path(spark, out_dir, name))
+        counts = counts.unionByName(shards.groupBy("category_key").agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(name).alias("table_name"), F.lit(column).cast("string").alias("category_column"), "category_key", "n_rows"
+        ))
+    return counts
+
+
 def split_summary(label_rows_df: DataFrame) -> DataFrame:
     """category (raw label), table_name, n_rows; table_name NULL holds the label's total."""
     g = label_rows_df.rollup(F.col("label").alias("category"), "table_name").agg(
@@ -199,13 +224,17 @@ def split_discovered_tables_job(spark: SparkSession, base_dir: str) -> DataFrame
     tables = discover_tables(spark, base_dir)
     used = split_tables(tables, f"{out}/shards")
     spark.createDataFrame([(n,) for n in tables if n not in used], "table_name string").write.parquet(f"{out}/skipped")
-    counts = spark.createDataFrame([], "table_name string, category_column string, category_key string, n_rows long")
-    for name, column in used.items():
-        shards = spark.read.parquet(shard_path(spark, f"{out}/shards", name))
-        counts = counts.unionByName(shards.groupBy("category_key").agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(name).alias("table_name"), F.lit(column).alias("category_column"), "category_key", "n_rows"
-        ))
-    return counts
+    return shard_counts(spark, f"{out}/shards", used)
+
+
+def split_database(spark: SparkSession, database: str) -> DataFrame:
+    """Split all tables of a database, known by its name only; count each shard's rows.
+
+    Every row of every table is in at least one shard: tables without a category column go whole to
+    'Uncategorized'.
+    """
+    out = scratch_dir(spark, "split_database")
+    return shard_counts(spark, out, split_tables(catalog_tables(spark, database), out, include_noncategory=True))
 
 
 def split_second_source_job(spark: SparkSession, base_dir: str) -> DataFrame:

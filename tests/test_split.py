@@ -3,6 +3,7 @@
 import contextlib
 import json
 import re
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import types as T
 
 from sievecraft.functions.labels import category_key, find_category_column, parse_labels
 from sievecraft.plans import split
+from sievecraft.sources import versioned as V
 
 
 def labels_of(cell) -> list[str]:
@@ -139,3 +141,30 @@ def test_unknown_tables_are_found_and_a_second_source_keeps_the_first_ones_rows(
     assert read() == want
     split.split_tables(tables, f"{tmp_out}/shards", source="b")
     assert read() == want
+
+
+def test_all_tables_of_a_database_are_split_and_no_view(spark, tmp_out):
+    """Table and column names are made up for the test."""
+    database = f"found_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{tmp_out}'")
+    spark.createDataFrame([("a|b", 1), ("b", 2), (None, 3)], "Topics string, `n rows` int").write.saveAsTable(f"{database}.notes")
+    spark.createDataFrame([(1,), (1,)], "x int").write.saveAsTable(f"{database}.plain")
+    spark.createDataFrame([], "x int").write.saveAsTable(f"{database}.empty")
+    spark.sql(f"CREATE VIEW {database}.seen AS SELECT * FROM {database}.notes")
+    spark.range(3).createOrReplaceTempView("passing")
+    rows = {(r.table_name, r.category_column, r.category_key): r.n_rows for r in split.split_database(spark, database).collect()}
+    assert rows == {("notes", "Topics", "a"): 1, ("notes", "Topics", "b"): 2, ("notes", "Topics", "Uncategorized"): 1, ("plain", None, "Uncategorized"): 2}
+    spark.createDataFrame([("new",)], "type string").write.saveAsTable(f"{database}.added")
+    assert split.split_database(spark, database).count() == 5
+
+
+def test_a_version_taken_by_another_run_is_passed_over(spark, tmp_out):
+    first, second = (V.new_attempt(tmp_out, 1) for _ in range(2))
+    assert [split.commit_next(spark, tmp_out, a) for a in (first, second)] == [1, 2]
+    assert V.version_path(spark, tmp_out, 2).endswith(second.rsplit("/", 1)[-1])
+
+
+def test_labels_keep_their_place_in_the_cell(spark):
+    df = spark.createDataFrame([(7, "b, a; b"), (8, None)], "id long, tags string")
+    assert [tuple(r) for r in split.label_rows("t", df, "tags").orderBy("row_id", "pos").collect()] == [
+        ("t", 7, 0, "b"), ("t", 7, 1, "a"), ("t", 7, 2, "b"), ("t", 8, 0, "Uncategorized")]
