@@ -55,3 +55,26 @@ def admitted_only(targets: Column, domains: list[str]) -> Column:
     """The targets whose host contains an allow-listed domain (host parsed once each)."""
     with_host = F.transform(targets, lambda t: F.struct(t.alias("t"), url_host(t).alias("h")))
     return F.transform(F.filter(with_host, lambda x: admits(x["h"], domains)), lambda x: x["t"])
+
+
+# Domains are looked up by so many of their first characters.
+INDEXED = 16
+
+
+def admitted_hosts(hosts: DataFrame, domains: DataFrame) -> DataFrame:
+    """Those of ``hosts`` (host; distinct) that contain any of ``domains`` (domain) as a substring.
+
+    Each host is cut into pieces as long as the indexed beginnings of domains, and the pieces are
+    joined with these.  So no host is compared with every domain, and the list may have any length.
+    """
+    listed = domains.where("domain <> ''").select("domain").distinct().withColumn("piece", F.substring("domain", 1, INDEXED))
+    lengths = [r["n"] for r in listed.select(F.char_length("piece").alias("n")).distinct().collect()]  # at most INDEXED
+    if not lengths:
+        return hosts.limit(0)
+
+    def pieces_of(n: int) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.char_length("host")), lambda i: F.substring(F.col("host"), i, F.lit(n)))
+
+    pieces = F.flatten(F.array(*map(pieces_of, sorted(lengths))))
+    cut = hosts.where("host <> ''").select("host", F.explode(F.array_distinct(pieces)).alias("piece"))
+    return cut.join(listed, "piece").where(F.contains("host", "domain")).select("host").distinct()

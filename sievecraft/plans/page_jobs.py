@@ -181,13 +181,15 @@ def distinct_links_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def admitted_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    domains = domain_list(read_table(spark, base_dir, "allowed_domains"))
-    df = L.with_targets(page_hrefs(spark, base_dir), out="admitted", domains=domains)
-    return df.select("fetch_id", F.explode("admitted").alias("dst_url"))
+    """fetch_id, dst_url, host of the links whose host contains a listed domain."""
+    links = page_targets(spark, base_dir).select("fetch_id", F.explode("targets").alias("dst_url"))
+    links = materialize(links.withColumn("host", url_host(F.col("dst_url"))), "links")
+    admitted = L.admitted_hosts(links.select("host").distinct(), read_table(spark, base_dir, "allowed_domains"))
+    return links.join(admitted, "host", "left_semi").select("fetch_id", "dst_url", "host")
 
 
 def admit_links_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return admitted_pairs(spark, base_dir)
+    return admitted_pairs(spark, base_dir).drop("host")
 
 
 # --- language and gates ------------------------------------------------------------------

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sievecraft.functions.keywords import keywords_in
 from sievecraft.operators.classify import classify, score_rows
-from sievecraft.operators.links import admits
+from sievecraft.operators.links import admits, admitted_hosts
 from sievecraft.operators.quality import suffix_passes, with_source_gate
 from sievecraft.plans import store_jobs
 from sievecraft.sources.tables import materialize
@@ -64,3 +64,13 @@ def test_domains(spark, n):
         "d1.test": (True, True, True), f"www.d{n - 1}.test": (False, True, True), "xd2.test": (False, True, False),
         "other.test": (False, False, False), None: (False, False, False),
     }
+
+
+def test_hosts_meet_a_long_allow_list_in_a_join(spark):
+    """Two hundred thousand domains, some inside others, against plain search."""
+    domains = spark.range(200_000).selectExpr("concat('site', id, '.test') AS domain").union(
+        spark.createDataFrame([("a.b",), ("",), (None,), ("a-very-long-name-of-a-host.example",)], "domain string"))
+    hosts = ["site7.test", "www.site199999.test:80", "site200000.test", "xsite3.tested", "a.b", "za.bz", "ab", "", "a-very-long-name-of-a-host.examples",
+             "a-very-long-name-of-another.example"]
+    found = {r.host for r in admitted_hosts(spark.createDataFrame([(h,) for h in hosts], "host string"), domains).collect()}
+    assert found == {hosts[i] for i in (0, 1, 3, 4, 5, 8)}
