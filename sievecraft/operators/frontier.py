@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sievecraft.functions.urls import url_host
+from sievecraft.functions.urls import strip_fragment, url_host
+from sievecraft.operators.pages import fetch_succeeded
 from sievecraft.operators.ranking import rank_within
 
 
@@ -67,3 +68,29 @@ def plan_fetch_schedule(frontier: DataFrame, delay_s: float = 1.0) -> DataFrame:
     df = frontier.select("queue_id", url_host(F.col("url")).alias("host"))
     ranked = rank_within(df, ["host"], ["queue_id"], out="slot")
     return ranked.select("queue_id", "host", "slot", (F.col("slot") * F.lit(float(delay_s))).alias("offset_s"))
+
+
+def lost_urls(visited: DataFrame, fetches: DataFrame) -> DataFrame:
+    """url, fetch_id, status, fetch_error of visited URLs that no fetch ever got, the latest for a passing reason.
+
+    Statuses from 300 to 499 are answers that another try would not change, but for time-outs (408) and
+    too many requests (429).  Fetches belong to a URL if both are equal up to the first '#'.
+    """
+    passing = F.col("status").isNull() | ~F.col("status").between(300, 499) | F.col("status").isin(408, 429)
+    latest = fetches.select(strip_fragment(F.col("url")).alias("fetch_key"), "fetched_at", "fetch_id", "status", "fetch_error", fetch_succeeded().alias("ok")).groupBy(
+        "fetch_key").agg(F.max(F.struct("fetched_at", "fetch_id", "status", "fetch_error")).alias("last"), F.max("ok").alias("ok"))
+    failed = latest.where("not ok").select("fetch_key", "last.fetch_id", "last.status", "last.fetch_error").where(passing)
+    urls = visited.select("url").distinct().withColumn("fetch_key", strip_fragment(F.col("url")))
+    return urls.join(failed, "fetch_key").drop("fetch_key")
+
+
+def requeue(pending: DataFrame, visited: DataFrame, lost: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The frontier and the visited set after ``lost`` URLs go back to be fetched.
+
+    They stand behind all pending rows, in order of their url, as start URLs do; those still pending
+    keep their place.
+    """
+    last, = pending.agg(F.coalesce(F.max("queue_id"), F.lit(0))).first()
+    back = rank_within(lost.select("url").join(pending.select("url"), "url", "left_anti"), [], ["url"])
+    queued = back.select((F.col("rank0") + last + 1).alias("queue_id"), "url", F.lit(0).alias("depth"))
+    return pending.select("queue_id", "url", "depth").unionByName(queued), visited.join(lost.select("url"), "url", "left_anti")

@@ -10,7 +10,8 @@ from sievecraft.functions.urls import is_pdf, strip_fragment, url_host
 from sievecraft.operators import frontier as FR
 from sievecraft.operators.pages import collapse_repeats, fetch_succeeded
 from sievecraft.operators.quality import with_source_gate
-from sievecraft.sources.tables import read_table, scratch_dir
+from sievecraft.sources import versioned as V
+from sievecraft.sources.tables import materialize, read_table, scratch_dir
 
 CONFIG = CurationConfig()
 NEXT_WAVE_N = 1000
@@ -147,6 +148,22 @@ def commit_crawl_state_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.withColumn("round", F.lit(loaded.round))
 
 
+def requeue_lost_urls_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Put URLs lost to passing errors back into the frontier.
+
+    The new frontier and visited set lie in one folder that counts once its marker is written, so a
+    stop between the two writes changes neither.
+    """
+    pending, visited = _state(spark, base_dir)
+    lost = materialize(FR.lost_urls(visited, read_table(spark, base_dir, "page_fetches")), "lost_urls")
+    root = scratch_dir(spark, "requeue_lost_urls")
+    attempt = V.new_attempt(root, 1)
+    for name, df in zip(("pending_urls", "visited_urls"), FR.requeue(pending, visited, lost)):
+        df.write.parquet(f"{attempt}/{name}.parquet")
+    V.commit(spark, root, 1, attempt)
+    return lost.select("url", "fetch_id", "status", "fetch_error")
+
+
 # --- reference SQL (DuckDB, tables as views under their names) ---------------------------
 
 UNVISITED_PENDING_SQL = """
@@ -215,3 +232,11 @@ SELECT position, url,
   END AS blocker
 FROM start_urls
 """
+
+LOST_URLS_SQL = """
+WITH f AS (SELECT split_part(url, '#', 1) AS k, *, coalesce(status BETWEEN 200 AND 299, false) AND fetch_error IS NULL AS ok FROM page_fetches),
+last AS (SELECT k, bool_or(ok) AS ok, arg_max(fetch_id, (fetched_at, fetch_id)) AS fetch_id FROM f GROUP BY k)
+SELECT DISTINCT v.url, f.fetch_id, f.status, f.fetch_error
+FROM visited_urls v JOIN last ON last.k = split_part(v.url, '#', 1) AND NOT last.ok JOIN f ON f.fetch_id = last.fetch_id
+WHERE f.status IS NULL OR f.status < 300 OR f.status > 499 OR f.status IN (408, 429)
+"""

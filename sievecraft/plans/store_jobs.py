@@ -11,6 +11,7 @@ from sievecraft.functions.urls import strip_fragment
 from sievecraft.operators import store as S
 from sievecraft.operators.classify import classify, score_rows
 from sievecraft.operators.config_tables import constant, taxonomy_map
+from sievecraft.operators.history import store_history
 from sievecraft.operators.pages import fetch_succeeded, page_features
 from sievecraft.plans.frontier_jobs import only_fetches
 from sievecraft.sources.tables import ARTICLES, materialize, read_table, scratch_dir, spread
@@ -77,6 +78,12 @@ def keyword_hit_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return taxonomy.join(found, "keyword", "left").select("category", "keyword", F.coalesce("n", F.lit(0)).alias("n_articles"))
 
 
+def article_store_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the store's history and tell of every row when and why it was replaced."""
+    history = materialize(store_history(read_table(spark, base_dir, "articles"), read_table(spark, base_dir, "article_writes")), "article_history")
+    return history.select("url", "write_seq", "valid_from", "valid_to", "replaced_by", "cause")
+
+
 def approx_content_length_quantiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate p50, p90 and p99 of content length per stored category value."""
     store = read_table(spark, base_dir, "articles").where(F.col("content").isNotNull())
@@ -188,3 +195,17 @@ FROM k JOIN lu ON lu.category_key = k.category_key AND lu.url = k.url AND lu.m =
 LEFT JOIN lh ON lh.category_key = k.category_key AND lh.hash = k.hash
 WHERE k.hash IS NULL OR lh.m = k.write_seq
 """
+
+STORE_HISTORY_SQL = """
+WITH rows AS (
+  SELECT url, hash, CAST(NULL AS BIGINT) AS write_seq, scraped_date AS valid_from FROM articles
+  UNION ALL SELECT DISTINCT url, hash, write_seq, written_at FROM article_writes),
+later AS (
+  SELECT *, min(write_seq) OVER (PARTITION BY url ORDER BY coalesce(write_seq, -1) RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS by_url,
+    CASE WHEN hash IS NOT NULL THEN
+      min(write_seq) OVER (PARTITION BY hash ORDER BY coalesce(write_seq, -1) RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) END AS by_hash
+  FROM rows)
+SELECT l.url, l.write_seq, l.valid_from, w.written_at AS valid_to, w.write_seq AS replaced_by,
+  CASE WHEN w.write_seq = l.by_url THEN 'url' WHEN w.write_seq IS NOT NULL THEN 'hash' END AS cause
+FROM later l LEFT JOIN (SELECT DISTINCT write_seq, written_at FROM article_writes) w ON w.write_seq = least(l.by_url, l.by_hash)
+"""

@@ -3,6 +3,7 @@
 from sievecraft.operators import frontier as FR
 from sievecraft.operators.ranking import rank_within
 from sievecraft.plans import frontier_jobs
+from sievecraft.sources.tables import materialize
 from tests import model
 
 
@@ -106,3 +107,15 @@ def test_fetch_snapshot_latest_fetch(spark, base_dir):
         m = latest.get(r.url.split("#")[0])
         ok = bool(m) and m["status"] is not None and 200 <= m["status"] <= 299 and m["fetch_error"] is None
         assert (r.fetch_id, r.ok, r.html) == ((m["fetch_id"] if m else None), ok, m["html"] if ok else None)
+
+
+def test_requeued_urls_stand_behind_pending_ones_and_are_found_once(spark, base_dir):
+    pending, visited, fetches = (spark.read.parquet(f"{base_dir}/{t}.parquet") for t in ("pending_urls", "visited_urls", "page_fetches"))
+    lost = materialize(FR.lost_urls(visited, fetches), "lost")
+    frontier, left = FR.requeue(pending, visited, lost)
+    rows, before = {r.url: r for r in frontier.collect()}, {r.url: r for r in pending.collect()}
+    urls = {r.url for r in lost.collect()}
+    assert urls and frontier.count() == len(rows) and rows.keys() == before.keys() | urls
+    assert all((rows[u].queue_id, rows[u].depth) == (r.queue_id, r.depth) for u, r in before.items())
+    assert all(rows[u].queue_id > max(r.queue_id for r in before.values()) for u in urls - before.keys())
+    assert FR.lost_urls(left, fetches).count() == 0

@@ -29,6 +29,8 @@ CASES = {
     "frontier_depth_report": (FJ.frontier_depth_report_job, FJ.FRONTIER_BY_DEPTH_SQL),
     "fetch_snapshot": (FJ.fetch_snapshot_job, FJ.SNAPSHOT_MATCH_SQL),
     "seed_storability": (FJ.seed_storability_job, FJ.SEED_BLOCKERS_SQL),
+    "requeue_lost_urls": (FJ.requeue_lost_urls_job, FJ.LOST_URLS_SQL),
+    "article_store_history": (SJ.article_store_history_job, SJ.STORE_HISTORY_SQL),
     "replace_on_keys": (SJ.replace_on_keys_job, SJ.SURVIVING_WRITES_SQL),
     "upsert_articles": (SJ.upsert_articles_job, SJ.MERGED_STORE_SQL),
     "flag_known_content": (SJ.flag_known_content_job, SJ.KNOWN_HASH_WRITES_SQL),
