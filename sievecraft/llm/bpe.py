@@ -9,7 +9,7 @@ Encoding chunks apart can differ from encoding the text at the joins.  Each join
 encoding the words on both sides together; where the result differs from the parts, the two
 chunks are encoded again as one, until all joins agree.
 
-Tokenizers that ignore case, or that always part a word from the full stop after it, see no
+Tokenizers that ignore case, or that always part a word from the signs after it, see no
 difference between some spellings.  For them, texts are first brought to one spelling, which
 leaves fewer different words.
 
@@ -41,7 +41,9 @@ WINDOW = (1, 31, 961)  # weights of the last three words in the rolling hash
 PROBES = ("the", "The", "12", "'s", "it's", "--", ".", "<", "é", "语", "x_1")
 
 SPACED = re.compile(rb"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+\Z")
-ENDING = re.compile(rb"(?<=[a-z])(?=[.,;:!?|]+(?:[\x20\x09-\x0D]|\Z))")
+# Signs after a word's last letter.  Apostrophes and what may open a special token are no endings.
+SIGNS = "!\"#$%&()*+,-./:;=>?@\\]^_`{|}~"
+ENDING = re.compile(rb"(?<=[a-z])(?=[" + re.escape(SIGNS).encode() + rb"]+(?:[\x20\x09-\x0D]|\Z))")
 
 Piece = tuple[int, str, str]  # number of ids, the ids in decimal, the decoded text
 
@@ -75,7 +77,7 @@ class ChunkEncoder:
         self.gap = " " if self._encoded(["a b"])[0][2] == "{} {}".format(*(p[2] for p in self._encoded(["a", self.glue and "b" or " b"]))) else ""
         self.ignores_case = self._same("It's The ABC of XYZ", "it's the abc of xyz")
         self.parts_endings = bool(self.glue) and self.words_stand_alone and all(
-            self._same(f"end{x} of", f"end {x} of") for x in (".", ",", ";", ":", "!", "?", "|", "...", "?!")
+            self._same(f"end{x} of", f"end {x} of") for x in (*SIGNS, *map("".join, pairwise(SIGNS)), "...", "***", "?!")
         )
 
     def _encoded(self, texts: list[str]) -> list[Piece]:

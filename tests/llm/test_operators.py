@@ -266,7 +266,9 @@ def test_secrets_by_pattern_and_by_guess_cost():
 def test_chunks_encode_like_whole_texts(name):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
     encoder = bpe.ChunkEncoder(Tokenizer.from_str(tokenizer.to_str()))
-    texts = [LONG[:50_000], "", " ", "It's THE end.\n\n  ok|", "a<|endoftext|>B.", "ΑΣ. İ é. —.", "x\x1cy\xa0z", "a.̸ b", "end.. 3.14, [X]."]
+    rng, parts = random.Random(1), ["a", "the", "'s", "'", " ", "  ", "\n", *bpe.SIGNS, "<", "[", "é", "1", "X", "...", "语"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(1, 14))) for _ in range(3000)]
+    texts += [LONG[:50_000], "", " ", "It's THE end.\n\n  ok|", "a<|endoftext|>B.", "ΑΣ. İ é. —.", "x\x1cy\xa0z", "a.̸ b", "end.. 3.14, [X]."]
     for text in texts:
         words = encoder.split(text)
         encoder.learn(set(words))
