@@ -1,7 +1,7 @@
 """Configuration tables (taxonomy, allow-list, language profiles) on the driver.
 
-Taxonomy and allow-list travel as one constant inside the plan, which therefore has the same
-size however long they are, and the per-page work needs no shuffle and no join.
+They travel with the plan as one constant or one index each, so the plan has the same size however
+long they are, and the per-page work needs no shuffle and no join.
 """
 
 from __future__ import annotations
@@ -17,11 +17,6 @@ def constant(value: list, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), kind)
 
 
-def collect_bounded(df: DataFrame, limit: int) -> list | None:
-    rows = df.limit(limit + 1).collect()
-    return None if len(rows) > limit else rows
-
-
 def taxonomy_map(taxonomy: DataFrame) -> dict[str, list[str]]:
     """category -> distinct keywords."""
     usable = taxonomy.where(F.col("category").isNotNull() & F.col("keyword").isNotNull())
@@ -36,16 +31,10 @@ def domain_list(domains: DataFrame) -> list[str]:
     return sorted(r["domain"] for r in domains.where(F.col("domain").isNotNull()).select("domain").distinct().collect())
 
 
-def profile_map(profile: DataFrame, limit: int) -> dict[str, dict[str, int]] | None:
-    """lang -> {token: weight}, or None when the profile table is over the bound."""
-    rows = collect_bounded(
-        profile.where(F.col("token").isNotNull() & (F.col("token") != ""))
-        .dropDuplicates(["lang", "token"]).select("lang", "token", "weight"),
-        limit,
-    )
-    if rows is None:
-        return None
-    out: dict[str, dict[str, int]] = {}
-    for r in rows:
-        out.setdefault(r["lang"], {})[r["token"]] = int(r["weight"])
-    return dict(sorted(out.items()))
+def word_weights(profile: DataFrame) -> dict[str, list[tuple[str, int]]]:
+    """token -> its (lang, weight) pairs; rows with a null or an empty token are left out."""
+    usable = profile.where(F.col("lang").isNotNull() & (F.col("token") != "") & F.col("weight").isNotNull())
+    out: dict[str, list[tuple[str, int]]] = {}
+    for r in usable.dropDuplicates(["lang", "token"]).select("token", "lang", "weight").collect():
+        out.setdefault(r["token"], []).append((r["lang"], int(r["weight"])))
+    return out

@@ -4,76 +4,19 @@ Content is split on single spaces; each language scores the sum of its token wei
 every token occurrence; the best score wins, ties go to the greatest language code, and a
 zero score leaves the language undetermined (NULL).
 
-With a profile of up to ``MAX_INLINE_WORDS`` rows the scores are computed per row (no
-shuffle, no join), so they can run map-side next to the HTML pass.  A larger profile is joined to the exploded
-tokens instead, with partial aggregation per page before the shuffle.
+It is a per-row expression (no shuffle, no join), so it runs map-side next to the HTML pass,
+whatever the size of the profile.  The profile is a configuration table that every worker holds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sievecraft.config import CurationConfig
-from sievecraft.operators.config_tables import profile_map
+from sievecraft.functions.profiles import best_language
+from sievecraft.operators.config_tables import word_weights
 
-# Profiles up to this many rows are scored per row from one regex pass; larger ones are
-# joined to the exploded tokens.
-MAX_INLINE_WORDS = 500
 
-
-def tokens(content: Column) -> Column:
-    return F.split(content, " ", -1)
-
-
-def _best(scored: list[Column]) -> Column:
-    best = F.array_max(F.array(*scored)) if len(scored) > 1 else scored[0]
-    return F.when(best["score"] > 0, best["lang"]).cast("string")
-
-
-def _adder(weights: Column):
-    return lambda acc, t: acc + F.coalesce(F.try_element_at(weights, t), F.lit(0).cast("long"))
-
-
-def with_language(df: DataFrame, profiles: dict[str, dict[str, int]], *, content_col: str = "content",
-                  out_col: str = "lang") -> DataFrame:
-    """Add ``out_col``; the tokens are split once, into a column of their own, because
-    Spark evaluates the argument of every lambda function separately."""
-    toks = df.withColumn("_toks", tokens(F.coalesce(F.col(content_col), F.lit(""))))
-    return toks.withColumn(out_col, language_from_tokens(F.col("_toks"), profiles)).drop("_toks")
-
-
-def language_from_tokens(toks: Column, profiles: dict[str, dict[str, int]]) -> Column:
-    """Fold the tokens against a literal word -> weight map per language (no shuffle, no join)."""
-    if not profiles:
-        return F.lit(None).cast("string")
-    scored = []
-    for lang, words in profiles.items():
-        m = F.create_map(*[x for t, w in sorted(words.items()) for x in (F.lit(t), F.lit(w).cast("long"))])
-        score = F.aggregate(toks, F.lit(0).cast("long"), _adder(m))
-        scored.append(F.struct(score.alias("score"), F.lit(lang).alias("lang")))
-    return _best(scored)
-
-
-def inline_profile(profile: DataFrame) -> dict[str, dict[str, int]] | None:
-    """The profile as a driver-side dict, or None when it is over ``MAX_INLINE_WORDS``."""
-    return profile_map(profile, MAX_INLINE_WORDS)
-
-
-def detect_language(
-    df: DataFrame, profile: DataFrame, *, content_col: str = "content", id_col: str = "fetch_id",
-    out_col: str = "lang", config: CurationConfig = CurationConfig(),
-) -> DataFrame:
+def detect_language(df: DataFrame, profile: DataFrame, *, content_col: str = "content", out_col: str = "lang") -> DataFrame:
     """Add ``out_col`` with the detected language of ``content_col``."""
-    profiles = inline_profile(profile)
-    if profiles is not None:
-        return with_language(df, profiles, content_col=content_col, out_col=out_col)
-    words = profile.where(F.col("token").isNotNull() & (F.col("token") != "")).dropDuplicates(["lang", "token"])
-    hits = (
-        df.select(id_col, F.explode(tokens(F.col(content_col))).alias("token"))
-        .join(words, "token")
-        .groupBy(id_col, "lang").agg(F.sum("weight").alias("score"))
-        .groupBy(id_col).agg(F.max(F.struct("score", "lang")).alias("best"))
-        .select(id_col, F.when(F.col("best.score") > 0, F.col("best.lang")).alias(out_col))
-    )
-    return df.join(hits, id_col, "left")
+    return df.withColumn(out_col, best_language(F.col(content_col), word_weights(profile)))

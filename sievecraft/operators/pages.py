@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sievecraft.functions import html as H
+from sievecraft.functions.profiles import best_language
 from sievecraft.functions.text import content_hash, normalize_text, strip_ws
 from sievecraft.functions.urls import is_pdf, strip_fragment, url_host
 
@@ -46,12 +47,12 @@ def with_raw_text(df: DataFrame, out: str = "raw_text") -> DataFrame:
 
 
 def page_features(fetches: DataFrame, *, keep: tuple[str, ...] = (), links: bool = False,
-                  profiles: dict | None = None, taxonomy: dict | None = None) -> DataFrame:
+                  weights: dict | None = None, taxonomy: dict | None = None) -> DataFrame:
     """Per-fetch features of the raw log, repeats collapsed.
 
     Columns: fetch_id, url, fetched_at, ok, fetch_key, host, title, content, n_chars, hash,
     plus ``keep``; with ``links``, ``hrefs`` (distinct decoded href values); with driver-side
-    ``profiles`` and ``taxonomy``, ``lang`` and ``category``.  All of it is computed before
+    word ``weights`` and ``taxonomy``, ``lang`` and ``category``.  All of it is computed before
     the one shuffle that collapses repeats, at the scan's full parallelism.  Title, content,
     hash, lang and category are NULL for fetches that did not succeed.
     """
@@ -77,10 +78,8 @@ def page_features(fetches: DataFrame, *, keep: tuple[str, ...] = (), links: bool
     df = df.withColumn("n_chars", F.length("content")).withColumn(
         "hash", F.when(F.col("ok"), content_hash(F.col("content")))
     )
-    if profiles is not None:
-        from sievecraft.operators.language import with_language
-
-        df = with_language(df, profiles).withColumn("lang", F.when(F.col("ok"), F.col("lang")))
+    if weights is not None:
+        df = df.withColumn("lang", F.when(F.col("ok"), best_language(F.col("content"), weights)))
     if taxonomy is not None:
         from sievecraft.operators.classify import classify_expr
 

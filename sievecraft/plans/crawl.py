@@ -146,7 +146,7 @@ def page_table(fetches: DataFrame, taxonomy: DataFrame, profile: DataFrame, doma
     fragment-free, sorted), fetched_at.
     """
     # The latest fetches are chosen on narrow columns; no other body is parsed.
-    pages = analysed_pages(only_fetches(fetches, latest_fetch(fetches)), taxonomy, profile, config, links=True)
+    pages = analysed_pages(only_fetches(fetches, latest_fetch(fetches)), taxonomy, profile, links=True)
     return with_targets(pages, domains=domains).withColumn("targets", F.array_sort("targets")).select(
         "fetch_key", "ok", "title", "content", "n_chars", "hash", "lang", "category", "targets", "fetched_at"
     )

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sievecraft.config import ACCEPTED, FETCH_ERROR, CurationConfig
-from sievecraft.operators.config_tables import taxonomy_map
-from sievecraft.operators.language import detect_language, inline_profile
+from sievecraft.operators.config_tables import taxonomy_map, word_weights
 from sievecraft.operators.pages import page_features
 from sievecraft.operators.quality import language_passes, length_passes, quality_verdict, with_gates
 from sievecraft.operators.store import upsert_articles
@@ -46,19 +45,13 @@ def load_inputs(spark: SparkSession, base_dir: str) -> CorpusInputs:
 
 
 def analysed_pages(fetches: DataFrame, taxonomy: DataFrame | None, profile: DataFrame,
-                   config: CurationConfig = CurationConfig(), keep: tuple[str, ...] = (),
-                   links: bool = False) -> DataFrame:
+                   keep: tuple[str, ...] = (), links: bool = False) -> DataFrame:
     """page_features plus lang and (with a taxonomy) category; NULL for failed fetches.
 
-    Classification and small language profiles are part of the map-side pass; a large profile
-    is joined after it.
+    Language and category are part of the map-side pass.
     """
-    profiles = inline_profile(profile)
     tax = taxonomy_map(taxonomy) if taxonomy is not None else None
-    df = page_features(fetches, keep=keep, links=links, profiles=profiles, taxonomy=tax)
-    if profiles is None:
-        df = detect_language(df, profile, config=config).withColumn("lang", F.when(F.col("ok"), F.col("lang")))
-    return df
+    return page_features(fetches, keep=keep, links=links, weights=word_weights(profile), taxonomy=tax)
 
 
 def gate_pages(pages: DataFrame, domains: DataFrame, store: DataFrame | None, *, seq_col: str,
@@ -77,7 +70,7 @@ def curate(inputs: CorpusInputs, columns: tuple[str, ...], config: CurationConfi
     The gate reads the pages twice, so they are written first: its own columns and the named
     ones only, which leaves page text out unless ``columns`` asks for it.
     """
-    pages = analysed_pages(inputs.fetches, inputs.taxonomy, inputs.profile, config, links=links)
+    pages = analysed_pages(inputs.fetches, inputs.taxonomy, inputs.profile, links=links)
     pages = materialize(pages.select(*dict.fromkeys(GATE_COLUMNS + columns)), "pages")
     return gate_pages(pages, inputs.domains, inputs.store, seq_col="fetch_id", config=config)
 
@@ -109,7 +102,7 @@ def curate_pages_job(spark: SparkSession, base_dir: str) -> DataFrame:
     inputs = load_inputs(spark, base_dir)
     out = scratch_dir(spark, "curate_pages")
     config = CurationConfig()
-    pages = materialize(analysed_pages(inputs.fetches, inputs.taxonomy, inputs.profile, config), "pages")
+    pages = materialize(analysed_pages(inputs.fetches, inputs.taxonomy, inputs.profile), "pages")
     gated = gate_pages(pages.drop("content"), inputs.domains, inputs.store, seq_col="fetch_id", config=config)
     gated.select(*OUTCOME_COLUMNS).write.parquet(f"{out}/outcomes")
     outcomes = spark.read.parquet(f"{out}/outcomes")

@@ -32,7 +32,7 @@ def fetch_log(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_rows(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
     """The named features of successful page rows (no category)."""
     profile = read_table(spark, base_dir, "language_words")
-    return analysed_pages(fetch_log(spark, base_dir), None, profile, CONFIG).where("ok").select(*columns)
+    return analysed_pages(fetch_log(spark, base_dir), None, profile).where("ok").select(*columns)
 
 
 # --- log hygiene -------------------------------------------------------------------------

@@ -34,7 +34,7 @@ def recurate(articles: DataFrame, taxonomy: DataFrame, profile: DataFrame, domai
     other checks is kept.  Only narrow columns take part in the gate.
     """
     texts = articles.select("url", "content", "scraped_date")
-    facts = classify(detect_language(texts, profile, id_col="url", config=config), taxonomy).select(
+    facts = classify(detect_language(texts, profile), taxonomy).select(
         "url", "lang", "category", content_hash(F.col("content")).alias("hash"), F.length("content").alias("n_chars"),
         url_host(F.col("url")).alias("host"), F.struct("scraped_date", "url").alias("place"),
     )
@@ -64,7 +64,7 @@ def refreshed_articles(inputs: CorpusInputs, stale: DataFrame, config: CurationC
     Adds ``outcome``: Current, Refreshed, or why the newer page was turned down.
     """
     stale = materialize(stale.select(F.col("url").alias("stored_url"), "fetch_id"), "stale-articles")
-    pages = materialize(analysed_pages(only_fetches(inputs.fetches, stale), inputs.taxonomy, inputs.profile, config), "newer-pages")
+    pages = materialize(analysed_pages(only_fetches(inputs.fetches, stale), inputs.taxonomy, inputs.profile), "newer-pages")
     verdicts = gate_pages(pages.drop("title", "content"), inputs.domains, inputs.store, seq_col="fetch_id", config=config)
     newer = stale.join(verdicts.select("fetch_id", "outcome"), "fetch_id").join(
         pages.select("fetch_id", F.struct("title", "content", "category", F.col("fetched_at").alias("scraped_date"), "hash").alias("page")),

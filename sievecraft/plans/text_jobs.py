@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sievecraft.config import CurationConfig
 from sievecraft.functions.text import collapse_whitespace, content_hash, normalize_text, strip_symbols
 from sievecraft.operators.language import detect_language
 from sievecraft.sources.tables import read_table, spread
@@ -35,7 +34,7 @@ def language_confusion_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """(labelled lang, predicted lang, n) of the profile detector over the documents."""
     docs = documents(spark, base_dir).select("doc_id", "lang", normalize_text(F.col("text")).alias("content"))
     profile = read_table(spark, base_dir, "language_words")
-    pred = detect_language(docs, profile, id_col="doc_id", out_col="predicted", config=CurationConfig())
+    pred = detect_language(docs, profile, out_col="predicted")
     return pred.groupBy("lang", "predicted").agg(F.count(F.lit(1)).alias("n"))
 
 

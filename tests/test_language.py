@@ -11,10 +11,19 @@ from tests import model
 def test_profile_ties_and_zero_scores(spark):
     prof = spark.createDataFrame([("en", "the", 1), ("fr", "le", 1), ("de", "der", 2)], "lang string, token string, weight long")
     docs = spark.createDataFrame([(1, "the le"), (2, "nothing here"), (3, "der the the"), (4, "the. le.")], "doc_id long, content string")
-    got = {r.doc_id: r.lang for r in detect_language(docs, prof, id_col="doc_id").collect()}
+    got = {r.doc_id: r.lang for r in detect_language(docs, prof).collect()}
     assert got == {1: "fr", 2: None, 3: "en", 4: None}
 
 
+def test_many_languages_with_long_word_lists(spark):
+    rows = [(f"l{i:03d}", f"w{i}x{j}", 1 + j % 3) for i in range(300) for j in range(100)] + [("zz", "minus", -5), (None, "w1x1", 9), ("aa", None, 9), ("aa", "", 9)]
+    prof = spark.createDataFrame(rows, "lang string, token string, weight long")
+    texts = ["w7x0 w8x2", "w7x0 w8x0", "minus", "", None, "  w299x5 ", "minus w1x1 " * 50_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, content string")
+    got = {r.doc_id: r.lang for r in detect_language(docs, prof).collect()}
+    assert got == {0: "l008", 1: "l008", 2: None, 3: None, 4: None, 5: "l299", 6: "l001"}
+
+
 def test_language_confusion_matches_model(spark, base_dir):
     prof = {}
     for r in spark.read.parquet(f"{base_dir}/language_words.parquet").collect():

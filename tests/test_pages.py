@@ -5,7 +5,6 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from sievecraft.operators import language
 from sievecraft.plans import crawl, frontier_jobs, page_jobs, reports, store_jobs
 from tests import model
 from tests.test_crawl import _pages, _rows, sequential_crawl
@@ -39,12 +38,6 @@ def test_language_and_length_gates(spark, base_dir, pages):
     assert got == {i: (len(c), len(c) >= 100) for i, (_, c, _) in pages.items()}
 
 
-def test_joined_language_profiles_agree_with_inline_ones(spark, base_dir, pages, monkeypatch):
-    monkeypatch.setattr(language, "MAX_INLINE_WORDS", 0)
-    got = {r.fetch_id: r.lang for r in page_jobs.detect_language_job(spark, base_dir).collect()}
-    assert got == {i: lang for i, (_, _, lang) in pages.items()}
-
-
 def test_language_mix_by_host(spark, base_dir, pages):
     want = defaultdict(int)
     for r, _, lang in pages.values():
