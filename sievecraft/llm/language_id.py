@@ -4,19 +4,20 @@ A word seen in training adds its log frequency in each language.  An unseen word
 its longest character n-grams that were seen: the mean of their log frequencies, from four
 characters down to one.  The language with the highest sum wins.
 
-The model is fitted on a sample of labelled documents of bounded size (``sample_docs``) and
-keeps a bounded number of words per language; everything else covers all rows.
+The model is fitted on a sample of labelled documents of bounded size (``sample_docs``), shared
+evenly among the languages; every word and n-gram of the sample is kept, and everything else
+covers all rows.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -26,19 +27,30 @@ from sievecraft.sources.tables import materialize, read_table
 LETTERS = re.compile(r"[^\W\d_]+")
 LONGEST = 4
 UNKNOWN = "und"
+# A document counts for more than one in the sample from this many characters on.
+USUAL_CHARS = 10_000
 
 
-def fit_languages(labelled: DataFrame, sample_docs: int = 20_000, words_per_language: int = 20_000, most_languages: int = 200) -> dict:
+def sample_languages(labelled: DataFrame, sample_docs: int) -> DataFrame:
+    """lang and text of about ``sample_docs`` rows, the same number of each language where it has them.
+
+    Rows are chosen by a hash of their doc_id, those without one by their place in the table.
+    """
+    sizes = labelled.groupBy("lang").agg(F.greatest(F.count(F.lit(1)), F.sum(F.length("text")) / USUAL_CHARS).alias("size"))
+    sizes = materialize(sizes, "language-sizes")
+    rates = sizes.withColumn("rate", sample_docs / max(1, sizes.count()) / F.col("size"))
+    draw = F.pmod(F.xxhash64(F.coalesce("doc_id", F.monotonically_increasing_id())), F.lit(1_000_000_000)) / 1e9
+    drawn = labelled.select("lang", "text", draw.alias("draw"))
+    return drawn.join(F.broadcast(rates), "lang").where("draw < rate").select("lang", "text")  # rates: a row for each language
+
+
+def fit_languages(labelled: DataFrame, sample_docs: int = 20_000) -> dict:
     """Log frequencies of words and character n-grams per language, from (doc_id, text, lang).
 
-    Rows with a null text or lang are left out.  Documents are sampled by a hash of their id, about
-    ``sample_docs`` of them; about ``words_per_language`` of the most frequent words, and as many
-    n-grams of each length, are kept for each of the most frequent languages, so the model is
-    bounded whatever the input is.
+    Rows with a null text or lang are left out.  Only frequencies above zero are stored, so a model
+    of many languages is no larger than its sample.
     """
-    usable = labelled.where("text is not null and lang is not null")
-    total = usable.count()
-    sample = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(max(1, round(1e6 * min(1.0, sample_docs / max(1, total))))))
+    sample = sample_languages(labelled.where("text is not null and lang is not null"), sample_docs)
     words = sample.select(
         "lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("term")
     ).groupBy("lang", "term").agg(F.count(F.lit(1)).alias("n"))
@@ -48,71 +60,72 @@ def fit_languages(labelled: DataFrame, sample_docs: int = 20_000, words_per_lang
             F.transform(F.sequence(F.lit(1), F.length("term") - k + 1), lambda i: F.substring("term", i, k)),
         ).otherwise(F.array().cast("array<string>"))))).alias("term"),
     ).groupBy("lang", "term").agg(F.sum("n").alias("n")).withColumn("kind", F.length("term"))
-    terms = materialize(words.withColumn("kind", F.lit(0)).unionByName(grams), "language-terms")
-    largest = terms.where("kind = 0").groupBy("lang").agg(F.sum("n").alias("size")).orderBy(F.desc("size"), "lang").limit(most_languages)
-    # Terms of one count are a level.  Levels are few, so no task sorts a language's terms: the last
-    # level with room gives as many as fit, chosen by hash.
-    above = Window.partitionBy("lang", "kind").orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
-    levels = terms.groupBy("lang", "kind", "n").agg(F.count(F.lit(1)).alias("terms")).withColumn(
-        "room", words_per_language - F.coalesce(F.sum("terms").over(above), F.lit(0))
-    )
-    last = levels.where("room > 0").join(F.broadcast(largest.select("lang")), "lang").groupBy("lang", "kind").agg(
-        F.min(F.struct("n", "terms", "room")).alias("last")
-    )
-    kept = terms.join(F.broadcast(last), ["lang", "kind"]).where(
-        (F.col("n") > F.col("last.n")) | ((F.col("n") == F.col("last.n")) & (F.pmod(F.xxhash64("term"), "last.terms") < F.col("last.room")))
-    ).select("lang", "kind", "term", "n").toPandas()
-    langs = sorted(kept["lang"].unique())
-    tables = []
-    for kind in range(LONGEST + 1):
-        part = kept[kept["kind"] == kind]
-        names = {t: i for i, t in enumerate(sorted(part["term"].unique()))}
-        n = np.zeros((len(names), len(langs)))
-        n[part["term"].map(names).to_numpy(int), part["lang"].map({c: i for i, c in enumerate(langs)}).to_numpy(int)] = part["n"]
-        tables.append((names, np.log((n + 0.5) / (n.sum(0) + 0.5 * (len(names) + 1)))))
-    return {"langs": langs, "tables": tables}
-
-
-class WordScores(dict):
-    """Row of ``scores`` for each word; unseen words are scored once and kept until there are too many."""
-
-    MOST_UNSEEN = 200_000
-
-    def __init__(self, model: dict):
-        names, known = model["tables"][0]
-        super().__init__(names)
-        self.names, self.model, self.known = names, model, len(names)
-        self.scores = np.vstack([known, np.zeros((self.MOST_UNSEEN, len(model["langs"])))])
-        self.used = self.known
-
-    def __missing__(self, word: str) -> int:
-        row = self.used
-        self.scores[row] = 0
-        for k in range(min(LONGEST, len(word)), 0, -1):
-            names, logs = self.model["tables"][k]
-            seen = [names[g] for i in range(len(word) - k + 1) if (g := word[i : i + k]) in names]
-            if seen:
-                self.scores[row] = logs[seen].mean(0)
-                break
-        self[word] = row
-        self.used += 1
+    found = words.withColumn("kind", F.lit(0)).unionByName(grams).toPandas().sort_values(["kind", "term", "lang"])
+    langs = sorted(found["lang"].unique())
+    lang, n = found["lang"].map({c: i for i, c in enumerate(langs)}).to_numpy(np.int32), found["n"].to_numpy(float)
+    first = (~found.duplicated(["kind", "term"])).to_numpy()
+    kind, rows = found["kind"].to_numpy(), np.nonzero(first)[0]
+    names: list[dict[str, int]] = [{} for _ in range(LONGEST + 1)]
+    for row, (k, term) in enumerate(zip(kind[rows], found["term"].to_numpy()[rows])):
+        names[k][term] = row
+    # A term adds ``more`` to what a language gives to terms it never had.
+    floor = [np.log(0.5 / (np.bincount(lang[kind == k], n[kind == k], len(langs)) + 0.5 * (len(names[k]) + 1))) for k in range(LONGEST + 1)]
+    return {"langs": langs, "names": names, "floor": floor, "starts": np.append(rows, len(n)), "lang": lang, "more": np.log(2 * n + 1).astype(np.float32)}
+
+
+class Scores(dict):
+    """The row in ``rows`` with each term's score in every language.
+
+    A term is scored by ``score`` when first met and kept until a fixed amount of memory is full.
+    """
+
+    BYTES, MOST = 64 << 20, 200_000
+
+    def __init__(self, langs: int, score: Callable[[str], np.ndarray]):
+        super().__init__()
+        self.score, self.rows = score, np.zeros((max(8, min(self.MOST, self.BYTES // (4 * max(1, langs)))), langs), np.float32)
+        self.block = len(self.rows) // 8
+
+    def __missing__(self, term: str) -> int:
+        row = len(self)
+        self.rows[row] = self.score(term)
+        self[term] = row
         return row
 
-    def make_room(self) -> None:
-        self.clear()
-        self.update(self.names)
-        self.used = self.known
-
-    def total(self, words: list[str]) -> np.ndarray:
-        """Summed scores of a text's words, in blocks, so that any number of unseen words fits."""
-        out = np.zeros(len(self.model["langs"]))
-        for i in range(0, len(words), 20_000):
-            if self.used + 20_000 > len(self.scores):
-                self.make_room()
-            out += self.scores[list(map(self.__getitem__, words[i : i + 20_000]))].sum(0)
+    def total(self, terms: list[str]) -> np.ndarray:
+        """Summed scores of ``terms``, in blocks, so that any number of them fits."""
+        out = 0.0
+        for i in range(0, len(terms), self.block):
+            if len(self) + self.block > len(self.rows):
+                self.clear()
+            out = out + self.rows[list(map(self.__getitem__, terms[i : i + self.block]))].sum(0, dtype=float)
         return out
 
 
+def word_scores(model: dict) -> Scores:
+    """Scores of words; one that was not in the sample gets the mean of its longest n-grams that were."""
+    names, starts, size = model["names"], model["starts"], len(model["langs"])
+
+    def of_term(kind: int, term: str) -> np.ndarray:
+        row = names[kind][term]
+        here, out = slice(starts[row], starts[row + 1]), model["floor"][kind].copy()
+        out[model["lang"][here]] += model["more"][here]
+        return out
+
+    grams = Scores(size, lambda gram: of_term(len(gram), gram))
+
+    def of_word(word: str) -> np.ndarray:
+        if word in names[0]:
+            return of_term(0, word)
+        for k in range(min(LONGEST, len(word)), 0, -1):
+            seen = [g for i in range(len(word) - k + 1) if (g := word[i : i + k]) in names[k]]
+            if seen:
+                return grams.total(seen) / len(seen)
+        return np.zeros(size)
+
+    return Scores(size, of_word)
+
+
 def identify(docs: DataFrame, model: dict) -> DataFrame:
     """doc_id, lang_pred and score (0 to 1) of every row of ``docs``, from its text alone.
 
@@ -124,7 +137,7 @@ def identify(docs: DataFrame, model: dict) -> DataFrame:
 
     @arrow_udf("lang_pred string, score double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        langs, scores = shared.value["langs"], kept_in_worker(name, lambda: WordScores(shared.value))
+        langs, scores = shared.value["langs"], kept_in_worker(name, lambda: word_scores(shared.value))
         for texts in batches:
             out = []
             for text in texts:

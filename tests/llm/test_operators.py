@@ -205,15 +205,29 @@ def test_unseen_words_fall_back_to_character_grams(spark):
     assert [r.lang_pred for r in found.orderBy("doc_id").collect()] == ["en", "de", "de", "und", "und"]
 
 
-def test_a_model_keeps_the_most_frequent_terms_and_only_letters_make_a_language(spark):
-    texts = ["common common common rare%s" % "abcdefghij"[i] for i in range(10)]
-    model = language_id.fit_languages(table(spark, texts), words_per_language=5)
-    words = set(model["tables"][0][0])
-    assert "common" in words and len(words) < 11
+def test_only_letters_make_a_language(spark):
+    model = language_id.fit_languages(table(spark, ["common common rare"] * 3))
     found = language_id.identify(table(spark, ["² ½ Ⅷ", "²x", "common"]), model).orderBy("doc_id").collect()
     assert [r.lang_pred for r in found] == ["und", "en", "en"]
 
 
+def test_any_number_of_languages_is_learned_also_without_ids(spark):
+    letters = "abcdefghijklmnop"
+    words = ["".join(letters[(i >> s) % 16] for s in (0, 4, 8)) * 2 for i in range(250)]  # made-up languages of one word
+    docs = table(spark, [w for w in words for _ in range(4)] + [words[0]] * 2000, lang={i: f"l{i // 4 if i < 1000 else 0:03d}" for i in range(3000)})
+    model = language_id.fit_languages(docs.withColumn("doc_id", F.lit(None).cast("long")), sample_docs=1000)
+    found = language_id.identify(table(spark, words), model).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in found] == [f"l{i:03d}" for i in range(250)]
+
+
+def test_scores_are_the_same_when_memory_is_full(spark, monkeypatch):
+    model = language_id.fit_languages(table(spark, ["the weather and the feather", "der schlüssel und die schwester"] * 3, lang={1: "de", 3: "de", 5: "de"}))
+    words = "the leather schwestern und weathered schlecht another feather".split() * 3
+    want = language_id.word_scores(model).total(words)
+    monkeypatch.setattr(language_id.Scores, "MOST", 8)
+    assert abs(language_id.word_scores(model).total(words) - want).max() < 1e-4
+
+
 def test_lexicon_finds_terms_within_one_edit():
     terms = ["grumble", "snark", "oaf"]
 
