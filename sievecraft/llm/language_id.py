@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -60,17 +61,21 @@ def fit_languages(labelled: DataFrame, sample_docs: int = 20_000) -> dict:
             F.transform(F.sequence(F.lit(1), F.length("term") - k + 1), lambda i: F.substring("term", i, k)),
         ).otherwise(F.array().cast("array<string>"))))).alias("term"),
     ).groupBy("lang", "term").agg(F.sum("n").alias("n")).withColumn("kind", F.length("term"))
-    found = words.withColumn("kind", F.lit(0)).unionByName(grams).toPandas().sort_values(["kind", "term", "lang"])
-    langs = sorted(found["lang"].unique())
-    lang, n = found["lang"].map({c: i for i, c in enumerate(langs)}).to_numpy(np.int32), found["n"].to_numpy(float)
-    first = (~found.duplicated(["kind", "term"])).to_numpy()
-    kind, rows = found["kind"].to_numpy(), np.nonzero(first)[0]
+    # As Arrow columns, hundreds of thousands of terms take a few MB.
+    found = words.withColumn("kind", F.lit(0)).unionByName(grams).toArrow().sort_by([(c, "ascending") for c in ("kind", "term", "lang")])
+    langs = sorted(found["lang"].unique().to_pylist())
+    lang = pc.index_in(found["lang"], pa.array(langs, pa.string())).to_numpy().astype(np.int32)
+    kind, n = found["kind"].to_numpy(), found["n"].to_numpy().astype(float)
     names: list[dict[str, int]] = [{} for _ in range(LONGEST + 1)]
-    for row, (k, term) in enumerate(zip(kind[rows], found["term"].to_numpy()[rows])):
-        names[k][term] = row
+    starts, last = [], None
+    for i, term in enumerate(zip(kind.tolist(), found["term"].to_pylist())):
+        if term != last:
+            names[term[0]][term[1]] = len(starts)
+            starts.append(i)
+            last = term
     # A term adds ``more`` to what a language gives to terms it never had.
     floor = [np.log(0.5 / (np.bincount(lang[kind == k], n[kind == k], len(langs)) + 0.5 * (len(names[k]) + 1))) for k in range(LONGEST + 1)]
-    return {"langs": langs, "names": names, "floor": floor, "starts": np.append(rows, len(n)), "lang": lang, "more": np.log(2 * n + 1).astype(np.float32)}
+    return {"langs": langs, "names": names, "floor": floor, "starts": np.array([*starts, len(n)]), "lang": lang, "more": np.log(2 * n + 1).astype(np.float32)}
 
 
 class Scores(dict):
