@@ -5,8 +5,8 @@ its longest character n-grams that were seen: the mean of their log frequencies,
 characters down to one.  The language with the highest sum wins.
 
 The model is fitted on a sample of labelled documents of bounded size (``sample_docs``), shared
-evenly among the languages; every word and n-gram of the sample is kept, and everything else
-covers all rows.
+evenly among the languages.  Words that a language has once only, mostly names and numbers of things,
+count through their n-grams.  Everything else covers all rows.
 """
 
 from __future__ import annotations
@@ -62,7 +62,7 @@ def fit_languages(labelled: DataFrame, sample_docs: int = 20_000) -> dict:
         ).otherwise(F.array().cast("array<string>"))))).alias("term"),
     ).groupBy("lang", "term").agg(F.sum("n").alias("n")).withColumn("kind", F.length("term"))
     # As Arrow columns, hundreds of thousands of terms take a few MB.
-    found = words.withColumn("kind", F.lit(0)).unionByName(grams).toArrow().sort_by([(c, "ascending") for c in ("kind", "term", "lang")])
+    found = words.where("n > 1").withColumn("kind", F.lit(0)).unionByName(grams).toArrow().sort_by([(c, "ascending") for c in ("kind", "term", "lang")])
     langs = sorted(found["lang"].unique().to_pylist())
     lang = pc.index_in(found["lang"], pa.array(langs, pa.string())).to_numpy().astype(np.int32)
     kind, n = found["kind"].to_numpy(), found["n"].to_numpy().astype(float)
