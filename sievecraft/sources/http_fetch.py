@@ -2,8 +2,10 @@
 
 Rows are planned per host (``plan_fetch_schedule``: FIFO slots one delay apart), routed so
 that each host's URLs go to one task in slot order, and fetched there with a named
-User-Agent, a timeout and the per-host delay.  Different hosts run in parallel.  HTTP
-errors and exceptions are recorded, never retried.  The transport is injectable, so the
+User-Agent, a timeout and the per-host delay.  Different hosts run in parallel, within a task
+too, so that no host waits for another one's delay.  The delay spares hosts: it follows requests
+that were sent, not those whose host name has no address.  HTTP errors and exceptions are
+recorded, never retried.  The transport is injectable, so the
 job runs without a network in tests.  Fetching is a side effect: write the result before
 anything else reads it, so a re-run task cannot change what downstream jobs see.
 """
@@ -14,6 +16,7 @@ import datetime as _dt
 import sys
 import time
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -23,7 +26,10 @@ from pyspark.sql import types as T
 # The per-partition fetch loop ships to Python workers by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# transport(url, agent, timeout_s) -> (status, content_type, body); raises on network errors.
+HOSTS_AT_ONCE = 32  # in one task
+
+# transport(url, agent, timeout_s) -> (status, content_type, body); raises on network errors.  An
+# error with a true attribute ``unsent`` says that no request was sent.
 Transport = Callable[[str, str, float], tuple[int, str | None, str | None]]
 
 FETCHED = T.StructType([
@@ -38,6 +44,7 @@ FETCHED = T.StructType([
 
 
 def urllib_transport(url: str, agent: str, timeout_s: float) -> tuple[int, str | None, str | None]:
+    import socket
     import urllib.error
     import urllib.request
 
@@ -51,29 +58,41 @@ def urllib_transport(url: str, agent: str, timeout_s: float) -> tuple[int, str |
     except urllib.error.HTTPError as e:
         body = e.read().decode("utf-8", errors="replace") if e.fp else None
         return e.code, e.headers.get("Content-Type") if e.headers else None, body
+    except urllib.error.URLError as e:
+        # After a redirect, the name without an address is another host's.
+        e.unsent = isinstance(e.reason, socket.gaierror) and not hasattr(req, "redirect_dict")
+        raise
 
 
 def _fetch_partition(agent: str, timeout_s: float, delay_s: float, transport: Transport):
+    """Fetch batches of (queue_id, url, host) in which each host's rows stand together."""
+    def fetch_host(rows: pd.DataFrame, free_at: float) -> tuple[pd.DataFrame, float]:
+        """The log of one host's rows, fetched in order, and when the host may be asked again."""
+        out = []
+        for qid, url in zip(rows["queue_id"], rows["url"]):
+            time.sleep(max(0.0, free_at - time.monotonic()))
+            asked_at, at = time.monotonic(), _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+            status = ctype = body = err = None
+            sent = True
+            try:
+                status, ctype, body = transport(url, agent, timeout_s)
+                if not 200 <= status <= 299:
+                    err = f"HTTP {status}"
+            except Exception as e:
+                err, sent = f"{type(e).__name__}: {e}", not getattr(e, "unsent", False)
+            if sent:
+                free_at = asked_at + delay_s
+            out.append((qid, url, at, status, ctype, body, err))
+        return pd.DataFrame(out, columns=[f.name for f in FETCHED.fields]), free_at
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last_host, last_at = None, 0.0
-        for pdf in batches:
-            out = []
-            for qid, url, host in zip(pdf["queue_id"], pdf["url"], pdf["host"]):
-                if host == last_host:
-                    wait = delay_s - (time.monotonic() - last_at)
-                    if wait > 0:
-                        time.sleep(wait)
-                last_host, last_at = host, time.monotonic()
-                at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-                status = ctype = body = err = None
-                try:
-                    status, ctype, body = transport(url, agent, timeout_s)
-                    if not 200 <= status <= 299:
-                        err = f"HTTP {status}"
-                except Exception as e:
-                    err = f"{type(e).__name__}: {e}"
-                out.append((qid, url, at, status, ctype, body, err))
-            yield pd.DataFrame(out, columns=[f.name for f in FETCHED.fields])
+        last_host, free_at = None, 0.0  # a host's rows may go on in the next batch
+        with ThreadPoolExecutor(HOSTS_AT_ONCE) as pool:
+            for pdf in batches:
+                hosts = [(host, rows) for host, rows in pdf.groupby("host", sort=False, dropna=False)]
+                logs = pool.map(fetch_host, [rows for _, rows in hosts], [free_at if host == last_host else 0.0 for host, _ in hosts])
+                for (last_host, _), (log, free_at) in zip(hosts, logs):
+                    yield log
     return run
 
 

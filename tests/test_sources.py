@@ -2,10 +2,11 @@
 
 import os
 import sqlite3
+import time
 
 import pytest
 
-from sievecraft.sources.http_fetch import fetch_distributed
+from sievecraft.sources.http_fetch import fetch_distributed, urllib_transport
 from sievecraft.sources.sqlite import affinity, import_sqlite
 
 
@@ -30,6 +31,32 @@ def test_fetch_records_bodies_and_errors_once(spark):
     assert rows[3].status is None and rows[3].fetch_error.startswith("OSError")
 
 
+def test_only_requests_that_were_sent_delay_the_next_one_to_their_host(spark):
+    def transport(url, agent, timeout_s):
+        # Made up for the test: hosts named "nowhere" have no address.
+        if "nowhere" in url:
+            error = OSError("no address")
+            error.unsent = True
+            raise error
+        return 200, "text/html", url
+
+    urls = [f"https://nowhere.example/{i}" for i in range(300)] + [f"https://h{i % 8}.example/{i}" for i in range(24)]
+    frontier = spark.createDataFrame(list(enumerate(urls)), "queue_id long, url string")
+    began = time.monotonic()
+    rows = fetch_distributed(frontier, agent="test-agent/1.0", delay_s=1.0, transport=transport, tasks=1).collect()
+    assert time.monotonic() - began < 14  # one host after the other would take 16 s, and the one without address 299 s
+    assert sorted(r.url for r in rows) == sorted(urls)
+    for host in (f"//h{i}." for i in range(8)):
+        times = [r.fetched_at for r in sorted(rows, key=lambda r: r.queue_id) if host in r.url]
+        assert len(times) == 3 and all((b - a).total_seconds() > 0.95 for a, b in zip(times, times[1:]))
+
+
+def test_a_name_without_address_sends_no_request():
+    with pytest.raises(OSError) as error:
+        urllib_transport("http://nowhere.invalid/", "test-agent/1.0", 1.0)
+    assert error.value.unsent
+
+
 def _db(path, rows):
     con = sqlite3.connect(path)
     con.execute("CREATE TABLE articles (url TEXT PRIMARY KEY, title TEXT, n INTEGER, score REAL, raw BLOB, ts TIMESTAMP)")
