@@ -47,6 +47,19 @@ def test_texts_unlike_the_trusted_ones_are_dropped(corpus):
     assert dict(kept) == {0: 1.0, 1: 0.0}
 
 
+def test_every_trusted_document_counts(spark):
+    """The ratios are those of plain counts over all texts and all trusted ones."""
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices("abcdefgh", k=60)) for _ in range(40)]
+    docs, trusted = table(spark, texts), spark.createDataFrame([(i,) for i in range(0, 40, 2)], "doc_id long")
+    n = 1 << 10
+    hashes = [r.h for r in docs.orderBy("doc_id").select(quality_rules.hashes_of(quality_rules.split_words(F.col("text"))).alias("h")).collect()]
+    found = [Counter([h % n for h in hs] + [(a ^ b << 1) % n for a, b in zip(hs, hs[1:])]) for hs in hashes]
+    corpus, chosen = sum(found, Counter()), sum(found[::2], Counter())
+    want = quality_rules.log_ratios([corpus[b] for b in range(n)], [chosen[b] for b in range(n)])
+    assert quality_rules.fit_quality(docs, trusted, buckets=n).ratios == want
+
+
 def test_without_trusted_documents_the_plain_rules_decide(corpus):
     docs, trusted = corpus
     assert quality_rules.fit_quality(docs, trusted.limit(0)) is None
