@@ -1,5 +1,8 @@
 """Extraction of title, text and hrefs, compared with the standard library's HTML parser."""
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,3 +96,13 @@ def test_markup_in_attributes_and_titles_is_text(spark, html, text, title, hrefs
         H.raw_text_markup(seen).alias("text"), H.title_markup(H.elements_of(seen)).alias("title"), H.anchor_hrefs_markup(H.elements_of(seen)).alias("hrefs")
     ).first()
     assert (row.text, row.title, row.hrefs) == (text, title, hrefs)
+
+
+def test_long_texts_are_decoded_without_copies_of_the_batch():
+    texts = pa.array(["x" * 100_000] * 300 + ["a &amp; b", None, "&lt;"])
+    tracemalloc.start()
+    decoded = H.decode_text.func(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert decoded.to_pylist()[-3:] == ["a & b", None, "<"] and decoded[0] == texts[0]
+    assert peak < 1_000_000  # the batch has 30 MB
