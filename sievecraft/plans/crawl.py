@@ -34,7 +34,7 @@ from sievecraft.operators.ranking import rank_within
 from sievecraft.plans.curate import analysed_pages
 from sievecraft.plans.frontier_jobs import latest_fetch, only_fetches
 from sievecraft.sources import versioned as V
-from sievecraft.sources.tables import ARTICLES, PENDING_URLS, VISITED_URLS, materialize, materialize_bucketed, read_table, scratch_dir, spread
+from sievecraft.sources.tables import ARTICLES, PENDING_URLS, VISITED_URLS, materialize, materialize_bucketed, read_table, scratch_dir, small_batches, spread
 
 ATTEMPTS = T.StructType([
     T.StructField("queue_id", T.LongType()),
@@ -266,7 +266,9 @@ def crawl_inputs(spark: SparkSession, base_dir: str) -> CrawlInputs:
 def build_page_table(inputs: CrawlInputs, config: CurationConfig) -> DataFrame:
     """Write the page table once, bucketed by the key that every wave joins it on, so waves never move it."""
     domains = domain_list(inputs.domains)
-    return materialize_bucketed(page_table(inputs.fetches, inputs.taxonomy, inputs.profile, domains, config), "crawl_pages", "fetch_key")
+    pages = page_table(inputs.fetches, inputs.taxonomy, inputs.profile, domains, config)
+    with small_batches(pages.sparkSession):
+        return materialize_bucketed(pages, "crawl_pages", "fetch_key")
 
 
 def crawl_from_seeds(spark: SparkSession, inputs: CrawlInputs, root: str, *,

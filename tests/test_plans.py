@@ -3,6 +3,7 @@ row-at-a-time Python, no cartesian products."""
 
 import re
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from sievecraft.config import CurationConfig
@@ -63,3 +64,24 @@ def test_crawl_waves_do_not_move_the_page_table(spark, sf001):
         # The wave is dealt to fit the buckets; nothing else is exchanged by the key.  The gate reads the wave twice.
         joins = plan.count("SortMergeJoin [fetch_key")
         assert joins and plan.count("Exchange hashpartitioning(fetch_key") == joins
+
+
+def test_language_and_category_share_a_python_worker(spark, sf001):
+    inputs = crawl.crawl_inputs(spark, sf001)
+    plan = _plan(crawl.page_table(inputs.fetches, inputs.taxonomy, inputs.profile, ["example"]))
+    # One worker decodes; one reads the normalised text.
+    assert plan.count("ArrowEvalPython") == 2
+
+
+def test_page_workers_get_few_pages_at_a_time(spark, sf001, monkeypatch):
+    @F.arrow_udf("long")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts), pa.int64())
+
+    limit = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    text = F.concat(F.repeat(F.lit("x"), 10_000), F.col("id").cast("string"))  # 20 MB in all
+    table = spark.range(0, 2000, 1, 1).select(F.col("id").alias("fetch_key"), batch_bytes(text).alias("size"))
+    monkeypatch.setattr(crawl, "page_table", lambda *_: table)
+    pages = crawl.build_page_table(crawl.crawl_inputs(spark, sf001), CurationConfig())
+    assert pages.count() == 2000 and pages.agg(F.max("size")).first()[0] < 5_000_000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == limit
