@@ -19,7 +19,7 @@ from sievecraft.plans.curate import CorpusInputs, analysed_pages, gate_pages, lo
 from sievecraft.plans.frontier_jobs import only_fetches
 from sievecraft.plans.split import write_shards
 from sievecraft.plans.store_jobs import refresh_stale_articles_job
-from sievecraft.sources.tables import ARTICLES, materialize, read_table, scratch_dir, spread
+from sievecraft.sources.tables import ARTICLES, materialize, read_table, scratch_dir, small_batches, spread
 from sievecraft.sources.versioned import VersionedTable
 
 CONFIG = CurationConfig()
@@ -64,7 +64,8 @@ def refreshed_articles(inputs: CorpusInputs, stale: DataFrame, config: CurationC
     Adds ``outcome``: Current, Refreshed, or why the newer page was turned down.
     """
     stale = materialize(stale.select(F.col("url").alias("stored_url"), "fetch_id"), "stale-articles")
-    pages = materialize(analysed_pages(only_fetches(inputs.fetches, stale), inputs.taxonomy, inputs.profile), "newer-pages")
+    with small_batches(stale.sparkSession):
+        pages = materialize(analysed_pages(only_fetches(inputs.fetches, stale), inputs.taxonomy, inputs.profile), "newer-pages")
     verdicts = gate_pages(pages.drop("title", "content"), inputs.domains, inputs.store, seq_col="fetch_id", config=config)
     newer = stale.join(verdicts.select("fetch_id", "outcome"), "fetch_id").join(
         pages.select("fetch_id", F.struct("title", "content", "category", F.col("fetched_at").alias("scraped_date"), "hash").alias("page")),
