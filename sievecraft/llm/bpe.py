@@ -27,10 +27,10 @@ from itertools import compress, pairwise, product
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 from tokenizers import Tokenizer
 
 from sievecraft.llm.rows import kept_in_worker, packed
@@ -45,6 +45,9 @@ SPACED = re.compile(rb"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+\Z")
 SIGNS = "!\"#$%&()*+,-./:;=>?@\\]^_`{|}~"
 ENDING = re.compile(rb"(?<=[a-z])(?=[" + re.escape(SIGNS).encode() + rb"]+(?:[\x20\x09-\x0D]|\Z))")
 
+# Of n_tokens, ids_sha256, decoded_sha256, ids and decoded.
+ARROW_TYPES = (pa.int64(), pa.string(), pa.string(), pa.list_(pa.int32()), pa.string())
+
 Piece = tuple[int, str, str]  # number of ids, the ids in decimal, the decoded text
 
 
@@ -217,13 +220,15 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, keep_ids: bool = Fals
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
     kind = "n_tokens long, ids_sha256 string, decoded_sha256 string" + (", ids array<int>, decoded string" if keep_ids else "")
 
-    @pandas_udf(kind)
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @arrow_udf(kind)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Every core has a worker of its own; more threads in each would only take memory and time.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = kept_in_worker(tokenizer_file, lambda: ChunkEncoder(Tokenizer.from_str(shared.value)))
         for texts in batches:
-            # A few texts at a time: their ids as arrays are much larger than the texts.
+            # A few texts at a time: their words and ids are much larger than the texts.
             for i in range(0, len(texts), 500):
-                part = [encoder.split(t) for t in texts.iloc[i : i + 500]]
+                part = [encoder.split(t.as_py()) for t in texts[i : i + 500]]
                 encoder.learn(set().union(*part))
                 out = []
                 for words in part:
@@ -231,7 +236,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, keep_ids: bool = Fals
                     ids, decoded = " ".join(p[1] for p in pieces), encoder.gap.join(p[2] for p in pieces)
                     row = [sum(p[0] for p in pieces), *(hashlib.sha256(x.encode()).hexdigest() for x in (ids, decoded))]
                     out.append([*row, np.array(ids.split(), np.int32), decoded] if keep_ids else row)
-                yield pd.DataFrame(out, columns=[c.split()[0] for c in kind.split(", ")])
+                yield pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), ARROW_TYPES)], [c.split()[0] for c in kind.split(", ")])
 
     return docs.select("doc_id", encode("text").alias("e")).select("doc_id", "e.*")
 

@@ -318,3 +318,18 @@ def test_a_missing_language_is_filled_with_the_predicted_one(spark):
         **{i: "de" for i in range(5, 10)}, 10: None, 11: "en"})
     kept = {r.doc_id: r.lang for r in language_id.drop_unidentified(docs).collect()}
     assert kept == {**{i: "en" for i in range(5)}, **{i: "de" for i in range(5, 11)}}
+
+
+def test_workers_encode_on_their_own_core_only(spark):
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["It's THE end.", None, "", "a b " * 400]
+    rows = bpe.tokenized(table(spark, texts).repartition(4), tokenizer).collect()
+    alone = Tokenizer.from_file(tokenizer)
+    assert {r.row.doc_id: r.ids for r in rows} == {i: alone.encode(t or "", add_special_tokens=False).ids for i, t in enumerate(texts)}
+
+    @F.udf("string")
+    def parallelism(_):
+        return os.environ.get("TOKENIZERS_PARALLELISM")
+
+    # Workers are used again, so some of these have encoded texts just now.
+    assert "false" in {r[0] for r in spark.range(0, 8, 1, 4).select(parallelism("id")).collect()}
